@@ -17,10 +17,11 @@ re-running the same replacement repairs that. Allow one writer per table at a ti
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,8 +91,12 @@ class BarTable:
 
     # ---- writing -------------------------------------------------------------------------
     def _conform(self, rows: DataFrame) -> DataFrame:
+        """Cast to the table schema, add the month, and cluster rows by (month, symbol) so
+        each write task covers a narrow key range: few files per month, and row groups
+        sorted by symbol and day for filter pushdown."""
         out = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
-        return out.withColumn(MONTH, month_of())
+        out = out.withColumn(MONTH, month_of())
+        return out.repartitionByRange(MONTH, "symbol").sortWithinPartitions(MONTH, "symbol", "trade_date")
 
     def create(self, rows: DataFrame | None = None, check: bool = True) -> None:
         """Write the table in full (a new table, or a full rebuild)."""
@@ -109,18 +114,21 @@ class BarTable:
         return True
 
     def _overwrite_months(self, rows: DataFrame, months: list[str]) -> None:
-        """Replace exactly ``months`` with ``rows`` (which lie in those months)."""
+        """Replace exactly ``months`` with ``rows`` (which lie in those months). The months
+        that received rows are observed during the write itself, so the rows are computed
+        once; touched months that received none are then emptied."""
         if not months:
             return
-        conformed = self._conform(rows)
+        seen = Observation(f"written_months_{uuid.uuid4().hex[:8]}")
+        conformed = self._conform(rows).observe(seen, F.collect_set(MONTH).alias("months"))
         (conformed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(MONTH).parquet(self.path))
-        present = {r[0] for r in self.read_months(months).select(MONTH).distinct().collect()}
-        stale = [m for m in months if m not in present]
+        written = set(seen.get.get("months") or [])
+        stale = [m for m in months if m not in written]
         if stale:
-            self._clear_months(stale, present_check=True)
+            self._clear_months(stale)
 
-    def _clear_months(self, months: list[str], present_check: bool = False) -> None:
+    def _clear_months(self, months: list[str]) -> None:
         """Overwrite month partitions that must end up empty with a schema-only file."""
         empty = self.spark.createDataFrame([], self.schema)
         for m in months:
