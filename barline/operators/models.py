@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barline import schemas as S
-from barline.functions.bars import daily_range, daily_return_pct
+from barline.functions.bars import composite_key, daily_range, daily_return_pct
 from barline.operators.indicators import with_bollinger
 
 METRICS_OUTPUT = ["symbol", "trade_date", "close_price", "sma_20", "volatility", "window_size",
@@ -62,3 +62,67 @@ def snapshot_by_join(published: DataFrame) -> DataFrame:
     joined = joined.withColumns({"daily_range": daily_range(),
                                  "daily_return_pct": daily_return_pct()})
     return joined.select(*S.SNAPSHOT_COLUMNS)
+
+
+# Columns each model must never leave NULL.
+MODEL_NOT_NULL = {
+    "staging": ["symbol", "trade_date", "close_price", "data_source", "published_at"],
+    "metrics": ["symbol", "trade_date", "close_price", "sma_20", "volatility", "upper_band",
+                "lower_band"],
+    "snapshot": ["symbol", "trade_date", "close_price"],
+}
+KEY_TEXT = "symbol-trade_date"
+MODEL_TEST_COLUMNS = ["model", "test", "column_name", "failures", "passed"]
+
+
+def model_statistics(published: DataFrame, n: int = 20) -> DataFrame:
+    """One row of counts behind every model test, from one scan and one window pass:
+    staging and snapshot rows are the published rows, metric rows those with a full frame.
+    The key text ``symbol-yyyy-MM-dd`` is injective (the date part has a fixed width), so
+    grouping on (symbol, trade_date) counts the same duplicates while reusing the window's
+    partitioning on symbol: no second exchange."""
+    staged = staging_view(published)
+    framed = with_bollinger(staged, n=n, mask_partial=False)
+    metric = F.col("window_size") == F.lit(n)
+    flags = {"_n": F.lit(1), "_m": metric.cast("int"),
+             "_neg": (metric & (F.col("volatility") < 0)).cast("int")}
+    for c in MODEL_NOT_NULL["staging"]:
+        flags[f"_s_{c}"] = F.col(c).isNull().cast("int")
+    for c in MODEL_NOT_NULL["metrics"]:
+        flags[f"_m_{c}"] = (metric & F.col(c).isNull()).cast("int")
+    keyed = framed.select("symbol", "trade_date", *[v.alias(k) for k, v in flags.items()])
+    per_key = keyed.groupBy("symbol", "trade_date").agg(*[F.sum(k).alias(k) for k in flags])
+    has_key = composite_key().isNotNull()
+    return per_key.agg(
+        *[F.coalesce(F.sum(k), F.lit(0)).cast("bigint").alias(k) for k in flags],
+        F.count_if(has_key & (F.col("_n") > 1)).cast("bigint").alias("_dup_rows_key"),
+        F.count_if(has_key & (F.col("_m") > 1)).cast("bigint").alias("_dup_metric_key"))
+
+
+def model_tests(published: DataFrame, snapshot_columns: list[str] | None = None) -> DataFrame:
+    """One row per model test: not_null per required column, unique key text, non-negative
+    volatility, has_rows per model and the snapshot's metric columns."""
+    stats = model_statistics(published)
+    present = set(snapshot_columns if snapshot_columns is not None else S.SNAPSHOT_COLUMNS)
+    missing = sum(1 for c in S.METRIC_COLUMNS if c not in present)
+    tests = []
+    for c in MODEL_NOT_NULL["staging"]:
+        tests.append(("staging", "not_null", c, F.col(f"_s_{c}")))
+    for c in MODEL_NOT_NULL["metrics"]:
+        tests.append(("metrics", "not_null", c, F.col(f"_m_{c}")))
+    for c in MODEL_NOT_NULL["snapshot"]:
+        tests.append(("snapshot", "not_null", c, F.col(f"_s_{c}")))
+    tests += [
+        ("staging", "unique", KEY_TEXT, F.col("_dup_rows_key")),
+        ("metrics", "unique", KEY_TEXT, F.col("_dup_metric_key")),
+        ("snapshot", "unique", KEY_TEXT, F.col("_dup_rows_key")),
+        ("metrics", "non_negative", "volatility", F.col("_neg")),
+        ("staging", "has_rows", "*", F.when(F.col("_n") == 0, 1).otherwise(0)),
+        ("metrics", "has_rows", "*", F.when(F.col("_m") == 0, 1).otherwise(0)),
+        ("snapshot", "has_rows", "*", F.when(F.col("_n") == 0, 1).otherwise(0)),
+        ("snapshot", "has_columns", "*", F.lit(missing)),
+    ]
+    structs = [F.struct(F.lit(m).alias("model"), F.lit(t).alias("test"), F.lit(c).alias("column_name"),
+                        v.cast("bigint").alias("failures"), (v == 0).alias("passed"))
+               for m, t, c, v in tests]
+    return stats.select(F.inline(F.array(*structs)))

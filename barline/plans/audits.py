@@ -7,8 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barline import schemas as S
+from barline.operators import deliveries as D
 from barline.operators import quality as Q
+from barline.operators.normalize import normalize_bars
+from barline.operators.replay import as_of_deciders, scope_cells, states_as_of, window_cells
 from barline.operators.scope import Scope, apply_scope
 from barline.session import apply_job_settings, run_timestamp, timestamp_literal, work_root
 from barline.sources import tables
@@ -68,6 +70,33 @@ def gate_scoped(raw: DataFrame, scope: Scope) -> DataFrame:
     return Q.raise_on_failures(audit_scope(raw, scope))
 
 
+def audit_runs(raw: DataFrame, validated: DataFrame, bars: DataFrame) -> DataFrame:
+    """Audit every complete run's scope against the raw table as loading left it when the
+    run's last file landed: raw plus every valid delivery landed at or before that time,
+    applied in landing order. All runs are evaluated in one job: each scope cell takes the
+    last covering delivery as of the run's time (an as-of window over each (symbol, day)),
+    then the suite is aggregated per run."""
+    valid = D.valid_deliveries(validated)
+    runs = D.window_envelope(validated).where(F.col("complete"))
+    coverage = window_cells(valid, carry=["landed_at"]).select(
+        "symbol", "trade_date", "delivery_id", F.col("landed_at").alias("t"),
+        F.col("delivery_id").alias("tie"))
+    deciders = as_of_deciders(coverage, scope_cells(runs, F.col("landed_at")))
+    states = states_as_of(raw, bars, deciders).withColumnRenamed("query_id", "run_id")
+    # Scope cells are built from each run's own symbols, so the in-set rule counts 0 rows.
+    suite = list(Q.RAW_SUITE) + [Q.in_set_rule(())]
+    return Q.evaluate(states, suite, table_columns=raw.columns, group=["run_id"],
+                      groups=runs.select("run_id"))
+
+
+def run_audit_every_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten scoped rules for every complete run, each on its own point-in-time raw."""
+    apply_job_settings(spark)
+    bars = normalize_bars(tables.vendor_bars(spark, tables_dir))
+    validated = D.validate_deliveries(tables.deliveries(spark, tables_dir), bars)
+    return audit_runs(tables.raw_bars(spark, tables_dir), validated, bars)
+
+
 AUDIT_FULL_TABLE_SQL = """
 WITH k AS (SELECT symbol, trade_date, count(*) AS n FROM raw_bars GROUP BY symbol, trade_date),
 c AS (

@@ -93,5 +93,15 @@ PAYLOAD_MEMBERS = ["symbol", "trade_date", "open", "high", "low", "close", "volu
 # Column defaults of the bar tables: source is the vendor tag unless given.
 TABLE_DEFAULTS = {"source": VENDOR_SOURCE}
 
-TABLE_SCHEMAS = {"raw": RAW_SCHEMA, "published": PUBLISHED_SCHEMA}
-TABLE_REQUIRED = {"raw": RAW_REQUIRED, "published": PUBLISHED_REQUIRED}
+SNAPSHOT_SCHEMA = T.StructType(
+    [f for f in PUBLISHED_SCHEMA.fields if f.name in ("symbol", "trade_date", "open_price",
+                                                       "high_price", "low_price", "close_price",
+                                                       "volume")]
+    + [T.StructField(c, T.DoubleType()) for c in
+       ["daily_range", "daily_return_pct", "sma_20", "volatility", "upper_band", "lower_band",
+        "percent_b"]]
+    + [T.StructField("data_source", T.StringType()), T.StructField("published_at", T.TimestampType())])
+
+TABLE_SCHEMAS = {"raw": RAW_SCHEMA, "published": PUBLISHED_SCHEMA, "snapshot": SNAPSHOT_SCHEMA}
+TABLE_REQUIRED = {"raw": RAW_REQUIRED, "published": PUBLISHED_REQUIRED,
+                  "snapshot": ["symbol", "trade_date"]}

@@ -219,3 +219,55 @@ def test_payload_consistency_on_tables(spark, scale):
     got = R.run_payload_consistency(spark, tables_dir(scale))
     assert got.columns == ["symbol", "trade_date", "mismatched"]
     got.count()
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_audit_every_run_brute_force(spark, scale):
+    import bisect
+    folder = tables_dir(scale)
+    val = _brute_validated(folder)
+    raw = _pd(folder, "raw_bars")
+    bars = DP.run_normalize_vendor_bars(spark, folder).toPandas()
+    ok = val[val["reason"].isna()]
+    cover = {}
+    for d in ok.itertuples():
+        for day in pd.date_range(d.start_date, d.end_date).date:
+            cover.setdefault((d.symbol, day), []).append((d.landed_at, d.delivery_id))
+    for v in cover.values():
+        v.sort()
+    bar_at = {(r.delivery_id, r.trade_date): r for r in bars.itertuples()}
+    raw_at = {(r.symbol, r.trade_date): r for r in raw.itertuples()}
+    rows = []
+    for run_id, g in val.groupby("run_id"):
+        good = g[g["reason"].isna()]
+        if good.empty or g["reason"].notna().any():
+            continue
+        t = g["landed_at"].max()
+        symbols = sorted(set(good["symbol"]))
+        state = []
+        for s in symbols:
+            for day in pd.date_range(good["start_date"].min(), good["end_date"].max()).date:
+                lst = cover.get((s, day), [])
+                i = bisect.bisect_right(lst, (t, 2 ** 63))
+                if i:
+                    b = bar_at.get((lst[i - 1][1], day))
+                    if b is not None:
+                        state.append((b.close_price, b.volume, b.raw_payload))
+                else:
+                    r = raw_at.get((s, day))
+                    if r is not None:
+                        state.append((r.close_price, r.volume, r.raw_payload))
+        n = len(state)
+        close = [c for c, _, _ in state]
+        counts = [0, 0 if n > 0 else 1, 0, 0, sum(pd.isna(c) for c in close),
+                  sum(p is None for _, _, p in state),
+                  sum((not pd.isna(c)) and (c < 0.01) for c in close),
+                  sum((not pd.isna(v)) and v < 0 for _, v, _ in state), 0, 0]
+        for no, c in enumerate(counts, start=1):
+            rows.append((run_id, no, n, c))
+    exp = pd.DataFrame(rows, columns=["run_id", "rule_no", "element_count", "unexpected_count"])
+    got = A.run_audit_every_run(spark, folder).toPandas()
+    assert list(got.columns) == ["run_id", "rule_no", "rule", "column_name", "element_count",
+                                 "unexpected_count", "success"]
+    assert_frames_match(got[["run_id", "rule_no", "element_count", "unexpected_count"]], exp,
+                        ["run_id", "rule_no"])

@@ -99,3 +99,55 @@ def test_snapshot_plan_has_one_exchange(spark, sf001):
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.count("Scan parquet") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+MODEL_TESTS_SQL = """
+WITH s AS (SELECT *, count(*) OVER w AS n FROM published_bars
+           WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)),
+m AS (SELECT *, stddev_pop(close_price) OVER w AS vol, avg(close_price) OVER w AS sma FROM published_bars
+      WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW))
+SELECT (SELECT count(*) FROM published_bars) AS rows,
+       (SELECT count(*) FROM s WHERE n = 20) AS metric_rows,
+       (SELECT count(*) FROM published_bars WHERE close_price IS NULL) AS null_close,
+       (SELECT count(*) FROM m JOIN s USING (symbol, trade_date) WHERE s.n = 20 AND m.sma IS NULL) AS null_sma
+"""
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_model_tests_and_refresh(spark, scale):
+    from tests.conftest import tables_dir
+    folder = tables_dir(scale)
+    got = {(r.model, r.test, r.column_name): r for r in P.run_model_tests(spark, folder).collect()}
+    assert len(got) == 23
+    exp = duckdb_frame(folder, MODEL_TESTS_SQL).iloc[0]
+    assert got[("staging", "not_null", "close_price")].failures == exp.null_close
+    assert got[("metrics", "not_null", "sma_20")].failures == exp.null_sma
+    assert got[("metrics", "unique", "symbol-trade_date")].passed
+    assert got[("snapshot", "has_columns", "*")].failures == 0
+    assert got[("metrics", "has_rows", "*")].failures == (1 if exp.metric_rows == 0 else 0)
+    report = {r.model: r for r in P.run_refresh_models(spark, folder).collect()}
+    assert report["staging"].row_count == report["snapshot"].row_count == exp.rows
+    assert report["metrics"].row_count == exp.metric_rows
+    assert report["metrics"].materialized == "view" and report["snapshot"].materialized == "table"
+    failed = sum(1 for k, r in got.items() if k[0] == "staging" and not r.passed)
+    assert report["staging"].failed_tests == failed
+    published = spark.read.parquet(f"{folder}/published_bars.parquet")
+    assert P.refresh_models(spark, published, 0, "unused").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_incremental_refresh_equals_full_rebuild(spark, scale):
+    from tests.conftest import tables_dir
+    from barline.plans import loading as L
+    from barline.operators.scope import Scope
+    folder = tables_dir(scale)
+    got = P.run_incremental_snapshot_refresh(spark, folder)
+    ws = L.import_tables(spark, folder, "test_incremental_reference")
+    scope = Scope.of(L.PUBLISH_START, L.PUBLISH_END, None)
+    L.publish_scope(ws.raw, ws.published, scope)
+    full = M.daily_snapshot(ws.published.read())
+    cols = [c for c in S.SNAPSHOT_COLUMNS if c != "published_at"]
+    assert_frames_match(got.select(*cols).toPandas(), full.select(*cols).toPandas(),
+                        ["symbol", "trade_date"])
+    stamps = got.where(scope.date_predicate()).select("published_at").distinct().count()
+    assert stamps <= 1
