@@ -30,7 +30,6 @@ from barline import schemas as S
 
 BAR_VALUES = ["open_price", "high_price", "low_price", "close_price", "volume", "source",
               "raw_payload"]
-_LAST_ID = 9223372036854775807
 
 
 def window_cells(valid: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -81,11 +80,12 @@ def as_of_deciders(coverage: DataFrame, queries: DataFrame) -> DataFrame:
 
     ``coverage``: symbol, trade_date, delivery_id, t (delivery time), tie (delivery order
     within equal t). ``queries``: query_id, symbol, trade_date, t. A delivery at exactly the
-    query's time counts. Returns query_id, symbol, trade_date, delivery_id (NULL when no
-    delivery covers the cell by then)."""
+    query's time counts: at equal t coverage sorts before queries. Returns query_id, symbol,
+    trade_date, delivery_id (NULL when no delivery covers the cell by then)."""
+    tie_type = coverage.schema["tie"].dataType
     cov = coverage.select(*S.KEY, F.col("t"), F.lit(0).alias("kind"), F.col("tie"),
                           F.col("delivery_id"), F.lit(None).cast("bigint").alias("query_id"))
-    qry = queries.select(*S.KEY, F.col("t"), F.lit(1).alias("kind"), F.lit(_LAST_ID).alias("tie"),
+    qry = queries.select(*S.KEY, F.col("t"), F.lit(1).alias("kind"), F.lit(None).cast(tie_type).alias("tie"),
                          F.lit(None).cast("bigint").alias("delivery_id"), F.col("query_id"))
     w = Window.partitionBy(*S.KEY).orderBy("t", "kind", "tie") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
