@@ -62,3 +62,17 @@ def normalize_bars(lines: DataFrame) -> DataFrame:
         "source": F.lit(S.VENDOR_SOURCE),
         "raw_payload": payload_json(),
     }).select(*NORMALIZED_COLUMNS)
+
+
+def with_record_defaults(records: DataFrame) -> DataFrame:
+    """Fill columns a record batch lacks: measures become NULL, ``source`` the vendor tag
+    and ``raw_payload`` an empty object. A ``source`` column that is present but NULL is
+    kept as it is."""
+    defaults = {
+        "open_price": F.lit(None).cast("double"), "high_price": F.lit(None).cast("double"),
+        "low_price": F.lit(None).cast("double"), "close_price": F.lit(None).cast("double"),
+        "volume": F.lit(None).cast("bigint"), "source": F.lit(S.VENDOR_SOURCE),
+        "raw_payload": F.lit("{}"),
+    }
+    missing = {k: v for k, v in defaults.items() if k not in records.columns}
+    return records.withColumns(missing) if missing else records

@@ -1,0 +1,35 @@
+"""A relational warehouse as a sink and a parallel source over JDBC.
+
+Appending relies on the warehouse's own primary key on (symbol, trade_date): a second
+append of the same rows fails there and, as a single statement batch per partition inside
+the database's transactions, leaves the rows of the first append. Reads are split into
+ranges of a numeric or date column so executors read in parallel.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def append_to_warehouse(df: DataFrame, url: str, table: str,
+                        properties: dict[str, str] | None = None) -> None:
+    """Append rows to an existing warehouse table."""
+    df.write.mode("append").jdbc(url, table, properties=properties or {})
+
+
+def create_warehouse_table(df: DataFrame, url: str, table: str, key: str,
+                           properties: dict[str, str] | None = None) -> None:
+    """Create the table empty from ``df``'s columns with a primary key (``key`` is the
+    column list text, for example ``symbol, trade_date``)."""
+    (df.limit(0).write.mode("errorifexists")
+     .option("createTableOptions", f", PRIMARY KEY ({key})")
+     .jdbc(url, table, properties=properties or {}))
+
+
+def read_warehouse_ranges(spark: SparkSession, url: str, table: str, column: str,
+                          lower, upper, partitions: int,
+                          properties: dict[str, str] | None = None) -> DataFrame:
+    """Read the whole table back in ``partitions`` ranges of ``column``. Rows outside the
+    bounds still arrive (the first and last ranges are open-ended)."""
+    return spark.read.jdbc(url, table, column=column, lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions, properties=properties or {})

@@ -40,20 +40,23 @@ def month_of(day: str = "trade_date"):
 
 
 def check_batch(batch: DataFrame, key: list[str], required: list[str],
-                window: Scope | None = None) -> None:
-    """Reject a batch with a duplicate key, a NULL key or required value, or a row outside
-    ``window``. One aggregation pass plus one grouped pass on the key."""
-    problems = [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in dict.fromkeys(key + required)]
+                window: Scope | None = None) -> int:
+    """Reject a batch with a duplicate key, a NULL key part or required value, or a row
+    outside ``window``; returns the batch's row count. One job: counts are taken per key
+    (combined map-side) and then summed."""
+    flags = {f"null_{c}": F.col(c).isNull().cast("int") for c in dict.fromkeys(key + required)}
     if window is not None:
-        inside = window.predicate()
-        problems.append(F.count_if(~F.coalesce(inside, F.lit(False))).alias("outside_window"))
-    counts = batch.agg(*problems).first().asDict()
+        flags["outside_window"] = (~F.coalesce(window.predicate(), F.lit(False))).cast("int")
+    per_key = batch.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"),
+                                      *[F.sum(v).alias(k) for k, v in flags.items()])
+    counts = per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"),
+                         F.count_if(F.col("_n") > 1).alias("duplicate_key"),
+                         *[F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in flags]).first().asDict()
+    rows = int(counts.pop("_rows"))
     hits = {k: v for k, v in counts.items() if v}
-    dup = batch.groupBy(*key).count().where(F.col("count") > 1).limit(1).count()
-    if dup:
-        hits["duplicate_key"] = dup
     if hits:
         raise WriteRejected(f"write rejected: {hits}")
+    return rows
 
 
 class BarTable:
@@ -138,18 +141,14 @@ class BarTable:
         """Remove every row in ``scope`` and insert ``batch``; returns rows inserted.
         The batch must lie inside the scope and have unique, non-NULL keys."""
         batch = batch.select(*self.columns)
-        if check:
-            check_batch(batch, S.KEY, self.required, scope)
+        seen = Observation(f"inserted_{uuid.uuid4().hex[:8]}")
+        checked = check_batch(batch, S.KEY, self.required, scope) if check else None
         months = scope.months()
         current = self.read_months(months).select(*self.columns)
         survivors = current.where(~F.coalesce(scope.predicate(), F.lit(False)))
-        cached = batch.persist()
-        try:
-            inserted = cached.count()
-            self._write_months(survivors.unionByName(cached), months)
-        finally:
-            cached.unpersist()
-        return inserted
+        counted = batch.observe(seen, F.count(F.lit(1)).alias("rows"))
+        self._write_months(survivors.unionByName(counted), months)
+        return checked if checked is not None else int(seen.get.get("rows") or 0)
 
     def replace_cells(self, cells: DataFrame, batch: DataFrame, months: list[str]) -> None:
         """Remove the rows whose ``(symbol, trade_date)`` is in ``cells`` and insert
