@@ -39,20 +39,39 @@ RELOAD_SYMBOL = "HQX=F"
 
 @dataclasses.dataclass
 class Workspace:
-    raw: BarTable
-    published: BarTable
+    """Work copies of the tables a job changes. A table the job only reads is not copied:
+    its rows come from the given folder."""
+    spark: SparkSession
+    tables_dir: str
     folder: str
-
-
-def import_tables(spark: SparkSession, tables_dir: str, name: str) -> Workspace:
-    """Copy the folder's raw and published tables into month-partitioned tables in a fresh
-    work folder."""
-    folder = new_work_dir(spark, name)
-    raw = BarTable(spark, f"{folder}/raw_bars", "raw")
-    published = BarTable(spark, f"{folder}/published_bars", "published")
-    raw.create(tables.raw_bars(spark, tables_dir), check=False)
-    published.create(tables.published_bars(spark, tables_dir), check=False)
-    return Workspace(raw, published, folder)
+    raw: BarTable | None = None
+    published: BarTable | None = None
+
+    def raw_rows(self) -> DataFrame:
+        return self.raw.read() if self.raw is not None else tables.raw_bars(self.spark, self.tables_dir)
+
+    def published_rows(self) -> DataFrame:
+        if self.published is not None:
+            return self.published.read()
+        return tables.published_bars(self.spark, self.tables_dir)
+
+
+def import_tables(spark: SparkSession, tables_dir: str, name: str,
+                  copy: tuple[str, ...] = ("raw", "published")) -> Workspace:
+    """Copy the folder's tables named in ``copy`` (``raw``, ``published``) into
+    month-partitioned tables in a fresh work folder. Copying only what a job changes keeps
+    a one-window reload from rewriting a table it merely reads."""
+    unknown = set(copy) - {"raw", "published"}
+    if unknown:
+        raise ValueError(f"unknown tables to copy: {sorted(unknown)}")
+    ws = Workspace(spark, tables_dir, new_work_dir(spark, name))
+    if "raw" in copy:
+        ws.raw = BarTable(spark, f"{ws.folder}/raw_bars", "raw")
+        ws.raw.create(tables.raw_bars(spark, tables_dir), check=False)
+    if "published" in copy:
+        ws.published = BarTable(spark, f"{ws.folder}/published_bars", "published")
+        ws.published.create(tables.published_bars(spark, tables_dir), check=False)
+    return ws
 
 
 # ---- raw window replacement -------------------------------------------------------------
@@ -103,12 +122,14 @@ def publish_rows(raw_scope: DataFrame, published_at: Column) -> DataFrame:
     return raw_scope.select(*S.PUBLISHED_COLUMNS[:-1], published_at.alias("published_at"))
 
 
-def publish_scope(raw: BarTable, published: BarTable, scope: Scope,
+def publish_scope(raw: BarTable | DataFrame, published: BarTable, scope: Scope,
                   published_at: _dt.datetime | None = None) -> int:
-    """Replace the published rows in scope with the raw rows in scope; returns their
-    count. No audit is checked here; ``write_audit_publish`` is the gated path."""
+    """Replace the published rows in scope with the raw rows in scope (``raw`` a table or
+    its rows); returns their count. No audit is checked here; ``write_audit_publish`` is
+    the gated path."""
     stamp = timestamp_literal(published_at or run_timestamp())
-    rows = publish_rows(apply_scope(raw.read(), scope), stamp)
+    raw_rows = raw.read() if isinstance(raw, BarTable) else raw
+    rows = publish_rows(apply_scope(raw_rows, scope), stamp)
     return published.replace_scope(scope, rows, check=True)
 
 
@@ -168,7 +189,7 @@ def write_audit_publish(raw: BarTable, published: BarTable, validated: DataFrame
 def run_raw_clear_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clear the hot symbol's last raw month, as for an empty vendor response."""
     apply_job_settings(spark)
-    ws = import_tables(spark, tables_dir, "raw_clear_window")
+    ws = import_tables(spark, tables_dir, "raw_clear_window", copy=("raw",))
     clear_raw_window(ws.raw, Scope.of(CLEAR_START, CLEAR_END, [CLEAR_SYMBOL]))
     return ws.raw.read()
 
@@ -186,7 +207,7 @@ def run_raw_replace_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_job_settings(spark)
     validated, bars = valid_with_bars(spark, tables_dir)
     choice = reload_choice(validated, RELOAD_SYMBOL)
-    ws = import_tables(spark, tables_dir, "raw_replace_window")
+    ws = import_tables(spark, tables_dir, "raw_replace_window", copy=("raw",))
     if choice is None:
         return ws.raw.read()
     scope = Scope.of(choice.start_date, choice.end_date, [RELOAD_SYMBOL])
@@ -203,7 +224,7 @@ def run_raw_load_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply every valid delivery to the raw table in landing order."""
     apply_job_settings(spark)
     validated, bars = valid_with_bars(spark, tables_dir)
-    ws = import_tables(spark, tables_dir, "raw_load_deliveries")
+    ws = import_tables(spark, tables_dir, "raw_load_deliveries", copy=("raw",))
     load_deliveries(ws.raw, D.valid_deliveries(validated), bars)
     return ws.raw.read()
 
@@ -211,16 +232,16 @@ def run_raw_load_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_publish_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the hot symbol's second quarter of 2024 from raw."""
     apply_job_settings(spark)
-    ws = import_tables(spark, tables_dir, "publish_symbols")
-    publish_scope(ws.raw, ws.published, Scope.of(PUBLISH_START, PUBLISH_END, PUBLISH_SYMBOLS))
+    ws = import_tables(spark, tables_dir, "publish_symbols", copy=("published",))
+    publish_scope(ws.raw_rows(), ws.published, Scope.of(PUBLISH_START, PUBLISH_END, PUBLISH_SYMBOLS))
     return ws.published.read()
 
 
 def run_publish_all_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the second quarter of 2024 for every symbol from raw."""
     apply_job_settings(spark)
-    ws = import_tables(spark, tables_dir, "publish_all_symbols")
-    publish_scope(ws.raw, ws.published, Scope.of(PUBLISH_START, PUBLISH_END, None))
+    ws = import_tables(spark, tables_dir, "publish_all_symbols", copy=("published",))
+    publish_scope(ws.raw_rows(), ws.published, Scope.of(PUBLISH_START, PUBLISH_END, None))
     return ws.published.read()
 
 
@@ -228,10 +249,10 @@ def run_reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the hot symbol's quarter, then compare raw rows, the reported count and the
     published rows inside the scope."""
     apply_job_settings(spark)
-    ws = import_tables(spark, tables_dir, "reconcile_counts")
+    ws = import_tables(spark, tables_dir, "reconcile_counts", copy=("published",))
     scope = Scope.of(PUBLISH_START, PUBLISH_END, PUBLISH_SYMBOLS)
-    reported = publish_scope(ws.raw, ws.published, scope)
-    raw_n = apply_scope(ws.raw.read(), scope).agg(F.count(F.lit(1)).alias("raw_rows"))
+    reported = publish_scope(ws.raw_rows(), ws.published, scope)
+    raw_n = apply_scope(ws.raw_rows(), scope).agg(F.count(F.lit(1)).alias("raw_rows"))
     pub_n = apply_scope(ws.published.read(), scope).agg(F.count(F.lit(1)).alias("published_rows"))
     both = raw_n.unionByName(pub_n, allowMissingColumns=True).agg(
         F.max("raw_rows").cast("bigint").alias("raw_rows"),

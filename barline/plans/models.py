@@ -209,10 +209,10 @@ def run_incremental_snapshot_refresh(spark: SparkSession, tables_dir: str) -> Da
     symbols, refresh the stored snapshot incrementally and return it."""
     from barline.plans.loading import PUBLISH_END, PUBLISH_START, import_tables, publish_scope
     apply_job_settings(spark)
-    ws = import_tables(spark, tables_dir, "incremental_snapshot_refresh")
+    ws = import_tables(spark, tables_dir, "incremental_snapshot_refresh", copy=("published",))
     snap = snapshot_table(spark, f"{ws.folder}/fct_daily_snapshot")
     snap.create(M.daily_snapshot(ws.published.read()), check=False)
     scope = Scope.of(PUBLISH_START, PUBLISH_END, None)
-    publish_scope(ws.raw, ws.published, scope)
+    publish_scope(ws.raw_rows(), ws.published, scope)
     refresh_snapshot(snap, ws.published.read(), scope)
     return snap.read()

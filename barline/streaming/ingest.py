@@ -195,16 +195,17 @@ class RunIngestor:
             return spark.read.schema(df.schema).parquet(f"{attempt}/{name}")
 
         result = apply_runs(self.raw.read(), self.published.read(), validated, bars, keep)
-        raw_cells = keep(result.raw_cells, "raw_cells")
-        pub_cells = keep(result.published_cells, "published_cells")
-        raw_months = sorted({r[0] for r in raw_cells.select(month_of()).distinct().collect()})
-        pub_months = sorted({r[0] for r in pub_cells.select(month_of()).distinct().collect()})
+        # Touched months are few (bounded by the calendar), so they come to the driver.
+        raw_months = sorted(result.raw_cells.agg(F.collect_set(month_of())).first()[0] or [])
+        touched = result.published_cells.agg(F.collect_set(month_of()).alias("months"),
+                                             F.count(F.lit(1)).alias("rows")).first()
+        pub_months, pub_rows = sorted(touched.months or []), touched.rows
         self._stage_months(result.raw.where(month_of().isin(raw_months)), self.raw, f"{attempt}/raw")
         self._stage_months(result.published.where(month_of().isin(pub_months)), self.published,
                            f"{attempt}/published")
         result.runs.write.parquet(f"{attempt}/runs")
         spark.createDataFrame(
-            [(attempt, raw_months, pub_months, pub_cells.count(), _dt.datetime.now())],
+            [(attempt, raw_months, pub_months, pub_rows, _dt.datetime.now())],
             "attempt string, raw_months array<string>, published_months array<string>, "
             "published_rows bigint, committed_at timestamp").write.parquet(f"{attempt}/_committed")
 
