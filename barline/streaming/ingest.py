@@ -194,6 +194,10 @@ class RunIngestor:
             df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
             return spark.read.schema(df.schema).parquet(f"{attempt}/{name}")
 
+        # The step's deliveries and bars feed every output below; storing them once keeps
+        # validation and the landed-bar scan from being recomputed per output.
+        validated = keep(validated, "validated")
+        bars = keep(bars, "bars")
         result = apply_runs(self.raw.read(), self.published.read(), validated, bars, keep)
         # Touched months are few (bounded by the calendar), so they come to the driver.
         raw_months = sorted(result.raw_cells.agg(F.collect_set(month_of())).first()[0] or [])
