@@ -69,6 +69,7 @@ class BarTable:
         self.schema: T.StructType = S.TABLE_SCHEMAS[kind]
         self.columns = self.schema.fieldNames()
         self.required = S.TABLE_REQUIRED[kind]
+        self._listed: DataFrame | None = None
 
     # ---- reading -------------------------------------------------------------------------
     def _stored_schema(self) -> T.StructType:
@@ -82,8 +83,15 @@ class BarTable:
             return False
 
     def read_stored(self) -> DataFrame:
-        """Rows with the month column, for partition-pruned reads."""
-        return self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        """Rows with the month column, for partition-pruned reads. The file listing is
+        kept until this object next writes the table, so repeated reads between writes
+        do not list every month folder again."""
+        if self._listed is None:
+            self._listed = self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        return self._listed
+
+    def _written(self) -> None:
+        self._listed = None
 
     def read(self) -> DataFrame:
         """The table's rows and columns, month column hidden."""
@@ -107,7 +115,10 @@ class BarTable:
             rows = self.spark.createDataFrame([], self.schema)
         if check:
             check_batch(rows, S.KEY, self.required)
-        (self._conform(rows).write.mode("overwrite").partitionBy(MONTH).parquet(self.path))
+        try:
+            self._conform(rows).write.mode("overwrite").partitionBy(MONTH).parquet(self.path)
+        finally:
+            self._written()
 
     def ensure(self) -> bool:
         """Create the table empty when absent. Returns True when it was created."""
@@ -124,8 +135,11 @@ class BarTable:
             return
         seen = Observation(f"written_months_{uuid.uuid4().hex[:8]}")
         conformed = self._conform(rows).observe(seen, F.collect_set(MONTH).alias("months"))
-        (conformed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(MONTH).parquet(self.path))
+        try:
+            (conformed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(MONTH).parquet(self.path))
+        finally:
+            self._written()
         written = set(seen.get.get("months") or [])
         stale = [m for m in months if m not in written]
         if stale:
@@ -134,8 +148,11 @@ class BarTable:
     def _clear_months(self, months: list[str]) -> None:
         """Overwrite month partitions that must end up empty with a schema-only file."""
         empty = self.spark.createDataFrame([], self.schema)
-        for m in months:
-            empty.write.mode("overwrite").parquet(f"{self.path}/{MONTH}={m}")
+        try:
+            for m in months:
+                empty.write.mode("overwrite").parquet(f"{self.path}/{MONTH}={m}")
+        finally:
+            self._written()
 
     def replace_scope(self, scope: Scope, batch: DataFrame, check: bool = True) -> int:
         """Remove every row in ``scope`` and insert ``batch``; returns rows inserted.
