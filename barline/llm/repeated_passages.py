@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barline.llm.storage import documents, stored
+from barline.llm.storage import Scratch, documents
 from barline.llm.words import hash_words, mix, slices, window_hashes
 
 WIDTH = 50
@@ -100,19 +100,24 @@ def _windows(width: int):
 def repeated_windows(spark: SparkSession, docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Per document, the ``starts`` of its windows that an earlier document also has."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    anchors = stored(spark, docs.mapInArrow(
+    scratch = Scratch(spark)
+    anchors = scratch.store(docs.mapInArrow(
         _anchors(width), "doc_id bigint, hash bigint, place int"), "anchors")
     shared = (anchors.groupBy("hash").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
               .where("a < b").select("hash"))
     places = (anchors.join(shared, "hash").groupBy("doc_id")
               .agg(F.collect_list("place").alias("places")))
-    windows = stored(spark, docs.join(places, "doc_id").mapInArrow(
+    windows = scratch.store(docs.join(places, "doc_id").mapInArrow(
         _windows(width), "doc_id bigint, hash bigint, check int, place int"), "windows")
+    scratch.drop(anchors)
     first = (windows.groupBy("hash", "check")
              .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
              .where("first < last").select("hash", "check", "first"))
-    return (windows.join(first, ["hash", "check"]).where("first < doc_id")
-            .groupBy("doc_id").agg(F.collect_list("place").alias("starts")))
+    starts = scratch.store(
+        windows.join(first, ["hash", "check"]).where("first < doc_id")
+        .groupBy("doc_id").agg(F.collect_list("place").alias("starts")), "repeated")
+    scratch.drop(windows)
+    return starts
 
 
 def remove_repeated(spark: SparkSession, docs: DataFrame, width: int = WIDTH,
