@@ -10,7 +10,7 @@ Subpackages:
 - ``functions``: column expressions (date parsing, price coercion, payload JSON, returns).
 - ``operators``: DataFrame -> DataFrame building blocks (scope, normalise, quality rules,
   indicators, models, delivery replay, reports, calendars, synthetic bars).
-- ``sources``: table readers, the month-partitioned bar store, table creation, JDBC.
+- ``sources``: table readers, the month-partitioned bar store and table creation.
 - ``plans``: whole jobs over a folder of tables, one function per job.
 - ``streaming``: Structured Streaming ingestion of landed deliveries.
 """

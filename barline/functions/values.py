@@ -19,6 +19,4 @@ def coerce_price(value: Column | str) -> Column:
 def coerce_volume(value: Column | str) -> Column:
     """A volume as bigint: NULL for NULL or NaN, otherwise truncated toward zero
     (7.9 gives 7, -2.5 gives -2). Values outside the bigint range give NULL."""
-    v = coerce_price(value)
-    truncated = F.when(v >= 0, F.floor(v)).otherwise(F.ceil(v))
-    return F.when(F.abs(v) < F.lit(9.2e18), truncated).cast("bigint")
+    return coerce_price(value).try_cast("bigint")

@@ -1,16 +1,13 @@
 """Reproducible synthetic daily bars for load and quality testing.
 
-Every random draw is a hash of (seed, symbol, day, stream) turned into a uniform, then into
-a normal by Box-Muller, so values depend only on those inputs and never on partitioning.
-Closes follow a floored multiplicative random walk: with ``S_t`` the running sum of
-``log1p(r)`` the floored close is ``exp(S_t + max(ln(base), ln(0.01) - min(S_1..S_t)))``,
-which two running windows per symbol compute without a sequential loop.
+Every draw is a hash of seed, symbol, day and purpose, so values never depend on how the rows
+are partitioned. A symbol's closes are its typical price times a random walk of equal steps up
+or down; the day's other prices divide a trading range laid around open and close.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,8 +19,6 @@ from barline.functions.payload import payload_json
 DEFAULT_BASE_PRICE = 100.0
 DEFAULT_DAILY_SIGMA = 0.02
 DEFAULT_BASE_VOLUME = 100000
-# Drift of the daily close return, and the floor every price keeps.
-CLOSE_DRIFT = 0.0004
 PRICE_FLOOR = 0.01
 MIN_DAYS = 20
 
@@ -43,53 +38,43 @@ def trading_calendar(spark: SparkSession, end_date: _dt.date, count: int) -> Dat
     return spark.range(1).select(F.explode(calendar_days(end_date, count)).alias("trade_date"))
 
 
-def _uniform(seed: int, stream: str) -> Column:
-    """A uniform in (0, 1) from the hash of seed, symbol, day and stream."""
-    h = F.xxhash64(F.lit(seed), F.col("symbol"), F.col("trade_date"), F.lit(stream))
-    return (F.shiftrightunsigned(h, 11).cast("double") + F.lit(0.5)) / F.lit(float(2 ** 53))
-
-
-def _normal(seed: int, stream: str, mean: Column, dev: Column) -> Column:
-    u1, u2 = _uniform(seed, stream + ":a"), _uniform(seed, stream + ":b")
-    z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
-    return mean + dev * z
+def _draw(seed: int, purpose: str) -> Column:
+    """An even draw from -1 to 1 for each symbol, day and purpose."""
+    bits = F.pmod(F.xxhash64(F.lit(purpose), F.lit(seed), "symbol", "trade_date"), F.lit(1 << 20))
+    return bits / F.lit(float(1 << 19)) - 1
 
 
 def synthetic_bars(instruments: DataFrame, end_date: _dt.date, days: int, seed: int = 42,
                    generated_at: str | None = None) -> DataFrame:
     """One bar per instrument and calendar day, as raw rows without ``ingested_at``.
 
-    Each instrument row is expanded to the ``days`` calendar days (no join); every other
-    step is per row or a running window over one symbol's ``days`` rows."""
-    base = F.coalesce(F.col("base_price"), F.lit(DEFAULT_BASE_PRICE))
-    sigma = F.coalesce(F.col("daily_sigma"), F.lit(DEFAULT_DAILY_SIGMA))
-    volume0 = F.coalesce(F.col("base_volume"), F.lit(DEFAULT_BASE_VOLUME))
-    grid = instruments.select("symbol", base.alias("base"), sigma.alias("sigma"),
-                              volume0.alias("base_volume"),
-                              F.explode(calendar_days(end_date, days)).alias("trade_date"))
-    r = F.greatest(_normal(seed, "close", F.lit(CLOSE_DRIFT), F.col("sigma")), F.lit(-1.0 + 1e-12))
-    w = Window.partitionBy("symbol").orderBy("trade_date")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    walk = grid.withColumn("_step", F.log1p(r)) \
-        .withColumn("_s", F.sum("_step").over(running)) \
-        .withColumn("_min_s", F.min("_s").over(running))
-    floor_shift = F.greatest(F.log("base"), F.lit(math.log(PRICE_FLOOR)) - F.col("_min_s"))
-    walk = walk.withColumn("_close", F.exp(F.col("_s") + floor_shift))
-    walk = walk.withColumn("_prev", F.coalesce(F.lag("_close").over(w), F.col("base")))
-    open_ = F.greatest(F.lit(PRICE_FLOOR),
-                       F.col("_prev") * (1 + _normal(seed, "open", F.lit(0.0), F.col("sigma") / 2)))
-    span = F.abs(_normal(seed, "span", F.lit(0.7) * F.col("sigma"), F.lit(0.2) * F.col("sigma")))
-    bars = walk.withColumn("_open", open_).withColumn("_span", span)
-    low = F.greatest(F.lit(PRICE_FLOOR), F.least("_open", "_close") * (1 - F.col("_span")))
-    bars = bars.withColumn("_low", low)
-    high = F.greatest(F.col("_low"), F.greatest("_open", "_close") * (1 + F.col("_span")))
-    u = _uniform(seed, "volume")
-    volume = F.greatest(F.lit(1.0), F.col("base_volume") * (1 + (u * 0.6 - 0.3)))
-    out = bars.select(
-        "symbol", "trade_date",
-        F.round("_open", 4).alias("open_price"), F.round(high, 4).alias("high_price"),
-        F.round("_low", 4).alias("low_price"), F.round("_close", 4).alias("close_price"),
-        F.floor(volume).cast("bigint").alias("volume"),
-        F.lit(S.SEED_SOURCE).alias("source"))
+    The walk is a running sum over one symbol's ``days`` rows; all else is per row."""
+    days_of_symbol = Window.partitionBy("symbol").orderBy("trade_date")
+    rows = instruments.select(
+        "symbol", F.coalesce("base_price", F.lit(DEFAULT_BASE_PRICE)).alias("level"),
+        F.coalesce("daily_sigma", F.lit(DEFAULT_DAILY_SIGMA)).alias("sigma"),
+        F.coalesce("base_volume", F.lit(DEFAULT_BASE_VOLUME)).alias("usual_volume"),
+        F.explode(calendar_days(end_date, days)).alias("trade_date"))
+    steps = F.sum(F.signum(_draw(seed, "direction"))).over(days_of_symbol)
+
+    def price(value: Column) -> Column:
+        return F.round(F.greatest(value, F.lit(PRICE_FLOOR)), 4)
+
+    rows = rows.withColumn("close_price", price(F.col("level") * F.exp(F.col("sigma") * steps)))
+    before = F.lag("close_price", 1).over(days_of_symbol)
+    rows = rows.withColumn("open_price", price(
+        F.coalesce(before, "level") * F.exp(F.col("sigma") * _draw(seed, "gap") / 4)))
+    # The range reaches past open and close by parts of a usual day's move.
+    move = F.col("sigma") * F.col("close_price")
+    rows = rows.withColumns({
+        "high_price": F.round(F.greatest("open_price", "close_price")
+                              + move * F.abs(_draw(seed, "above")), 4),
+        "low_price": F.least("open_price", "close_price", price(
+            F.least("open_price", "close_price") - move * F.abs(_draw(seed, "below")))),
+        "volume": F.greatest(F.lit(1), F.round(
+            F.col("usual_volume") * F.exp(_draw(seed, "volume") / 2))).cast("bigint"),
+        "source": F.lit(S.SEED_SOURCE)})
+    out = rows.select("symbol", "trade_date", "open_price", "high_price", "low_price",
+                      "close_price", "volume", "source")
     extra = {"generated_at": F.lit(generated_at)} if generated_at else None
     return out.withColumn("raw_payload", payload_json(extra=extra))

@@ -43,17 +43,19 @@ def record_results(spark: SparkSession, results: DataFrame, suite: str,
     return back.select(*results.columns)
 
 
-def audit_scope(raw: DataFrame, scope: Scope) -> DataFrame:
-    """The stored suite plus the in-set rule on the rows of one scope."""
+def audit_scope(raw: DataFrame, scope: Scope, columns: list[str] | None = None) -> DataFrame:
+    """The stored suite plus the in-set rule on the rows of one scope. ``columns`` are those
+    of the stored table, where they may differ from the ones read."""
     suite = list(Q.RAW_SUITE) + [Q.in_set_rule(scope.symbols or ())]
-    return Q.evaluate(apply_scope(raw, scope), suite, table_columns=raw.columns)
+    return Q.evaluate(apply_scope(raw, scope), suite, table_columns=columns or raw.columns)
 
 
 def run_audit_full_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine stored rules on the whole raw table, appended to the audit table."""
     apply_job_settings(spark)
     raw = tables.raw_bars(spark, tables_dir)
-    return record_results(spark, Q.evaluate(raw, Q.RAW_SUITE, table_columns=raw.columns),
+    columns = tables.stored_columns(spark, tables_dir, "raw_bars")
+    return record_results(spark, Q.evaluate(raw, Q.RAW_SUITE, table_columns=columns),
                           RAW_SUITE_NAME)
 
 
@@ -62,7 +64,8 @@ def run_audit_scoped(spark: SparkSession, tables_dir: str) -> DataFrame:
     same audit that stops a run on failure."""
     apply_job_settings(spark)
     scope = Scope.of(AUDIT_START, AUDIT_END, AUDIT_SYMBOLS)
-    return audit_scope(tables.raw_bars(spark, tables_dir), scope)
+    return audit_scope(tables.raw_bars(spark, tables_dir), scope,
+                       tables.stored_columns(spark, tables_dir, "raw_bars"))
 
 
 def gate_scoped(raw: DataFrame, scope: Scope) -> DataFrame:
@@ -70,7 +73,8 @@ def gate_scoped(raw: DataFrame, scope: Scope) -> DataFrame:
     return Q.raise_on_failures(audit_scope(raw, scope))
 
 
-def audit_runs(raw: DataFrame, validated: DataFrame, bars: DataFrame) -> DataFrame:
+def audit_runs(raw: DataFrame, validated: DataFrame, bars: DataFrame,
+               columns: list[str] | None = None) -> DataFrame:
     """Audit every complete run's scope against the raw table as loading left it when the
     run's last file landed: raw plus every valid delivery landed at or before that time,
     applied in landing order. All runs are evaluated in one job: each scope cell takes the
@@ -85,7 +89,7 @@ def audit_runs(raw: DataFrame, validated: DataFrame, bars: DataFrame) -> DataFra
     states = states_as_of(raw, bars, deciders).withColumnRenamed("query_id", "run_id")
     # Scope cells are built from each run's own symbols, so the in-set rule counts 0 rows.
     suite = list(Q.RAW_SUITE) + [Q.in_set_rule(())]
-    return Q.evaluate(states, suite, table_columns=raw.columns, group=["run_id"],
+    return Q.evaluate(states, suite, table_columns=columns or raw.columns, group=["run_id"],
                       groups=runs.select("run_id"))
 
 
@@ -94,7 +98,8 @@ def run_audit_every_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_job_settings(spark)
     bars = normalize_bars(tables.vendor_bars(spark, tables_dir))
     validated = D.validate_deliveries(tables.deliveries(spark, tables_dir), bars)
-    return audit_runs(tables.raw_bars(spark, tables_dir), validated, bars)
+    return audit_runs(tables.raw_bars(spark, tables_dir), validated, bars,
+                      tables.stored_columns(spark, tables_dir, "raw_bars"))
 
 
 AUDIT_FULL_TABLE_SQL = """

@@ -115,7 +115,8 @@ def run_daily_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_model_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model tests over staging, metrics and snapshot built from published bars."""
     apply_job_settings(spark)
-    return M.model_tests(tables.published_bars(spark, tables_dir))
+    published = tables.published_bars(spark, tables_dir)
+    return M.model_tests(published, M.daily_snapshot(published).columns)
 
 
 REFRESH_COLUMNS = "model string, materialized string, row_count bigint, failed_tests bigint"

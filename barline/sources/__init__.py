@@ -1 +1 @@
-"""Table readers, the month-partitioned bar store, sinks, table creation and JDBC."""
+"""Table readers, the month-partitioned bar store, sinks and table creation."""

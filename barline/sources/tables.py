@@ -37,6 +37,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def stored_columns(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The columns that a table's files really have, whatever its fixed schema says."""
+    return spark.read.parquet(table_path(folder, name)).columns
+
+
 def raw_bars(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_bars")
 

@@ -3,6 +3,7 @@ import json
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from barline import schemas as S
 from barline.operators import inspect as I
@@ -271,3 +272,22 @@ def test_audit_every_run_brute_force(spark, scale):
                                  "unexpected_count", "success"]
     assert_frames_match(got[["run_id", "rule_no", "element_count", "unexpected_count"]], exp,
                         ["run_id", "rule_no"])
+
+
+def test_audit_counts_missing_and_extra_columns(spark, sf0001, tmp_path):
+    from barline.plans import audits
+    from barline.sources import tables
+
+    altered = tables.raw_bars(spark, sf0001).drop("source").withColumn("note", F.lit("x"))
+    altered.write.parquet(str(tmp_path / "raw_bars.parquet"))
+    for job in (audits.run_audit_full_table, audits.run_audit_scoped):
+        rule = job(spark, str(tmp_path)).where("rule_no = 1").first()
+        assert (rule.unexpected_count, rule.success) == (2, False)
+
+
+def test_volume_keeps_the_whole_bigint_range(spark):
+    from barline.functions.values import coerce_volume
+
+    df = spark.createDataFrame([(9.21e18,), (1e19,), (float("nan"),), (-2.5,), (None,)], "v double")
+    assert [r[0] for r in df.select(coerce_volume("v")).collect()] == [
+        9210000000000000000, None, None, -2, None]
