@@ -4,8 +4,10 @@ Documents with the same set of word shingles form a class, and one of each class
 Banded MinHash signatures propose candidates. Each is compared a batch of signature values at
 a time and dropped as soon as the posterior probability that its similarity reaches the
 threshold falls under MISS. The full shingle sets confirm what is left. Inside a bucket,
-documents are first compared with one centre; only buckets that then still hold several
-components compare members across components, so a large group of copies costs no pairs.
+documents are first compared with a few centres, so a large group of copies costs no pairs.
+Documents of buckets that then still hold several components are compared across components
+where they share one of their rarest shingles, as links must: many documents around one common
+passage meet in a bucket, but that passage is not rare.
 
 NULL, empty and blank texts have no shingles and are linked with nothing; a text with fewer
 words than a shingle is one shingle. Rows that repeat a ``doc_id`` count as one document.
@@ -127,6 +129,50 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [rows.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "shingles"])
 
 
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in slices(batch, "text"):
+            for doc_id, found in zip(rows.column("doc_id"), shingle_sets(rows.column("text"))):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(doc_id, len(found)), pa.array(found.view(np.int64))],
+                    ["doc_id", "shingle"])
+
+
+def rare_meetings(spark: SparkSession, docs: DataFrame, members: DataFrame,
+                  percent: int) -> DataFrame:
+    """Pairs (a, b) of ``members`` (doc_id, component_id, n_shingles) from different components
+    that may be links. A link shares ``percent`` of either set, so with all shingles in one
+    order, one of the first of each set, as many as may differ and one more, is common to both,
+    and behind the first common one enough are left in both sets to reach the threshold. The
+    order begins with shingles of one component alone, which need no comparison, and goes on from
+    rare to frequent."""
+    own = stored(spark, docs.join(members.select("doc_id"), "doc_id", "left_semi")
+                 .dropDuplicates(["doc_id"]).mapInArrow(_single_shingles,
+                                                        "doc_id bigint, shingle bigint")
+                 .join(members, "doc_id"), "single-shingles")
+    spread = (own.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"),
+                                         F.min("component_id").alias("x"),
+                                         F.max("component_id").alias("y"))
+              .where("x < y").select("shingle", "n"))
+    differ = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
+    alone = F.col("n_shingles") - F.size("common")
+    rare = stored(spark, own.join(spread, "shingle")
+                  .groupBy("doc_id", "component_id", "n_shingles")
+                  .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+                  .withColumn("first", (differ + 1 - alone).cast("int")).where("first > 0")
+                  .select("doc_id", "component_id", "n_shingles", alone.alias("alone"),
+                          F.posexplode(F.slice("common", F.lit(1), F.col("first"))["shingle"])
+                          .alias("at", "shingle"))
+                  .withColumn("left", F.col("n_shingles") - F.col("alone") - F.col("at"))
+                  .drop("alone", "at"), "rare-shingles")
+    a, b = (rare.withColumnsRenamed({c: f"{c}_{side}" for c in rare.columns}) for side in "ab")
+    enough = (F.least("left_a", "left_b") * (100 + percent)
+              >= (F.col("n_shingles_a") + F.col("n_shingles_b")) * percent)
+    return (a.join(b, (F.col("shingle_a") == F.col("shingle_b"))
+                   & (F.col("component_id_a") < F.col("component_id_b")) & enough)
+            .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")))
+
+
 def components(spark: SparkSession, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``doc_id`` of ``nodes`` with the least one that ``links`` (a, b) lead to. Labels
     pass along links and then to their own label, until none falls."""
@@ -157,8 +203,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
     classes = (profiles.where("n_shingles > 0").groupBy(*same)
                .agg(F.min("doc_id").alias("first")))
     chosen = stored(spark, profiles.join(classes, same).where("doc_id = first")
-                    .select("doc_id", "signature").dropDuplicates(["doc_id"]), "chosen")
-    buckets = chosen.mapInArrow(_bands, "doc_id bigint, bucket bigint")
+                    .select("doc_id", "n_shingles", "signature").dropDuplicates(["doc_id"]), "chosen")
+    buckets = chosen.select("doc_id", "signature").mapInArrow(_bands, "doc_id bigint, bucket bigint")
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     buckets = stored(spark, buckets.join(shared.select("bucket"), "bucket"), "buckets")
 
@@ -195,10 +241,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
     open_buckets = (member.groupBy("bucket").agg(F.min("component_id").alias("x"),
                                                  F.max("component_id").alias("y"))
                     .where("x < y").select("bucket"))
-    rest = stored(spark, member.join(open_buckets, "bucket"), "open")
-    left, right = (rest.select("bucket", F.col("doc_id").alias(n),
-                               F.col("component_id").alias(f"group_{n}")) for n in "ab")
-    across = left.join(right, "bucket").where("group_a < group_b").select(*ordered("a", "b"))
+    rest = (member.join(open_buckets, "bucket").select("doc_id", "component_id").distinct()
+            .join(chosen.select("doc_id", "n_shingles"), "doc_id"))
+    across = (rare_meetings(spark, docs, stored(spark, rest, "open"), percent)
+              .select(*ordered("a", "b")))
     groups = components(spark, chosen.select("doc_id"), links.union(confirmed(across)))
     ends = classes.join(groups.withColumnRenamed("doc_id", "first"), "first")
     return (profiles.drop("signature").join(ends, same, "left")
