@@ -6,18 +6,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barline.operators import models as M
-from barline.plans.loading import import_tables
+from barline.plans.loading import Workspace, import_tables, valid_with_bars
+from barline.plans.runs import RunsResult, apply_runs
 from barline.session import apply_job_settings
+from barline.sources import tables
 from barline.sources.sinks import materialize_table
 from barline.streaming.ingest import RunIngestor, drain
 
 
+def folder_ingestor(ws: Workspace, **options) -> RunIngestor:
+    """An ingestor for work copies of a folder's tables; the folder keeps the first rows."""
+    return RunIngestor(ws.spark, f"{ws.folder}/stream", ws.raw, ws.published,
+                       tables.raw_bars(ws.spark, ws.tables_dir),
+                       tables.published_bars(ws.spark, ws.tables_dir), **options)
+
+
 def run_ingest_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the folder's deliveries and bar lines through write-audit-publish, starting
     from its raw and published tables; returns the final published table."""
     apply_job_settings(spark)
     ws = import_tables(spark, tables_dir, "ingest_on_arrival")
-    ingestor = RunIngestor(spark, f"{ws.folder}/stream", ws.raw, ws.published)
+    ingestor = folder_ingestor(ws)
     drain(ingestor, tables_dir)
     return ws.published.read()
 
@@ -33,6 +42,25 @@ def run_stream_daily_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame
     def rebuild(_published_rows: int) -> None:
         materialize_table(M.daily_snapshot(ws.published.read()), path)
 
-    ingestor = RunIngestor(spark, f"{ws.folder}/stream", ws.raw, ws.published, on_publish=rebuild)
+    ingestor = folder_ingestor(ws, on_publish=rebuild)
     drain(ingestor, tables_dir)
     return spark.read.parquet(path)
+
+
+def _all_runs(spark: SparkSession, tables_dir: str) -> RunsResult:
+    apply_job_settings(spark)
+    validated, bars = valid_with_bars(spark, tables_dir)
+    return apply_runs(tables.raw_bars(spark, tables_dir), tables.published_bars(spark, tables_dir),
+                      validated, bars)
+
+
+def run_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each run ended: whether it was complete, whether it passed its audit (NULL without
+    one), and how many rows it published."""
+    return _all_runs(spark, tables_dir).runs.select(
+        "run_id", "landed_at", "complete", "passed", "published_rows")
+
+
+def run_audit_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The failed rules of every run's audit, which kept the run from publishing."""
+    return _all_runs(spark, tables_dir).audits.where("not success").drop("success")

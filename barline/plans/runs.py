@@ -30,12 +30,17 @@ from barline.operators.replay import (as_of_deciders, deciding_deliveries, deliv
                                       scope_cells, states_as_of, window_cells)
 
 
+RUN_REPORT_SCHEMA = ("run_id bigint, landed_at timestamp, start_date date, end_date date, "
+                     "symbols array<string>, complete boolean, passed boolean, "
+                     "published_rows bigint, published_at timestamp")
+
+
 @dataclasses.dataclass
 class RunsResult:
     raw: DataFrame            # the raw table after every run
     published: DataFrame      # the published table after every run
     audits: DataFrame         # run_id plus the ten rule results, per complete run
-    runs: DataFrame           # run_id, landed_at, scope, complete, passed, published_at
+    runs: DataFrame           # how every run ended, columns as in RUN_REPORT_SCHEMA
     raw_cells: DataFrame      # (symbol, trade_date) cells whose raw row was replaced
     published_cells: DataFrame  # cells whose published row was replaced
 
@@ -73,7 +78,8 @@ def apply_runs(raw: DataFrame, published: DataFrame, validated: DataFrame, bars:
     audits = keep(Q.evaluate(states.withColumnRenamed("query_id", "run_id"), suite,
                              table_columns=S.RAW_COLUMNS, group=["run_id"],
                              groups=complete.select("run_id")), "run_audits")
-    verdict = audits.groupBy("run_id").agg(F.min(F.col("success").cast("int")).alias("_ok"))
+    verdict = audits.groupBy("run_id").agg(F.min(F.col("success").cast("int")).alias("_ok"),
+                                           F.max("element_count").alias("_rows"))
     passing = complete.join(verdict.where(F.col("_ok") == 1).select("run_id"), "run_id", "left_semi")
     pub_cells = scope_cells(passing, F.col("t"))
     last_run = pub_cells.groupBy(*S.KEY).agg(
@@ -85,9 +91,14 @@ def apply_runs(raw: DataFrame, published: DataFrame, validated: DataFrame, bars:
     published_after = published.join(last_run.select(*S.KEY), S.KEY, "left_anti") \
         .unionByName(new_rows)
 
-    report = runs.join(verdict, "run_id", "left").select(
+    ended = validated.groupBy("run_id").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.every(F.col("reason").isNull()).alias("complete"))
+    report = ended.join(runs.select("run_id", "start_date", "end_date", "symbols"), "run_id", "left") \
+        .join(verdict, "run_id", "left").select(
         "run_id", "landed_at", "start_date", "end_date", "symbols", "complete",
-        (F.coalesce(F.col("_ok"), F.lit(0)) == 1).alias("passed"),
+        (F.col("_ok") == 1).alias("passed"),
+        F.when(F.col("_ok") == 1, F.col("_rows")).otherwise(0).cast("bigint").alias("published_rows"),
         F.when(F.col("_ok") == 1, F.col("landed_at")).alias("published_at"))
     return RunsResult(raw_after, published_after, audits, report, deciding.select(*S.KEY),
                       last_run.select(*S.KEY))

@@ -1,36 +1,29 @@
 """Streaming write-audit-publish of landed deliveries.
 
-Two streams feed the job:
-
-- vendor bar lines are normalised and written with Spark's file sink, which commits each
-  micro-batch exactly once (its metadata log makes readers see only committed files);
-- manifest rows drive ``foreachBatch``: each micro-batch appends its rows to the manifest
-  table (rows of one delivery_id are identical copies, so a replayed batch is harmless),
-  then processes every run that is ready and not yet processed.
-
-Processing a group of runs is one set-based job (``plans.runs.apply_runs``) whose result is
-first staged in a fresh attempt folder of that micro-batch (touched months of raw and
-published, the runs' audit results, the run report) and marked committed. Only then are the
-staged months written over the tables. A replay of the micro-batch after a failure finds
-the committed attempt and re-applies it (month overwrites are idempotent) instead of
-recomputing from half-updated tables; an attempt without a commit mark is ignored. Runs
-recorded in committed attempts are never processed again, so a restart resumes without
-double processing.
-
-A run is ready once ``settle`` has passed between its latest landing and the latest landing
-seen so far (files of one run land minutes apart); ``flush`` processes the rest at the end
-of an ``availableNow`` drain. Ready runs always form a prefix in run order, so processing
-them group by group gives the same tables as processing them one at a time.
+Manifest rows and vendor bar lines arrive as two streams. Each micro-batch is stored as an
+arrival of its own, in a folder named by its batch number, so a replayed batch replaces itself.
+A step then brings the raw and published tables up to date with everything that has arrived.
+
+The tables always equal the result of applying the runs one after another, in the order of
+their landing, to the tables as they were at first, whatever the order of arrival: a late file
+of a run, or a whole run that arrives after a newer one, takes its proper place. A step
+therefore starts from the first tables (``base_raw``, ``base_published``) and recomputes only
+the (symbol, month) cells that its new deliveries can change:
+
+- raw changes in the months of the new deliveries' windows;
+- runs whose scope meets one of those cells are audited again, and so is every run with a new
+  delivery; the published rows of their scopes may change.
+
+A step stages the new months of both tables and its run reports, commits by writing its mark,
+and only then writes the months over the tables. If it stops before the mark, the next step does
+its work; if it stops after it, the next step first applies what was staged. Both are
+idempotent. One ingestor at a time may work on a state folder.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import logging
-import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,11 +31,9 @@ from pyspark.sql import types as T
 from barline import schemas as S
 from barline.operators import deliveries as D
 from barline.operators.normalize import NORMALIZED_COLUMNS, normalize_bars
-from barline.plans.runs import apply_runs
+from barline.plans.runs import RUN_REPORT_SCHEMA, apply_runs
 from barline.sources.store import MONTH, BarTable, month_of
 
-log = logging.getLogger(__name__)
-
 NORMALIZED_SCHEMA = T.StructType([
     T.StructField("delivery_id", T.LongType()), T.StructField("symbol", T.StringType()),
     T.StructField("trade_date", T.DateType()), T.StructField("open_price", T.DoubleType()),
@@ -50,9 +41,11 @@ NORMALIZED_SCHEMA = T.StructType([
     T.StructField("close_price", T.DoubleType()), T.StructField("volume", T.LongType()),
     T.StructField("source", T.StringType()), T.StructField("raw_payload", T.StringType()),
 ])
-RUN_REPORT_SCHEMA = ("run_id bigint, landed_at timestamp, start_date date, end_date date, "
-                     "symbols array<string>, complete boolean, passed boolean, "
-                     "published_at timestamp")
+AUDIT_SCHEMA = ("run_id bigint, rule_no int, rule string, column_name string, "
+                "element_count bigint, unexpected_count bigint, success boolean")
+MARK_SCHEMA = ("step bigint, manifest_arrival bigint, bars_arrival bigint, "
+               "raw_months array<string>, published_months array<string>, published_rows bigint")
+CELL = ["symbol", MONTH]
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
@@ -67,179 +60,184 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     return reader.parquet(path)
 
 
+def run_cells(manifest: DataFrame) -> DataFrame:
+    """The (symbol, month) cells that each run's scope can hold: every symbol with a usable
+    window, over the months from the run's first day to its last."""
+    usable = D.parse_windows(manifest).where("window_ok")
+    runs = usable.groupBy("run_id").agg(F.collect_set("symbol").alias("symbols"),
+                                        F.min("start_date").alias("start_date"),
+                                        F.max("end_date").alias("end_date"))
+    return _months(runs.withColumn("symbol", F.explode("symbols"))).select("run_id", *CELL)
+
+
+def _months(windows: DataFrame) -> DataFrame:
+    first = F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"),
+                       F.expr("interval 1 month"))
+    return windows.withColumn("_first", F.explode(first)).withColumn(MONTH, month_of("_first"))
+
+
 class RunIngestor:
-    """Keeps a raw and a published ``BarTable`` current from streamed deliveries."""
+    """Keeps a raw and a published ``BarTable`` current from streamed deliveries.
+
+    ``base_raw`` and ``base_published`` are the rows that the two tables had before the first
+    step; they must stay readable and unchanged. ``on_publish`` is called with the number of
+    published rows written whenever a step changed published months, before the step counts as
+    applied, so it is called again after a stop."""
 
     def __init__(self, spark: SparkSession, state_dir: str, raw: BarTable, published: BarTable,
-                 settle: _dt.timedelta = _dt.timedelta(hours=1),
+                 base_raw: DataFrame, base_published: DataFrame,
                  on_publish: Callable[[int], None] | None = None):
         self.spark, self.state = spark, state_dir.rstrip("/")
-        self.raw, self.published, self.settle, self.on_publish = raw, published, settle, on_publish
-
-    # ---- locations -------------------------------------------------------------------------
-    @property
-    def bars_path(self) -> str:
-        return f"{self.state}/landed_bars"
-
-    @property
-    def manifest_path(self) -> str:
-        return f"{self.state}/manifest"
+        self.raw, self.published, self.on_publish = raw, published, on_publish
+        self.base_raw, self.base_published = base_raw, base_published
+        for name, schema in (("marks", MARK_SCHEMA), ("applied", "step bigint"),
+                             ("runs", f"{RUN_REPORT_SCHEMA}, step bigint"),
+                             ("run_audits", f"{AUDIT_SCHEMA}, step bigint"),
+                             ("manifest", S.DELIVERY_SCHEMA), ("bars", NORMALIZED_SCHEMA)):
+            # An empty part, so that a table can be read before anything has arrived.
+            part = "arrival=-1" if name in ("manifest", "bars") else "part=-1"
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(
+                f"{self.state}/{name}/{part}")
+
+    # ---- arrivals --------------------------------------------------------------------------
+    def _land(self, rows: DataFrame, name: str, trigger: dict | None):
+        def keep(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(f"{self.state}/{name}/arrival={batch_id}")
+
+        return (rows.writeStream.foreachBatch(keep)
+                .option("checkpointLocation", f"{self.state}/checkpoints/{name}")
+                .trigger(**(trigger or {"availableNow": True})).start())
 
-    def _batch_dir(self, batch_id) -> str:
-        return f"{self.state}/batches/batch={batch_id}"
+    def land_manifest(self, manifest: DataFrame, trigger: dict | None = None):
+        """Start the stream that stores arriving manifest rows."""
+        return self._land(manifest.select(*S.DELIVERY_SCHEMA.fieldNames()), "manifest", trigger)
 
-    # ---- streams ---------------------------------------------------------------------------
     def land_bars(self, lines: DataFrame, trigger: dict | None = None):
-        """Start the bar-line stream: normalise and commit with the file sink."""
-        normalized = normalize_bars(lines).select(*NORMALIZED_COLUMNS)
-        return (normalized.writeStream.format("parquet").option("path", self.bars_path)
-                .option("checkpointLocation", f"{self.state}/checkpoints/bars")
-                .trigger(**(trigger or {"availableNow": True})).start())
+        """Start the stream that normalises and stores arriving bar lines."""
+        return self._land(normalize_bars(lines).select(*NORMALIZED_COLUMNS), "bars", trigger)
 
-    def follow_manifest(self, manifest: DataFrame, trigger: dict | None = None):
-        """Start the manifest stream that processes runs in each micro-batch."""
-        return (manifest.writeStream.foreachBatch(self.process_batch)
-                .option("checkpointLocation", f"{self.state}/checkpoints/manifest")
-                .trigger(**(trigger or {"availableNow": True})).start())
+    def _arrived(self, name: str, schema: T.StructType) -> DataFrame:
+        stored = T.StructType(schema.fields + [T.StructField("arrival", T.LongType())])
+        return self.spark.read.schema(stored).parquet(f"{self.state}/{name}")
 
     # ---- committed state -------------------------------------------------------------------
-    def _committed(self, pattern: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(pattern)
-        except AnalysisException:
-            return None
-
-    def _marks(self) -> list:
-        marks = self._committed(f"{self.state}/batches/*/attempt-*/_committed")
-        return [] if marks is None else sorted(marks.collect(), key=lambda r: (r.committed_at, r.attempt))
-
-    def committed_attempts(self) -> list[str]:
-        """Attempt folders whose results were fully staged, in commit order."""
-        return [m.attempt for m in self._marks()]
-
-    def _recover(self) -> None:
-        """Apply committed attempts that a failure left unapplied, in commit order."""
-        applied = self._committed(f"{self.state}/batches/*/attempt-*/_applied")
-        done = set() if applied is None else {r.attempt for r in applied.collect()}
-        for attempt in self.committed_attempts():
-            if attempt not in done:
-                self._apply(attempt)
+    def _read(self, name: str, schema: str) -> DataFrame:
+        columns = T.DataType.fromDDL(schema).fieldNames()
+        return self.spark.read.schema(schema).parquet(f"{self.state}/{name}").select(*columns)
+
+    def _last_mark(self):
+        return self._read("marks", MARK_SCHEMA).orderBy(F.desc("step")).first()
+
+    def _latest(self, name: str, schema: str) -> DataFrame:
+        """Rows of each run from the last committed step that audited it."""
+        mark = self._last_mark()
+        rows = self._read(name, f"{schema}, step bigint").where(
+            F.col("step") <= (mark.step if mark else -1))
+        last = rows.groupBy("run_id").agg(F.max("step").alias("step"))
+        return rows.join(last, ["run_id", "step"], "left_semi").drop("step")
 
     def processed_runs(self) -> DataFrame:
-        """Run reports of every committed attempt."""
-        attempts = self.committed_attempts()
-        if not attempts:
-            return self.spark.createDataFrame([], RUN_REPORT_SCHEMA)
-        return self.spark.read.schema(RUN_REPORT_SCHEMA).parquet(*[f"{a}/runs" for a in attempts])
+        """How each run ended: one row per run."""
+        return self._latest("runs", RUN_REPORT_SCHEMA)
 
     def audit_results(self) -> DataFrame:
-        """Stored audit results of every processed run."""
-        attempts = self.committed_attempts()
-        schema = ("run_id bigint, rule_no int, rule string, column_name string, "
-                  "element_count bigint, unexpected_count bigint, success boolean")
-        if not attempts:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{a}/run_audits" for a in attempts])
-
-    def manifest(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(S.DELIVERY_SCHEMA).parquet(self.manifest_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], S.DELIVERY_SCHEMA)
-
-    def landed_bars(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(NORMALIZED_SCHEMA).parquet(self.bars_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], NORMALIZED_SCHEMA)
+        """The audit results of every complete run."""
+        complete = self.processed_runs().where("complete").select("run_id")
+        return self._latest("run_audits", AUDIT_SCHEMA).join(complete, "run_id", "left_semi")
 
     # ---- processing ------------------------------------------------------------------------
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.select(*S.DELIVERY_SCHEMA.fieldNames()).write.mode("append").parquet(self.manifest_path)
-        self._process(str(batch_id), final=False)
-
-    def flush(self) -> None:
-        """Process every remaining run, ready or not (end of a drain)."""
-        self._process("flush-" + uuid.uuid4().hex[:8], final=True)
-
-    def _process(self, batch_key: str, final: bool) -> None:
-        self._recover()
-        batch_dir = self._batch_dir(batch_key)
-        if self._committed(f"{batch_dir}/attempt-*/_committed") is not None:
-            return
-        manifest = D.distinct_deliveries(self.manifest())
-        done = self.processed_runs().select("run_id")
-        pending = manifest.join(done, "run_id", "left_anti")
-        run_landed = pending.groupBy("run_id").agg(F.max("landed_at").alias("_run_landed"))
-        if not final:
-            latest = manifest.agg(F.max("landed_at")).first()[0]
-            if latest is None:
-                return
-            cutoff = latest - self.settle
-            run_landed = run_landed.where(F.col("_run_landed") <= F.lit(cutoff))
-        todo = pending.join(run_landed.select("run_id"), "run_id", "left_semi")
-        if todo.limit(1).count() == 0:
-            return
-        bars = self.landed_bars().join(todo.select("delivery_id"), "delivery_id", "left_semi")
-        validated = D.validate_deliveries(todo, bars)
-        attempt = f"{batch_dir}/attempt-{uuid.uuid4().hex[:12]}"
-        self._stage(attempt, validated, bars)
-        self._apply(attempt)
-
-    def _stage(self, attempt: str, validated: DataFrame, bars: DataFrame) -> None:
-        """Compute the runs' effect and store it under ``attempt``, then mark it committed."""
-        spark = self.spark
-
+    def step(self) -> bool:
+        """Bring both tables up to date with all arrivals; False when nothing was new."""
+        mark = self._last_mark()
+        if mark is not None:
+            self._apply(mark)
+        arrived = self._arrived("manifest", S.DELIVERY_SCHEMA)
+        lines = self._arrived("bars", NORMALIZED_SCHEMA)
+        upto = [t.agg(F.max("arrival")).first()[0] for t in (arrived, lines)]
+        upto = [-1 if a is None else a for a in upto]
+        done = [mark.manifest_arrival, mark.bars_arrival] if mark else [-1, -1]
+        if upto == done:
+            return False
+        arrived, lines = (t.where(F.col("arrival") <= n) for t, n in zip((arrived, lines), upto))
+        fresh = (arrived.where(F.col("arrival") > done[0]).select("delivery_id")
+                 .union(lines.where(F.col("arrival") > done[1]).select("delivery_id")).distinct())
+        number = mark.step + 1 if mark else 0
+        self._stage(number, upto, D.distinct_deliveries(arrived.drop("arrival")),
+                    lines.drop("arrival"), fresh)
+        self._apply(self._last_mark())
+        return True
+
+    def _stage(self, number: int, upto: list[int], manifest: DataFrame, lines: DataFrame,
+               fresh: DataFrame) -> None:
         def keep(df: DataFrame, name: str) -> DataFrame:
-            df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
-            return spark.read.schema(df.schema).parquet(f"{attempt}/{name}")
-
-        # The step's deliveries and bars feed every output below; storing them once keeps
-        # validation and the landed-bar scan from being recomputed per output.
-        validated = keep(validated, "validated")
-        bars = keep(bars, "bars")
-        result = apply_runs(self.raw.read(), self.published.read(), validated, bars, keep)
-        # Touched months are few (bounded by the calendar), so they come to the driver.
-        raw_months = sorted(result.raw_cells.agg(F.collect_set(month_of())).first()[0] or [])
-        touched = result.published_cells.agg(F.collect_set(month_of()).alias("months"),
-                                             F.count(F.lit(1)).alias("rows")).first()
-        pub_months, pub_rows = sorted(touched.months or []), touched.rows
-        self._stage_months(result.raw.where(month_of().isin(raw_months)), self.raw, f"{attempt}/raw")
-        self._stage_months(result.published.where(month_of().isin(pub_months)), self.published,
-                           f"{attempt}/published")
-        result.runs.write.parquet(f"{attempt}/runs")
-        spark.createDataFrame(
-            [(attempt, raw_months, pub_months, pub_rows, _dt.datetime.now())],
-            "attempt string, raw_months array<string>, published_months array<string>, "
-            "published_rows bigint, committed_at timestamp").write.parquet(f"{attempt}/_committed")
+            path = f"{self.state}/steps/{number}/{name}"
+            df.write.mode("overwrite").parquet(path)
+            return self.spark.read.schema(df.schema).parquet(path)
+
+        new = keep(manifest.join(fresh, "delivery_id", "left_semi"), "new")
+        cells = keep(run_cells(manifest), "cells")
+        raw_cells = keep(_months(D.parse_windows(new).where("window_ok")).select(*CELL).distinct(),
+                         "raw_cells")
+        changed = keep(cells.join(raw_cells, CELL, "left_semi").select("run_id")
+                       .union(new.select("run_id")).distinct(), "changed")
+        published_cells = keep(cells.join(changed, "run_id", "left_semi").select(*CELL).distinct(),
+                               "published_cells")
+        # Any run over these cells may have published them last. Its audit needs every
+        # delivery that meets its scope.
+        deciding = cells.join(published_cells, CELL, "left_semi").select("run_id").distinct()
+        needed = keep(cells.join(deciding, "run_id", "left_semi").select(*CELL).distinct(), "needed")
+        meeting = (_months(D.parse_windows(manifest).where("window_ok"))
+                   .join(needed, CELL, "left_semi").select("run_id")
+                   .union(changed).distinct())
+        todo = manifest.join(meeting, "run_id", "left_semi")
+        bars = keep(lines.join(todo.select("delivery_id"), "delivery_id", "left_semi"), "bars")
+        validated = keep(D.validate_deliveries(todo, bars), "validated")
+        result = apply_runs(self._within(self.base_raw, needed),
+                            self._within(self.base_published, needed), validated, bars, keep)
+        raw_months = self._stage_months(self.raw, result.raw, raw_cells, keep)
+        published_months = self._stage_months(self.published, result.published, published_cells, keep)
+        reports = keep(result.runs.join(changed, "run_id", "left_semi"), "reports")
+        for name, rows in (("runs", reports),
+                           ("run_audits", result.audits.join(changed, "run_id", "left_semi"))):
+            (rows.withColumn("step", F.lit(number).cast("bigint"))
+             .write.mode("overwrite").parquet(f"{self.state}/{name}/part={number}"))
+        rows = reports.agg(F.coalesce(F.sum("published_rows"), F.lit(0))).first()[0]
+        self.spark.createDataFrame(
+            [(number, *upto, raw_months, published_months, rows)], MARK_SCHEMA) \
+            .write.mode("overwrite").parquet(f"{self.state}/marks/part={number}")
 
     @staticmethod
-    def _stage_months(rows: DataFrame, table: BarTable, path: str) -> None:
-        rows.select(*table.columns).write.parquet(path)
-
-    def _apply(self, attempt: str) -> None:
-        """Write a committed attempt's staged months over the tables (idempotent)."""
-        mark = self.spark.read.parquet(f"{attempt}/_committed").first()
-        for table, name, months in ((self.raw, "raw", mark.raw_months),
-                                    (self.published, "published", mark.published_months)):
-            if months:
-                staged = self.spark.read.schema(table.schema).parquet(f"{attempt}/{name}")
-                table._overwrite_months(staged, list(months))
-        self.spark.createDataFrame([(attempt,)], "attempt string").write.mode("append") \
-            .parquet(f"{attempt}/_applied")
-        if mark.published_rows and self.on_publish is not None:
+    def _within(rows: DataFrame, cells: DataFrame) -> DataFrame:
+        return (rows.withColumn(MONTH, month_of()).join(cells, CELL, "left_semi").drop(MONTH))
+
+    def _stage_months(self, table: BarTable, after: DataFrame, cells: DataFrame, keep) -> list[str]:
+        """Stage the months of ``cells`` in full: those cells from ``after``, the others as they
+        are. Returns the months, which the calendar bounds."""
+        months = sorted(r[0] for r in cells.select(MONTH).distinct().collect())
+        others = table.read_months(months).join(cells, CELL, "left_anti").select(*table.columns)
+        keep(others.unionByName(self._within(after, cells).select(*table.columns)), table.kind)
+        return months
+
+    def _apply(self, mark) -> None:
+        """Write a committed step's staged months over the tables, unless that is done."""
+        if not self._read("applied", "step bigint").where(F.col("step") == mark.step).isEmpty():
+            return
+        for table, months in ((self.raw, mark.raw_months), (self.published, mark.published_months)):
+            staged = self.spark.read.schema(table.schema).parquet(
+                f"{self.state}/steps/{mark.step}/{table.kind}")
+            table._overwrite_months(staged, list(months))
+        if mark.published_months and self.on_publish is not None:
             self.on_publish(mark.published_rows)
+        self.spark.createDataFrame([(mark.step,)], "step bigint").write.mode("overwrite") \
+            .parquet(f"{self.state}/applied/part={mark.step}")
 
 
 def drain(ingestor: RunIngestor, tables_dir: str) -> None:
-    """Process every delivery landed under ``tables_dir``: land the bar lines, follow the
-    manifest, then flush runs still settling."""
+    """Process everything that has landed under ``tables_dir``. The manifest is read first, so
+    the bars of every delivery it names, which land before or with it, are there to be read."""
     spark = ingestor.spark
+    manifest = stream_table(spark, tables_dir, "deliveries", S.DELIVERY_SCHEMA)
+    ingestor.land_manifest(manifest).awaitTermination()
     bars = stream_table(spark, tables_dir, "vendor_bars", S.VENDOR_BAR_SCHEMA)
     ingestor.land_bars(bars).awaitTermination()
-    manifest = stream_table(spark, tables_dir, "deliveries", S.DELIVERY_SCHEMA)
-    ingestor.follow_manifest(manifest).awaitTermination()
-    ingestor.flush()
-
-
-__all__ = ["RunIngestor", "drain", "stream_table", "MONTH"]
+    ingestor.step()

@@ -1,7 +1,6 @@
-import datetime as dt
-
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from barline import schemas as S
 from barline.plans import ingest as IG
@@ -10,7 +9,9 @@ from barline.plans.deliveries import run_normalize_vendor_bars
 from barline.plans.runs import apply_runs
 from barline.operators import deliveries as D
 from barline.operators import models as M
+from barline.operators.normalize import normalize_bars
 from barline.sources import tables
+from barline.streaming.ingest import drain
 from tests.conftest import tables_dir
 from tests.oracle import assert_frames_match
 from tests.test_checks_and_reports import _brute_validated
@@ -93,20 +94,76 @@ def test_streamed_ingest_equals_sequential(spark, scale):
     assert_frames_match(got, exp_pub[S.PUBLISHED_COLUMNS], KEY)
 
 
-def test_stream_snapshot_and_restart(spark, sf0001):
-    from barline.streaming.ingest import RunIngestor, drain
-    snap = IG.run_stream_daily_snapshot(spark, sf0001)
-    ws = L.import_tables(spark, sf0001, "test_stream_restart")
-    ing = RunIngestor(spark, f"{ws.folder}/stream", ws.raw, ws.published)
-    drain(ing, sf0001)
-    first = ws.published.read().toPandas()
-    runs = ing.processed_runs().count()
-    # Restarting the same streams over the same landed files changes nothing.
-    again = RunIngestor(spark, f"{ws.folder}/stream", ws.raw, ws.published)
-    drain(again, sf0001)
-    assert again.processed_runs().count() == runs
-    assert_frames_match(ws.published.read().toPandas(), first, KEY)
-    full = M.daily_snapshot(ws.published.read())
-    cols = [c for c in S.SNAPSHOT_COLUMNS]
-    assert_frames_match(snap.select(*cols).toPandas(), full.select(*cols).toPandas(), KEY)
-    assert ing.audit_results().select("run_id").distinct().count() <= runs
+def _ingestor(spark, folder, name):
+    ws = L.import_tables(spark, folder, name)
+    return ws, IG.folder_ingestor(ws)
+
+
+def _arrive(spark, landing, name, rows):
+    rows.coalesce(1).write.mode("append").parquet(f"{landing}/{name}.parquet")
+
+
+def test_arrivals_in_any_order_equal_sequential(spark, sf0001, tmp_path):
+    """Files arrive in three drains: newer runs before older ones, and the files of many runs
+    apart from each other. A last drain finds nothing new."""
+    ws, ingestor = _ingestor(spark, sf0001, "test_arrivals")
+    part = 2 - F.pmod(F.xxhash64("delivery_id"), F.lit(3))
+    for turn in range(3):
+        for name in ("deliveries", "vendor_bars"):
+            _arrive(spark, tmp_path, name, tables.read_table(spark, sf0001, name).where(part == turn))
+        drain(ingestor, str(tmp_path))
+    bars_pd = run_normalize_vendor_bars(spark, sf0001).toPandas()
+    raw, published = sequential_runs(sf0001, bars_pd)
+    assert_frames_match(ws.raw.read().toPandas(), raw[S.RAW_COLUMNS], KEY)
+    assert_frames_match(ws.published.read().toPandas(), published[S.PUBLISHED_COLUMNS], KEY)
+    whole = IG.run_run_outcomes(spark, sf0001)
+    assert_frames_match(ingestor.processed_runs().select(*whole.columns).toPandas(),
+                        whole.toPandas(), ["run_id"])
+    assert ingestor.step() is False
+
+
+def test_bars_after_their_manifest_and_stop_after_commit(spark, sf0001, tmp_path, monkeypatch):
+    """Bars that arrive a drain later than their manifest rows still count, and a step that
+    stops between its commit and the table writes is finished by the next one."""
+    ws, ingestor = _ingestor(spark, sf0001, "test_late_bars")
+    few = F.col("run_id").isin([r[0] for r in tables.deliveries(spark, sf0001).select("run_id")
+                                .distinct().orderBy("run_id").limit(12).collect()])
+    chosen = tables.deliveries(spark, sf0001).where(few)
+    lines = tables.vendor_bars(spark, sf0001).join(chosen.select("delivery_id").distinct(),
+                                                   "delivery_id", "left_semi")
+    lines = lines.select(*S.VENDOR_BAR_SCHEMA.fieldNames())
+    _arrive(spark, tmp_path, "deliveries", chosen)
+    _arrive(spark, tmp_path, "vendor_bars", lines.limit(0))
+    drain(ingestor, str(tmp_path))
+    _arrive(spark, tmp_path, "vendor_bars", lines)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ws.published, "_overwrite_months", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            drain(ingestor, str(tmp_path))
+    drain(IG.folder_ingestor(ws), str(tmp_path))
+    bars = normalize_bars(lines)
+    expected = apply_runs(tables.raw_bars(spark, sf0001), tables.published_bars(spark, sf0001),
+                          D.validate_deliveries(chosen, bars), bars)
+    assert_frames_match(ws.raw.read().toPandas(), expected.raw.toPandas(), KEY)
+    assert_frames_match(ws.published.read().toPandas(), expected.published.toPandas(), KEY)
+
+
+def test_streamed_snapshot_is_current(spark, sf0001):
+    snapshot = IG.run_stream_daily_snapshot(spark, sf0001)
+    full = M.daily_snapshot(IG.run_ingest_on_arrival(spark, sf0001))
+    assert_frames_match(snapshot.select(*S.SNAPSHOT_COLUMNS).toPandas(),
+                        full.select(*S.SNAPSHOT_COLUMNS).toPandas(), KEY)
+
+
+def test_failures_are_those_of_runs_that_did_not_pass(spark, sf0001):
+    outcomes = IG.run_run_outcomes(spark, sf0001).toPandas()
+    failures = IG.run_audit_failures(spark, sf0001).toPandas()
+    assert outcomes["run_id"].is_unique
+    assert set(outcomes["run_id"]) == set(tables.deliveries(spark, sf0001).toPandas()["run_id"])
+    failed = outcomes[outcomes["complete"] & outcomes["passed"].eq(False)]
+    assert set(failures["run_id"]) == set(failed["run_id"])
+    assert ((outcomes["published_rows"] > 0) == outcomes["passed"].eq(True)).all()
