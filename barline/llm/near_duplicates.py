@@ -4,7 +4,9 @@ Documents with the same set of word shingles form a class, and one of each class
 Banded MinHash signatures propose candidates. Each is compared a batch of signature values at
 a time and dropped as soon as the posterior probability that its similarity reaches the
 threshold falls under MISS. The full shingle sets confirm what is left. Inside a bucket,
-documents are first compared with a few centres, so a large group of copies costs no pairs.
+documents are first compared with a few centres, so a large group of copies costs no pairs. The
+last centre is the document with the commonest shingles: texts that each differ from one original
+in a few words are less like one another than like that original.
 Documents of buckets that then still hold several components are compared across components
 where they share one of their rarest shingles, as links must: many documents around one common
 passage meet in a bucket, but that passage is not rare.
@@ -138,18 +140,24 @@ def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                     ["doc_id", "shingle"])
 
 
-def rare_meetings(spark: SparkSession, docs: DataFrame, members: DataFrame,
+def typical_centres(buckets: DataFrame, singles: DataFrame) -> DataFrame:
+    """For each bucket of ``buckets`` (bucket, doc_id), the document whose shingles, rows of
+    ``singles`` (doc_id, shingle), are in the most documents."""
+    counts = singles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    rarity = singles.join(counts, "shingle").groupBy("doc_id").agg(F.avg(1 / F.col("n")).alias("rarity"))
+    return (buckets.join(rarity, "doc_id").groupBy("bucket")
+            .agg(F.min(F.struct("rarity", "doc_id"))["doc_id"].alias("centre")))
+
+
+def rare_meetings(spark: SparkSession, singles: DataFrame, members: DataFrame,
                   percent: int) -> DataFrame:
     """Pairs (a, b) of ``members`` (doc_id, component_id, n_shingles) from different components
-    that may be links. A link shares ``percent`` of either set, so with all shingles in one
+    that may be links; ``singles`` has their shingles (doc_id, shingle). A link shares ``percent`` of either set, so with all shingles in one
     order, one of the first of each set, as many as may differ and one more, is common to both,
     and behind the first common one enough are left in both sets to reach the threshold. The
     order begins with shingles of one component alone, which need no comparison, and goes on from
     rare to frequent."""
-    own = stored(spark, docs.join(members.select("doc_id"), "doc_id", "left_semi")
-                 .dropDuplicates(["doc_id"]).mapInArrow(_single_shingles,
-                                                        "doc_id bigint, shingle bigint")
-                 .join(members, "doc_id"), "single-shingles")
+    own = singles.join(members, "doc_id")
     spread = (own.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"),
                                          F.min("component_id").alias("x"),
                                          F.max("component_id").alias("y"))
@@ -193,6 +201,15 @@ def components(spark: SparkSession, nodes: DataFrame, links: DataFrame) -> DataF
                     .select("doc_id", F.coalesce("label", "doc_id").alias("component_id")))
 
 
+def several_components(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows (bucket, doc_id, component_id) of buckets with more than one component."""
+    member = buckets.join(groups, "doc_id")
+    mixed = (member.groupBy("bucket").agg(F.min("component_id").alias("x"),
+                                          F.max("component_id").alias("y"))
+             .where("x < y").select("bucket"))
+    return member.join(mixed, "bucket").select("bucket", "doc_id", "component_id")
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Every document with ``n_shingles``, its ``component_id`` and whether it is ``kept``."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -237,13 +254,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
         pairs = star if pairs is None else pairs.union(star)
     links = confirmed(pairs)
     groups = stored(spark, components(spark, chosen.select("doc_id"), links), "groups")
-    member = buckets.join(groups, "doc_id")
-    open_buckets = (member.groupBy("bucket").agg(F.min("component_id").alias("x"),
-                                                 F.max("component_id").alias("y"))
-                    .where("x < y").select("bucket"))
-    rest = (member.join(open_buckets, "bucket").select("doc_id", "component_id").distinct()
+    unsettled = stored(spark, several_components(buckets, groups), "unsettled")
+    singles = stored(spark, docs.join(unsettled.select("doc_id").distinct(), "doc_id", "left_semi")
+                     .dropDuplicates(["doc_id"])
+                     .mapInArrow(_single_shingles, "doc_id bigint, shingle bigint"), "single-shingles")
+    star = (unsettled.join(typical_centres(unsettled, singles), "bucket")
+            .where("doc_id <> centre").select(*ordered("doc_id", "centre")))
+    links = stored(spark, links.union(confirmed(star)), "star-links")
+    groups = stored(spark, components(spark, chosen.select("doc_id"), links), "groups")
+    rest = (several_components(unsettled.select("bucket", "doc_id"), groups)
+            .select("doc_id", "component_id").distinct()
             .join(chosen.select("doc_id", "n_shingles"), "doc_id"))
-    across = (rare_meetings(spark, docs, stored(spark, rest, "open"), percent)
+    across = (rare_meetings(spark, singles, stored(spark, rest, "open"), percent)
               .select(*ordered("a", "b")))
     groups = components(spark, chosen.select("doc_id"), links.union(confirmed(across)))
     ends = classes.join(groups.withColumnRenamed("doc_id", "first"), "first")

@@ -156,7 +156,8 @@ def test_line_runs(spark, docs, texts):
     assert found == expected
 
 
-def test_near_duplicates(spark, docs, texts):
+def compare_all(texts):
+    """Each text's set of shingles and the first text of its group, by comparing all pairs."""
     sets = []
     for t in texts:
         words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in split_words(t)]
@@ -169,6 +170,11 @@ def test_near_duplicates(spark, docs, texts):
             if sets[a] and 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = [new if g == old else g for g in group]
+    return sets, group
+
+
+def test_near_duplicates(spark, docs, texts):
+    sets, group = compare_all(texts)
     got = {r.doc_id: r for r in near_duplicates.near_duplicates(spark, docs).collect()}
     for i, s in enumerate(sets):
         row = got[7 * i]
@@ -176,6 +182,23 @@ def test_near_duplicates(spark, docs, texts):
         assert row.kept == (group[i] == i)
 
 
+def test_edits_of_one_original_form_one_group(spark):
+    """Made-up edits that are less like one another than like their original."""
+    draw = random.Random(3)
+    base = [f"w{i}" for i in range(104)]
+    texts = []
+    for _ in range(60):
+        edit = list(base)
+        edit[draw.randrange(10, 94)] = f"x{draw.random()}"
+        edit[draw.randrange(10, 94)] = f"x{draw.random()}"
+        texts.append(" ".join(edit))
+    texts.insert(40, " ".join(base[:-1]))
+    sets, group = compare_all(texts)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(spark, table).collect()}
+    assert [got[i] for i in range(len(texts))] == group
+
+
 def test_licences(spark):
     """The notices are usual licence lines in invented surroundings."""
     rows = [(1, "Foo. Released under the MIT License. MIT-license"), (2, None), (3, ""),
