@@ -9,12 +9,13 @@ unique) with one scan and one exchange instead of two scans and three exchanges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barline import schemas as S
 from barline.functions.bars import composite_key, daily_range, daily_return_pct
 from barline.operators.indicators import with_bollinger
+from barline.operators.quality import broken_tests
 
 METRICS_OUTPUT = ["symbol", "trade_date", "close_price", "sma_20", "volatility", "window_size",
                   "upper_band", "lower_band", "percent_b"]
@@ -126,3 +127,21 @@ def model_tests(published: DataFrame, snapshot_columns: list[str] | None = None)
                         v.cast("bigint").alias("failures"), (v == 0).alias("passed"))
                for m, t, c, v in tests]
     return stats.select(F.inline(F.array(*structs)))
+
+
+def violating_model_rows(published: DataFrame, n: int = 20) -> DataFrame:
+    """The rows behind failed not_null, unique and non_negative model tests: one for each row and
+    test it breaks, from one window pass. For unique, every row of a repeated key."""
+    framed = with_bollinger(staging_view(published), n=n, mask_partial=False)
+    metric = F.col("window_size") == F.lit(n)
+    key = Window.partitionBy(*S.KEY)
+    counted = framed.withColumns({"_rows": F.count(F.lit(1)).over(key),
+                                  "_metric_rows": F.count_if(metric).over(key)})
+    within = {"staging": F.lit(True), "metrics": metric, "snapshot": F.lit(True)}
+    tests = [(model, "not_null", c, within[model] & F.col(c).isNull())
+             for model, columns in MODEL_NOT_NULL.items() for c in columns]
+    tests += [(model, "unique", KEY_TEXT, within[model] & composite_key().isNotNull() &
+               (F.col("_metric_rows" if model == "metrics" else "_rows") > 1)) for model in within]
+    tests.append(("metrics", "non_negative", "volatility", metric & (F.col("volatility") < 0)))
+    return (counted.withColumn("_test", F.explode(broken_tests(tests)))
+            .select("_test.model", "_test.test", "_test.column_name", *S.KEY, "close_price", "volume"))

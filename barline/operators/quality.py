@@ -13,7 +13,7 @@ from __future__ import annotations
 import dataclasses
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -136,16 +136,26 @@ def raise_on_failures(results: DataFrame) -> DataFrame:
     return results
 
 
-def not_null_failures(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    return {c: F.count_if(F.col(c).isNull()) for c in columns}
-
-
-def duplicated_values(values: DataFrame, column: str) -> DataFrame:
-    """Distinct non-NULL values of ``column`` occurring more than once."""
-    return values.where(F.col(column).isNotNull()).groupBy(column).count() \
-        .where(F.col("count") > 1)
-
-
-def violating_rows(df: DataFrame, predicate: Column) -> DataFrame:
-    """Rows that break a rule stated as a predicate; an empty result passes."""
-    return df.where(predicate)
+def broken_tests(tests: Sequence[tuple[str, str, str, Column]]) -> Column:
+    """The tests (model, test, column_name, whether the row breaks it) that a row breaks."""
+    return F.filter(F.array(*(
+        F.struct(F.lit(model).alias("model"), F.lit(test).alias("test"),
+                 F.lit(column).alias("column_name"), F.coalesce(broken, F.lit(False)).alias("broken"))
+        for model, test, column, broken in tests)), lambda t: t["broken"])
+
+
+def violating_rows(df: DataFrame, suite: Sequence[Rule], model: str) -> DataFrame:
+    """The rows behind the unexpected counts of ``evaluate``: one for each row and rule it breaks.
+    Rules on the whole table have no such rows."""
+    key = Window.partitionBy(*S.KEY)
+    has_key = F.col("symbol").isNotNull() | F.col("trade_date").isNotNull()
+    tests = []
+    for rule in suite:
+        flag = _row_rule_flag(df, rule)
+        if rule.rule == "compound_unique":
+            flag = F.when(has_key & (F.col("_same_key") > 1), 1).otherwise(0)
+        if flag is not None:
+            tests.append((model, rule.rule, rule.column, flag == 1))
+    return (df.withColumn("_same_key", F.count(F.lit(1)).over(key))
+            .withColumn("_test", F.explode(broken_tests(tests)))
+            .select("_test.model", "_test.test", "_test.column_name", *S.KEY, "close_price", "volume"))

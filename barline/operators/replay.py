@@ -96,13 +96,14 @@ def as_of_deciders(coverage: DataFrame, queries: DataFrame) -> DataFrame:
 
 def states_as_of(raw: DataFrame, bars: DataFrame, deciders: DataFrame) -> DataFrame:
     """Raw rows of each query cell as of its time: the deciding delivery's bar when one
-    covers the cell, else the original raw row (either may be absent)."""
+    covers the cell, else the original raw row with a NULL ``delivery_id`` (either may be
+    absent)."""
     from_bars = deciders.where(F.col("delivery_id").isNotNull()) \
         .join(bars.select("delivery_id", "trade_date", *BAR_VALUES), ["delivery_id", "trade_date"], "inner") \
-        .select("query_id", *S.KEY, *BAR_VALUES)
-    from_raw = deciders.where(F.col("delivery_id").isNull()).drop("delivery_id") \
+        .select("query_id", *S.KEY, "delivery_id", *BAR_VALUES)
+    from_raw = deciders.where(F.col("delivery_id").isNull()) \
         .join(raw.select(*S.KEY, *BAR_VALUES), S.KEY, "inner") \
-        .select("query_id", *S.KEY, *BAR_VALUES)
+        .select("query_id", *S.KEY, "delivery_id", *BAR_VALUES)
     return from_bars.unionByName(from_raw)
 
 

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from barline.operators import deliveries as D
 from barline.operators import inspect as I
+from barline.operators.correlation import commodity_correlation
+from barline.operators.models import violating_model_rows
 from barline.operators.normalize import normalize_bars
+from barline.operators.quality import RAW_SUITE, violating_rows
 from barline.operators.scope import Scope, apply_scope
 from barline.session import apply_job_settings
 from barline.sources import tables
@@ -83,6 +86,20 @@ def run_publish_preview_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
                           apply_scope(tables.published_bars(spark, tables_dir), scope))
 
 
+def run_violating_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows that break a rule of the raw audit or a test of the models."""
+    apply_job_settings(spark)
+    return violating_rows(tables.raw_bars(spark, tables_dir), RAW_SUITE, "raw").unionByName(
+        violating_model_rows(tables.published_bars(spark, tables_dir)))
+
+
+def run_commodity_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly the daily returns of every two commodities move together."""
+    apply_job_settings(spark)
+    return commodity_correlation(tables.published_bars(spark, tables_dir),
+                                 tables.instruments(spark, tables_dir))
+
+
 ROWS_PER_SYMBOL_SQL = """
 SELECT symbol, count(*)::BIGINT AS rows FROM raw_bars WHERE symbol IS NOT NULL GROUP BY symbol
 """
@@ -143,3 +160,17 @@ j AS (
 )
 SELECT * FROM j WHERE change IS NOT NULL
 """
+
+COMMODITY_CORRELATION_SQL = """
+WITH bars AS (
+  SELECT commodity, trade_date, (close_price - open_price) / open_price * 100 AS pct
+  FROM published_bars JOIN instruments USING (symbol) WHERE open_price > 0
+), daily AS (
+  SELECT commodity, trade_date, avg(pct) AS pct FROM bars WHERE isfinite(pct) GROUP BY ALL
+)
+SELECT a.commodity AS commodity_a, b.commodity AS commodity_b, count(*) AS days,
+       CASE WHEN min(a.pct) < max(a.pct) AND min(b.pct) < max(b.pct) THEN corr(a.pct, b.pct) END
+         AS correlation
+FROM daily a JOIN daily b ON a.trade_date = b.trade_date AND a.commodity < b.commodity
+GROUP BY ALL HAVING count(*) >= 2
+"""

@@ -43,6 +43,7 @@ class RunsResult:
     runs: DataFrame           # how every run ended, columns as in RUN_REPORT_SCHEMA
     raw_cells: DataFrame      # (symbol, trade_date) cells whose raw row was replaced
     published_cells: DataFrame  # cells whose published row was replaced
+    published_from: DataFrame   # run_id and delivery_id of each row that a run published
 
 
 def run_positions(validated: DataFrame) -> DataFrame:
@@ -86,8 +87,8 @@ def apply_runs(raw: DataFrame, published: DataFrame, validated: DataFrame, bars:
         F.max(F.struct("t", "query_id")).alias("_last")) \
         .select(*S.KEY, F.col("_last.query_id").alias("query_id"),
                 F.col("_last.t.run_landed").alias("published_at"))
-    new_rows = states.join(last_run, ["query_id", *S.KEY], "inner") \
-        .select(*S.PUBLISHED_COLUMNS[:-1], "published_at")
+    replaced = states.join(last_run, ["query_id", *S.KEY], "inner")
+    new_rows = replaced.select(*S.PUBLISHED_COLUMNS[:-1], "published_at")
     published_after = published.join(last_run.select(*S.KEY), S.KEY, "left_anti") \
         .unionByName(new_rows)
 
@@ -101,4 +102,5 @@ def apply_runs(raw: DataFrame, published: DataFrame, validated: DataFrame, bars:
         F.when(F.col("_ok") == 1, F.col("_rows")).otherwise(0).cast("bigint").alias("published_rows"),
         F.when(F.col("_ok") == 1, F.col("landed_at")).alias("published_at"))
     return RunsResult(raw_after, published_after, audits, report, deciding.select(*S.KEY),
-                      last_run.select(*S.KEY))
+                      last_run.select(*S.KEY),
+                      replaced.select(*S.KEY, F.col("query_id").alias("run_id"), "delivery_id"))

@@ -40,8 +40,9 @@ def _passes(scope_rows):
     return True
 
 
-def sequential_runs(folder, bars):
-    """Write-audit-publish run by run, the behaviour the set-based job must equal."""
+def sequential_runs(folder, bars, failed=None):
+    """Write-audit-publish run by run, the behaviour the set-based job must equal. Rows also tell
+    the run and delivery that they came from; ``failed`` collects the scopes that fail."""
     raw = _naive(pd.read_parquet(f"{folder}/raw_bars.parquet"))
     pub = _naive(pd.read_parquet(f"{folder}/published_bars.parquet"))
     val = _naive(_brute_validated(folder))
@@ -58,16 +59,19 @@ def sequential_runs(folder, bars):
             raw = raw[~inside]
             b = by_delivery.get(d.delivery_id)
             if b is not None:
-                raw = pd.concat([raw, b.drop(columns=["delivery_id"]).assign(
-                    symbol=d.symbol, ingested_at=d.landed_at)[S.RAW_COLUMNS]], ignore_index=True)
+                raw = pd.concat([raw, b.assign(symbol=d.symbol, ingested_at=d.landed_at)[
+                    [*S.RAW_COLUMNS, "delivery_id"]]], ignore_index=True)
         if g["reason"].notna().any():
             continue
         start, end, symbols = ok.start_date.min(), ok.end_date.max(), set(ok.symbol)
         in_raw = raw.symbol.isin(symbols) & (raw.trade_date >= start) & (raw.trade_date <= end)
         if not _passes(raw[in_raw]):
+            if failed is not None:
+                failed.append((start, end, symbols))
             continue
         in_pub = pub.symbol.isin(symbols) & (pub.trade_date >= start) & (pub.trade_date <= end)
-        new = raw[in_raw][S.PUBLISHED_COLUMNS[:-1]].assign(published_at=run_landed)
+        new = raw[in_raw].reindex(columns=[*S.PUBLISHED_COLUMNS[:-1], "delivery_id"]).assign(
+            published_at=run_landed, run_id=run_id)
         pub = pd.concat([pub[~in_pub], new], ignore_index=True)
     return raw.reset_index(drop=True), pub.reset_index(drop=True)
 
