@@ -140,12 +140,17 @@ def test_repeated_passages(spark, docs, texts):
 def test_line_runs(spark, docs, texts):
     seen, expected = {}, {}
     split = [t.split("\n") if t is not None else None for t in texts]
+    def runs(lines):
+        for s in range(len(lines or [])):
+            for run in (lines[s:s + n] for n in (1, 2, 3) if s + n <= len(lines)):
+                if len(split_words(" ".join(run))) >= 50 or len(run) == 3 and any(
+                        x.strip(" ") for x in run):
+                    yield s, tuple(run)
     for i, lines in enumerate(split):
-        for s in range(len(lines or []) - 2):
-            seen.setdefault(tuple(lines[s:s + 3]), (i, s))
+        for s, run in runs(lines):
+            seen.setdefault(run, (i, s))
     for i, lines in enumerate(split):
-        gone = {p for s in range(len(lines or []) - 2) if any(x.strip(" ") for x in lines[s:s + 3])
-                and seen[tuple(lines[s:s + 3])] < (i, s) for p in range(s, s + 3)}
+        gone = {p for s, run in runs(lines) if seen[run] < (i, s) for p in range(s, s + len(run))}
         expected[7 * i] = None if lines is None else "\n".join(
             x for p, x in enumerate(lines) if p not in gone)
     repeated = spark.createDataFrame(
@@ -156,6 +161,19 @@ def test_line_runs(spark, docs, texts):
     assert found == expected
 
 
+def test_long_repeated_lines_need_no_neighbours(spark):
+    """Made-up lines: one of 55 words, two that hold 60 together, and short common ones."""
+    long, half, other = (" ".join(f"{x}{i}" for i in range(n))
+                         for x, n in (("a", 55), ("b", 30), ("c", 30)))
+    rows = [(1, f"one\n{long}\nyes\n{half}\n{other}"), (2, f"two\n{long}\nno"), (3, long),
+            (4, f"{half}\n{other}\nend"), (5, f"{half}\nyes"), (6, "yes"), (7, "one\nyes")]
+    got = line_runs.remove_repeated_lines(
+        spark, spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: (r.n_removed, r.text) for r in got} == {
+        1: (0, rows[0][1]), 2: (1, "two\nno"), 3: (1, ""), 4: (2, "end"), 5: (0, rows[4][1]),
+        6: (0, "yes"), 7: (0, "one\nyes")}
+
+
 def compare_all(texts):
     """Each text's set of shingles and the first text of its group, by comparing all pairs."""
     sets = []
