@@ -2,7 +2,8 @@
 
 Every run of GRAM code points is hashed, and of every WINDOW neighbouring hashes the least is
 kept, the rightmost if several are equal, with its position. Two texts that share a passage
-of GRAM + WINDOW - 1 code points are therefore sure to share a hash.
+of GRAM + WINDOW - 1 code points are therefore sure to share a hash. WINDOW is small so that
+this holds for short texts too.
 
 NULL texts count as empty and have an empty fingerprint; a text shorter than GRAM is one gram.
 Two empty fingerprints are alike (1), an empty and another one are not (0).
@@ -22,7 +23,7 @@ from barline.llm.storage import documents
 from barline.llm.words import mix, slices, window_hashes
 
 GRAM = 16
-WINDOW = 64
+WINDOW = 8
 SPAN = 1 << 20
 
 

@@ -255,13 +255,15 @@ def test_contamination(spark, docs):
 
 def test_fingerprints(spark, docs, texts):
     text = texts[5]
-    hashes, places = fingerprints.winnow(text)
     grams = {}
     for i in range(len(text) - 15):
         grams[i] = int(fingerprints.winnow(text[i:i + 16])[0][0])
-    expected = {min(range(s, s + 64), key=lambda p: (grams[p], -p)) for s in range(len(grams) - 63)}
-    assert places.tolist() == sorted(expected)
-    assert hashes.tolist() == [grams[p] for p in places.tolist()]
+    for size in (64, fingerprints.WINDOW):
+        hashes, places = fingerprints.winnow(text, window=size)
+        expected = {min(range(s, s + size), key=lambda p: (grams[p], -p))
+                    for s in range(len(grams) - size + 1)}
+        assert places.tolist() == sorted(expected)
+        assert hashes.tolist() == [grams[p] for p in places.tolist()]
     whole = [t or "" for t in texts]
     got = sorted(fingerprints.fingerprint_edits(spark, docs).collect())
     assert len(got) == len(texts)
@@ -275,6 +277,16 @@ def test_fingerprints(spark, docs, texts):
         assert row.fingerprint == mine.astype(">u4").tobytes().hex()
 
 
+def test_short_texts_are_like_their_edits(spark):
+    """Made-up texts of 46 to 159 letters: the half that stays is enough to share a hash."""
+    draw = random.Random(4)
+    rows = [(n, "".join(draw.choices("abcdefgh ", k=n))) for n in range(46, 160)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = fingerprints.fingerprint_edits(spark, table).collect()
+    assert len(got) == len(rows) and all(r.near_edited > 0 for r in got)
+    assert all(r.near_next == 0 for r in got)
+
+
 @pytest.mark.parametrize("job", [
     lambda s, d: simple8b.read_token_files(s, simple8b.write_token_files(
         s, d, f"{TOKENIZERS}/word_bpe_49k.json", 2)),
