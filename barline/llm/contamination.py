@@ -3,10 +3,11 @@
 A seed is the hash of some words of a span; the mask says which count, and the others may
 differ. Documents and benchmark items that share a seed are laid over each other there, and
 the words around it are compared: PASSAGE neighbouring words of the item (all, if it has
-fewer) of which SHARE stand in place make a leak. Replaced words so do not hide a passage.
+fewer) of which SHARE stand in place make a leak. Replaced words so do not hide a passage:
+wherever they stand, one of the masks fits between them.
 
-NULL and empty texts hold and are no passages, nor are items shorter than a mask. Repeated
-items or documents give one row for each pair of ids.
+NULL and empty texts hold and are no passages, nor are items of fewer than SHORTEST words.
+Repeated items or documents give one row for each pair of ids.
 """
 
 from __future__ import annotations
@@ -17,31 +18,27 @@ from pyspark.sql import functions as F
 from barline.llm.licences import plain_words
 from barline.llm.storage import documents, stored
 
-MASKS = ("11101101", "11011011", "10110111")
-SPAN = 8
+MASKS = ("11111", "111011", "11010011")
+SHORTEST = 8
 PASSAGE = 20
 SHARE = 0.8
 #: A benchmark of up to so many seeds (24 bytes each) is sent to every executor.
 SENT_SEEDS = 1_000_000
 
 
-def _seeds(words: str) -> Column:
-    """All seeds of a text, mask by mask: as many for each mask as the text has spans."""
-    def masked(mask: str):
-        return lambda i: F.xxhash64(*(F.get(words, i + at) for at, used in enumerate(mask)
-                                      if used == "1"), F.lit(mask))
+def _seed_rows(texts: DataFrame, key: str, shortest: int = 1) -> DataFrame:
+    """Rows (key, place, seed) of all spans of all texts of at least ``shortest`` words."""
+    def seed(number: int, mask: str) -> Column:
+        used = (F.get("w", F.col("place") + at) for at, u in enumerate(mask) if u == "1")
+        return F.when(F.col("place") + len(mask) <= F.size("w"), F.xxhash64(F.lit(number), *used))
 
-    spans = F.sequence(F.lit(0), F.size(words) - SPAN)
-    return F.concat(*(F.transform(spans, masked(mask)) for mask in MASKS))
-
-
-def _seed_rows(texts: DataFrame, key: str) -> DataFrame:
-    """Rows (key, place, seed) of all spans of all texts."""
-    hashed = (texts.select(key, F.transform(plain_words(), lambda w: F.xxhash64(w)).alias("w"))
-              .where(F.size("w") >= SPAN))
-    return (hashed.select(key, (F.size("w") - (SPAN - 1)).alias("spans"),
-                          F.posexplode(_seeds("w")).alias("at", "seed"))
-            .select(key, (F.col("at") % F.col("spans")).alias("place"), "seed"))
+    # Places become rows before they are hashed: Spark compiles this, but not lambdas.
+    places = F.when(F.size("w") >= shortest, F.sequence(F.lit(0), F.size("w") - 1))
+    return (texts.select(key, F.transform(plain_words(), lambda w: F.xxhash64(w)).alias("w"))
+            .select(key, "w", F.explode(places).alias("place"))
+            .select(key, "place", F.explode(F.array(*(seed(*m) for m in enumerate(MASKS))))
+                    .alias("seed"))
+            .where("seed is not null"))
 
 
 def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -49,8 +46,8 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
     document where the item would begin, and ``matched``, the share of words in place."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     items = benchmark.select("item_id", "text").where("text is not null")
-    seeds = stored(spark, _seed_rows(items, "item_id").withColumnRenamed("place", "item_place"),
-                   "benchmark-seeds")
+    seeds = stored(spark, _seed_rows(items, "item_id", SHORTEST)
+                   .withColumnRenamed("place", "item_place"), "benchmark-seeds")
     if seeds.count() <= SENT_SEEDS:
         seeds = F.broadcast(seeds)
     hits = (_seed_rows(docs, "doc_id").join(seeds, "seed").groupBy("doc_id")

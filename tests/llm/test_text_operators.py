@@ -1,6 +1,7 @@
 """Operators compared with plain loops over small made-up texts."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -253,6 +254,28 @@ def test_contamination(spark, docs):
         (1, 1): 20, (2, 1): 4, (6, 2): 0, (7, 1): -9}
 
 
+def test_masks_reach_every_accepted_overlap():
+    """However the words that may differ are spread, some mask finds its words in place."""
+    for size in range(contamination.SHORTEST, contamination.PASSAGE + 1):
+        spans = [{start + i for i, used in enumerate(mask) if used == "1"}
+                 for mask in contamination.MASKS for start in range(size - len(mask) + 1)]
+        other = max(n for n in range(size) if (size - n) / size >= contamination.SHARE)
+        for replaced in itertools.combinations(range(size), other):
+            assert any(span.isdisjoint(replaced) for span in spans), (size, replaced)
+
+
+def test_spread_replacements_do_not_hide_a_passage(spark):
+    """Invented words, of which a fifth is replaced at unfavourable places."""
+    items = {1: (15, (0, 6, 7)), 2: (20, (2, 3, 11, 12)), 3: (8, (0,))}
+    words = {i: [f"w{i}x{n}" for n in range(size)] for i, (size, _) in items.items()}
+    rows = [(i, " ".join("other" if n in items[i][1] else w for n, w in enumerate(words[i])))
+            for i in items]
+    found = contamination.find_leaks(
+        spark, spark.createDataFrame(rows, "doc_id int, text string"), spark.createDataFrame(
+            [(i, " ".join(w)) for i, w in words.items()], "item_id int, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in found} == {(1, 1, 0), (2, 2, 0), (3, 3, 0)}
+
+
 def test_fingerprints(spark, docs, texts):
     text = texts[5]
     grams = {}
