@@ -34,6 +34,17 @@ NOTICES = [
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("bsd", "redistribution and use in source and binary forms with or without modification",
      "source and binary forms"),
+    ("reserved", "all rights reserved", "all rights reserved"),
+    ("mpl", "mozilla public license", "mozilla public license"),
+    ("isc", "isc license", "isc license"),
+    ("isc", "for any purpose with or without fee is hereby granted", "with or without fee"),
+    ("epl", "eclipse public license", "eclipse public license"),
+    ("lgpl", "gnu lesser general public license", "lesser general public license"),
+    ("agpl", "gnu affero general public license", "affero general public license"),
+    ("cc-by", "licensed under cc by 4 0", "cc by 4 0"),
+    ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
+    ("unlicense", "free and unencumbered software released into the public domain",
+     "free and unencumbered software"),
 ]
 RARE = 3
 

@@ -235,6 +235,19 @@ def test_licences(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_other_usual_licences(spark):
+    """Usual licence lines in invented surroundings."""
+    lines = {"reserved": "(c) Foo. All rights reserved.", "mpl": "the Mozilla Public License, v. 2.0",
+             "isc": "Foo: ISC License", "epl": "Eclipse Public License 2.0",
+             "cc-by": "x Licensed under CC BY 4.0.", "cc-by-sa": "Licensed under CC BY-SA 4.0",
+             "agpl,gpl": "GNU Affero General Public License", "": "all the rights are reserved",
+             "gpl,lgpl": "GNU Lesser General Public License",
+             "unlicense": "This is free and unencumbered software released into the public domain."}
+    table = spark.createDataFrame(list(enumerate(lines.values())), "doc_id int, text string")
+    got = {r.doc_id: r.labels for r in licences.scan_licences(table).collect()}
+    assert [got[i] for i in range(len(lines))] == list(lines)
+
+
 def test_contamination(spark, docs):
     """Benchmark items are invented words; documents hold them whole, altered or not at all."""
     draw = random.Random(2)
