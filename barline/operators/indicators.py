@@ -49,20 +49,3 @@ def with_bollinger(df: DataFrame, n: int = 20, k: float = 2.0, close: str = "clo
     out = out.withColumn("percent_b", percent_b(F.col(close), F.col("lower_band"),
                                                 F.col("upper_band"), F.col("volatility")))
     return out.drop("_mean", "_dev")
-
-
-def rolling_mean(df: DataFrame, n: int = 20, close: str = "close_price",
-                 name: str = "rolling_mean") -> DataFrame:
-    """Trailing mean of the frame's non-NULL closes."""
-    return df.withColumn(name, F.avg(close).over(trailing_window(n)))
-
-
-def rolling_volatility(df: DataFrame, n: int = 20, close: str = "close_price",
-                       name: str = "volatility") -> DataFrame:
-    """Trailing population standard deviation of the frame's non-NULL closes."""
-    return df.withColumn(name, F.stddev_pop(close).over(trailing_window(n)))
-
-
-def rolling_count(df: DataFrame, n: int = 20, name: str = "window_size") -> DataFrame:
-    """Rows in the frame, NULL closes included."""
-    return df.withColumn(name, F.count(F.lit(1)).over(trailing_window(n)))

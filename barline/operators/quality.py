@@ -24,10 +24,10 @@ RESULT_COLUMNS = ["rule_no", "rule", "column_name", "element_count", "unexpected
 
 
 class AuditFailed(RuntimeError):
-    """Raised to stop a run when at least one rule failed."""
+    """Raised to stop a run when at least one rule failed. ``results`` has every rule's result."""
 
-    def __init__(self, failed: list[tuple[int, str, str | None]]):
-        self.failed = failed
+    def __init__(self, failed: list[tuple[int, str, str | None]], results: DataFrame | None = None):
+        self.failed, self.results = failed, results
         names = ", ".join(f"{no}:{rule}({col or '*'})" for no, rule, col in failed)
         super().__init__(f"audit failed: {names}")
 
@@ -132,7 +132,7 @@ def raise_on_failures(results: DataFrame) -> DataFrame:
     failed = results.where(~F.col("success")).select("rule_no", "rule", "column_name") \
         .orderBy("rule_no").collect()
     if failed:
-        raise AuditFailed([(r.rule_no, r.rule, r.column_name) for r in failed])
+        raise AuditFailed([(r.rule_no, r.rule, r.column_name) for r in failed], results)
     return results
 
 

@@ -2,8 +2,7 @@
 
 One ``Scope`` value is shared by the three steps so that they touch exactly the same rows.
 Symbols match exactly (case, spaces and quotes matter); an empty or missing list means
-every symbol. A long list is applied as a broadcast semi join of a checked size instead of
-an ``IN`` list.
+every symbol. A list of any length is one IN filter, which is pushed into the scan.
 """
 
 from __future__ import annotations
@@ -12,12 +11,9 @@ import dataclasses
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Symbol lists up to this length become an IN predicate; longer ones a semi join.
-INLINE_SYMBOL_LIMIT = 1000
-
 
 def to_date(value) -> _dt.date:
     """Accept a date, datetime or trimmed ISO text."""
@@ -66,26 +62,9 @@ class Scope:
             y, m = (y + 1, 1) if m == 12 else (y, m + 1)
         return out
 
-    def symbol_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame([(s,) for s in self.symbols], "symbol string")
-
 
 def apply_scope(df: DataFrame, scope: Scope, symbol: str = "symbol",
                 day: str = "trade_date") -> DataFrame:
-    """Rows of ``df`` inside the scope. Short symbol lists are pushed into the scan as an
-    IN filter; long ones use a broadcast semi join (the list is driver-held, so its size is
-    known)."""
-    rows = df.where(scope.date_predicate(day))
-    if scope.all_symbols:
-        return rows.where(F.col(symbol).isNotNull())
-    if len(scope.symbols) <= INLINE_SYMBOL_LIMIT:
-        return rows.where(F.col(symbol).isin(list(scope.symbols)))
-    listed = F.broadcast(scope.symbol_frame(df.sparkSession).withColumnRenamed("symbol", symbol))
-    return rows.join(listed, on=symbol, how="left_semi")
-
-
-def outside_scope(df: DataFrame, scope: Scope, symbol: str = "symbol",
-                  day: str = "trade_date") -> DataFrame:
-    """Rows of ``df`` outside the scope (the complement of ``apply_scope``)."""
-    inside = scope.predicate(symbol, day)
-    return df.where(~F.coalesce(inside, F.lit(False)))
+    """Rows of ``df`` inside the scope."""
+    rows = df.where(scope.predicate(symbol, day))
+    return rows.where(F.col(symbol).isNotNull()) if scope.all_symbols else rows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from barline.sources import tables
 
 AUDIT_START, AUDIT_END, AUDIT_SYMBOLS = "2024-04-01", "2024-06-28", ("HQX=F",)
 RAW_SUITE_NAME = "raw_bars"
+log = logging.getLogger(__name__)
 
 
 def audit_table_path(spark: SparkSession) -> str:
@@ -60,17 +62,24 @@ def run_audit_full_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_audit_scoped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored rules plus the symbol-set rule on the audit scope. ``gate_scoped`` is the
-    same audit that stops a run on failure."""
+    """The stored rules plus the symbol-set rule on the audit scope. A failed rule stops the run,
+    which then has only its stored results to give."""
     apply_job_settings(spark)
     scope = Scope.of(AUDIT_START, AUDIT_END, AUDIT_SYMBOLS)
-    return audit_scope(tables.raw_bars(spark, tables_dir), scope,
-                       tables.stored_columns(spark, tables_dir, "raw_bars"))
-
-
-def gate_scoped(raw: DataFrame, scope: Scope) -> DataFrame:
-    """Audit the scope and raise ``AuditFailed`` naming the failed rules."""
-    return Q.raise_on_failures(audit_scope(raw, scope))
+    try:
+        return gate_scoped(spark, tables.raw_bars(spark, tables_dir), scope, "scope",
+                           tables.stored_columns(spark, tables_dir, "raw_bars"))
+    except Q.AuditFailed as failure:
+        log.warning("audit run stopped: %s", failure)
+        return failure.results
+
+
+def gate_scoped(spark: SparkSession, raw: DataFrame, scope: Scope, suite: str,
+                columns: list[str] | None = None) -> DataFrame:
+    """Audit the scope and store the results. If a rule failed, raise ``AuditFailed``, which names
+    the failed rules and has the stored ``results``; a run stops there. Otherwise return them."""
+    results = record_results(spark, audit_scope(raw, scope, columns), suite, scope)
+    return Q.raise_on_failures(results)
 
 
 def audit_runs(raw: DataFrame, validated: DataFrame, bars: DataFrame,

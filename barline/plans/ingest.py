@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barline.operators import models as M
-from barline.plans.loading import Workspace, import_tables, valid_with_bars
+from barline.plans.loading import Workspace, open_tables, valid_with_bars
 from barline.plans.runs import RunsResult, apply_runs
 from barline.session import apply_job_settings
 from barline.sources import tables
@@ -15,7 +15,7 @@ from barline.streaming.ingest import RunIngestor, drain
 
 
 def folder_ingestor(ws: Workspace, **options) -> RunIngestor:
-    """An ingestor for work copies of a folder's tables; the folder keeps the first rows."""
+    """An ingestor for tables that started with a folder's rows, which the folder keeps."""
     return RunIngestor(ws.spark, f"{ws.folder}/stream", ws.raw, ws.published,
                        tables.raw_bars(ws.spark, ws.tables_dir),
                        tables.published_bars(ws.spark, ws.tables_dir), **options)
@@ -25,7 +25,7 @@ def run_ingest_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the folder's deliveries and bar lines through write-audit-publish, starting
     from its raw and published tables; returns the final published table."""
     apply_job_settings(spark)
-    ws = import_tables(spark, tables_dir, "ingest_on_arrival")
+    ws = open_tables(spark, tables_dir, "ingest_on_arrival")
     ingestor = folder_ingestor(ws)
     drain(ingestor, tables_dir)
     return ws.published.read()
@@ -35,7 +35,7 @@ def run_stream_daily_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame
     """As ``run_ingest_on_arrival``, rebuilding the snapshot table after every processing
     step that published rows; returns the final snapshot."""
     apply_job_settings(spark)
-    ws = import_tables(spark, tables_dir, "stream_daily_snapshot")
+    ws = open_tables(spark, tables_dir, "stream_daily_snapshot")
     path = f"{ws.folder}/fct_daily_snapshot"
     materialize_table(M.daily_snapshot(ws.published.read()), path)
 

@@ -1,9 +1,12 @@
 """Loading and publishing: window replacement in the raw table, delivery loads, publishing
 scopes, and one run's write-audit-publish.
 
-The stored tables are ``BarTable`` datasets (month-partitioned Parquet). Job functions
-taking ``(spark, tables_dir)`` first import the folder's raw and published tables into a
-fresh work folder, then change those copies; the given folder is only read.
+The stored tables are ``BarTable`` datasets. Job functions taking ``(spark, tables_dir)`` start
+bar tables in a work folder that adopt the folder's raw and published rows: these are read where
+they are, and only the months that a job touches are written. The given folder is never changed.
+
+Jobs that take a ``folder`` keep their tables and progress there. Given the same folder again, a
+job that was stopped goes on after its last finished step, and a finished one changes nothing.
 """
 
 from __future__ import annotations
@@ -18,10 +21,10 @@ from pyspark.sql import functions as F
 from barline import schemas as S
 from barline.operators import deliveries as D
 from barline.operators import quality as Q
-from barline.operators.normalize import normalize_bars
+from barline.operators.normalize import normalize_bars, with_record_defaults
 from barline.operators.replay import apply_deliveries
 from barline.operators.scope import Scope, apply_scope
-from barline.plans.audits import audit_scope, record_results
+from barline.plans.audits import gate_scoped
 from barline.session import apply_job_settings, new_work_dir, run_timestamp, timestamp_literal
 from barline.sources import tables
 from barline.sources.store import BarTable, WriteRejected, check_batch, month_of
@@ -39,8 +42,7 @@ RELOAD_SYMBOL = "HQX=F"
 
 @dataclasses.dataclass
 class Workspace:
-    """Work copies of the tables a job changes. A table the job only reads is not copied:
-    its rows come from the given folder."""
+    """The tables that a job changes. A table that it only reads comes from the given folder."""
     spark: SparkSession
     tables_dir: str
     folder: str
@@ -56,21 +58,20 @@ class Workspace:
         return tables.published_bars(self.spark, self.tables_dir)
 
 
-def import_tables(spark: SparkSession, tables_dir: str, name: str,
-                  copy: tuple[str, ...] = ("raw", "published")) -> Workspace:
-    """Copy the folder's tables named in ``copy`` (``raw``, ``published``) into
-    month-partitioned tables in a fresh work folder. Copying only what a job changes keeps
-    a one-window reload from rewriting a table it merely reads."""
-    unknown = set(copy) - {"raw", "published"}
+def open_tables(spark: SparkSession, tables_dir: str, name: str,
+                changed: tuple[str, ...] = ("raw", "published"),
+                folder: str | None = None) -> Workspace:
+    """Bar tables in ``folder`` (or a fresh one, named after the job) for the tables that the job
+    changes. They start with the rows of ``tables_dir``, of which none is copied."""
+    unknown = set(changed) - {"raw", "published"}
     if unknown:
-        raise ValueError(f"unknown tables to copy: {sorted(unknown)}")
-    ws = Workspace(spark, tables_dir, new_work_dir(spark, name))
-    if "raw" in copy:
-        ws.raw = BarTable(spark, f"{ws.folder}/raw_bars", "raw")
-        ws.raw.create(tables.raw_bars(spark, tables_dir), check=False)
-    if "published" in copy:
-        ws.published = BarTable(spark, f"{ws.folder}/published_bars", "published")
-        ws.published.create(tables.published_bars(spark, tables_dir), check=False)
+        raise ValueError(f"unknown tables: {sorted(unknown)}")
+    ws = Workspace(spark, tables_dir, folder or new_work_dir(spark, name))
+    for kind in changed:
+        table = BarTable(spark, f"{ws.folder}/{kind}_bars", kind)
+        if not table.exists():
+            table.adopt(tables.table_path(tables_dir, f"{kind}_bars"))
+        setattr(ws, kind, table)
     return ws
 
 
@@ -81,8 +82,8 @@ def replace_raw_window(raw: BarTable, scope: Scope, batch: DataFrame,
     """Replace one symbol's window with normalised bars; returns rows inserted. A repeated
     or NULL key, or a bar outside the window, rejects the whole write (``WriteRejected``)."""
     stamp = timestamp_literal(ingested_at or run_timestamp())
-    rows = batch.select(*[c for c in S.RAW_COLUMNS if c != "ingested_at"], stamp.alias("ingested_at"))
-    return raw.replace_scope(scope, rows)
+    rows = with_record_defaults(batch).withColumn("ingested_at", stamp)
+    return raw.replace_scope(scope, rows.select(*S.RAW_COLUMNS))
 
 
 def clear_raw_window(raw: BarTable, scope: Scope) -> int:
@@ -94,16 +95,17 @@ def clear_raw_window(raw: BarTable, scope: Scope) -> int:
 # ---- delivery loads ---------------------------------------------------------------------
 
 def load_deliveries(raw: BarTable, valid: DataFrame, bars: DataFrame,
-                    order: tuple = ("landed_at",)) -> None:
+                    order: tuple = ("landed_at",), tag: str = "load") -> None:
     """Apply valid deliveries to the raw table in ``order`` (ties by delivery_id), each
-    replacing its symbol's window. Idempotent: applying the same deliveries again, or
-    resuming after a stop part-way through the months, gives the same table."""
-    current = raw.read()
-    _, deciding, inserted = apply_deliveries(current, valid, bars, order=order)
+    replacing its symbol's window. They take effect together or, if the job stops, not at all;
+    a load whose ``tag`` the table already has is left out."""
+    if raw.committed(tag) is not None:
+        return
+    _, deciding, inserted = apply_deliveries(raw.read(), valid, bars, order=order)
     deciding = deciding.persist()
     try:
         months = [r[0] for r in deciding.select(month_of().alias("m")).distinct().collect()]
-        raw.replace_cells(deciding, inserted, sorted(months))
+        raw.replace_cells(deciding, inserted, sorted(months), tag)
     finally:
         deciding.unpersist()
 
@@ -123,14 +125,13 @@ def publish_rows(raw_scope: DataFrame, published_at: Column) -> DataFrame:
 
 
 def publish_scope(raw: BarTable | DataFrame, published: BarTable, scope: Scope,
-                  published_at: _dt.datetime | None = None) -> int:
+                  published_at: _dt.datetime | None = None, tag: str = "publish") -> int:
     """Replace the published rows in scope with the raw rows in scope (``raw`` a table or
     its rows); returns their count. No audit is checked here; ``write_audit_publish`` is
     the gated path."""
     stamp = timestamp_literal(published_at or run_timestamp())
-    raw_rows = raw.read() if isinstance(raw, BarTable) else raw
-    rows = publish_rows(apply_scope(raw_rows, scope), stamp)
-    return published.replace_scope(scope, rows, check=True)
+    raw_rows = raw.read_scope(scope) if isinstance(raw, BarTable) else apply_scope(raw, scope)
+    return published.replace_scope(scope, publish_rows(raw_rows, stamp), tag)
 
 
 # ---- one run's write-audit-publish ------------------------------------------------------
@@ -152,7 +153,10 @@ def write_audit_publish(raw: BarTable, published: BarTable, validated: DataFrame
     """Load the run's valid deliveries into raw, audit the run's scope on the written raw
     table, and publish that scope only if every rule passes. A rejected delivery stops the
     run after the others are loaded; a failed rule stops it before publishing. Raw keeps
-    the loaded rows either way."""
+    the loaded rows either way.
+
+    Both tables remember the run: called again after a stop, only the steps that are missing
+    are done, and a run that has published publishes nothing more."""
     spark = raw.spark
     run = validated.where(F.col("run_id") == F.lit(run_id)).persist()
     try:
@@ -164,7 +168,7 @@ def write_audit_publish(raw: BarTable, published: BarTable, validated: DataFrame
         ).first()
         valid = D.valid_deliveries(run)
         if summary.start is not None:
-            load_deliveries(raw, valid, bars)
+            load_deliveries(raw, valid, bars, tag=f"load-{run_id}")
     finally:
         run.unpersist()
     rejected = sorted(summary.rejected or [])
@@ -174,13 +178,15 @@ def write_audit_publish(raw: BarTable, published: BarTable, validated: DataFrame
         log.warning("run %s stopped: rejected deliveries %s", run_id, rejected)
         return RunOutcome(run_id, True, rejected, None, [], 0, None)
     scope = Scope.of(summary.start, summary.end, list(summary.symbols))
-    results = record_results(spark, audit_scope(raw.read(), scope), f"run:{run_id}", scope)
+    done = published.committed(f"publish-{run_id}")
+    if done is not None:
+        return RunOutcome(run_id, True, [], None, [], done["rows"], scope)
     try:
-        Q.raise_on_failures(results)
+        results = gate_scoped(spark, raw.read_scope(scope), scope, f"run:{run_id}")
     except Q.AuditFailed as failure:
         log.warning("run %s stopped before publishing: %s", run_id, failure)
-        return RunOutcome(run_id, True, [], results, failure.failed, 0, scope)
-    count = publish_scope(raw, published, scope, published_at)
+        return RunOutcome(run_id, True, [], failure.results, failure.failed, 0, scope)
+    count = publish_scope(raw, published, scope, published_at, tag=f"publish-{run_id}")
     return RunOutcome(run_id, True, [], results, [], count, scope)
 
 
@@ -189,7 +195,7 @@ def write_audit_publish(raw: BarTable, published: BarTable, validated: DataFrame
 def run_raw_clear_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clear the hot symbol's last raw month, as for an empty vendor response."""
     apply_job_settings(spark)
-    ws = import_tables(spark, tables_dir, "raw_clear_window", copy=("raw",))
+    ws = open_tables(spark, tables_dir, "raw_clear_window", ("raw",))
     clear_raw_window(ws.raw, Scope.of(CLEAR_START, CLEAR_END, [CLEAR_SYMBOL]))
     return ws.raw.read()
 
@@ -207,7 +213,7 @@ def run_raw_replace_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_job_settings(spark)
     validated, bars = valid_with_bars(spark, tables_dir)
     choice = reload_choice(validated, RELOAD_SYMBOL)
-    ws = import_tables(spark, tables_dir, "raw_replace_window", copy=("raw",))
+    ws = open_tables(spark, tables_dir, "raw_replace_window", ("raw",))
     if choice is None:
         return ws.raw.read()
     scope = Scope.of(choice.start_date, choice.end_date, [RELOAD_SYMBOL])
@@ -220,11 +226,12 @@ def run_raw_replace_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ws.raw.read()
 
 
-def run_raw_load_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_raw_load_deliveries(spark: SparkSession, tables_dir: str,
+                            folder: str | None = None) -> DataFrame:
     """Apply every valid delivery to the raw table in landing order."""
     apply_job_settings(spark)
     validated, bars = valid_with_bars(spark, tables_dir)
-    ws = import_tables(spark, tables_dir, "raw_load_deliveries", copy=("raw",))
+    ws = open_tables(spark, tables_dir, "raw_load_deliveries", ("raw",), folder)
     load_deliveries(ws.raw, D.valid_deliveries(validated), bars)
     return ws.raw.read()
 
@@ -232,7 +239,7 @@ def run_raw_load_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_publish_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the hot symbol's second quarter of 2024 from raw."""
     apply_job_settings(spark)
-    ws = import_tables(spark, tables_dir, "publish_symbols", copy=("published",))
+    ws = open_tables(spark, tables_dir, "publish_symbols", ("published",))
     publish_scope(ws.raw_rows(), ws.published, Scope.of(PUBLISH_START, PUBLISH_END, PUBLISH_SYMBOLS))
     return ws.published.read()
 
@@ -240,7 +247,7 @@ def run_publish_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_publish_all_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the second quarter of 2024 for every symbol from raw."""
     apply_job_settings(spark)
-    ws = import_tables(spark, tables_dir, "publish_all_symbols", copy=("published",))
+    ws = open_tables(spark, tables_dir, "publish_all_symbols", ("published",))
     publish_scope(ws.raw_rows(), ws.published, Scope.of(PUBLISH_START, PUBLISH_END, None))
     return ws.published.read()
 
@@ -249,11 +256,11 @@ def run_reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the hot symbol's quarter, then compare raw rows, the reported count and the
     published rows inside the scope."""
     apply_job_settings(spark)
-    ws = import_tables(spark, tables_dir, "reconcile_counts", copy=("published",))
+    ws = open_tables(spark, tables_dir, "reconcile_counts", ("published",))
     scope = Scope.of(PUBLISH_START, PUBLISH_END, PUBLISH_SYMBOLS)
     reported = publish_scope(ws.raw_rows(), ws.published, scope)
     raw_n = apply_scope(ws.raw_rows(), scope).agg(F.count(F.lit(1)).alias("raw_rows"))
-    pub_n = apply_scope(ws.published.read(), scope).agg(F.count(F.lit(1)).alias("published_rows"))
+    pub_n = ws.published.read_scope(scope).agg(F.count(F.lit(1)).alias("published_rows"))
     both = raw_n.unionByName(pub_n, allowMissingColumns=True).agg(
         F.max("raw_rows").cast("bigint").alias("raw_rows"),
         F.max("published_rows").cast("bigint").alias("published_rows"))
@@ -270,11 +277,12 @@ def pick_run(validated: DataFrame) -> int | None:
     return None if row is None else row.run_id
 
 
-def run_write_audit_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_write_audit_publish(spark: SparkSession, tables_dir: str,
+                            folder: str | None = None) -> DataFrame:
     """Write-audit-publish of the latest complete run; returns the published table."""
     apply_job_settings(spark)
     validated, bars = valid_with_bars(spark, tables_dir)
-    ws = import_tables(spark, tables_dir, "write_audit_publish")
+    ws = open_tables(spark, tables_dir, "write_audit_publish", folder=folder)
     run_id = pick_run(validated)
     if run_id is not None:
         write_audit_publish(ws.raw, ws.published, validated, bars, run_id)
@@ -303,18 +311,16 @@ def describe_tables(spark: SparkSession, named: dict[str, BarTable]) -> DataFram
 
 
 def run_ensure_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create both tables in an empty folder, then ensure them over imported copies of the
-    folder's tables and check that no row changed; report the columns."""
+    """Create both tables in an empty folder, then ensure those that hold the folder's rows and
+    check that they stay at their version; report the columns."""
     apply_job_settings(spark)
     empty_folder = new_work_dir(spark, "ensure_tables_new")
     raw_new, pub_new, created = ensure_bar_tables(spark, empty_folder)
     if len(created) != 2:
         raise RuntimeError("tables were expected to be created in an empty folder")
-    ws = import_tables(spark, tables_dir, "ensure_tables_existing")
-    before = (ws.raw.read().count(), ws.published.read().count())
+    ws = open_tables(spark, tables_dir, "ensure_tables_existing")
     _, _, created_again = ensure_bar_tables(spark, ws.folder)
-    after = (ws.raw.read().count(), ws.published.read().count())
-    if created_again or before != after:
+    if created_again or ws.raw.version() or ws.published.version():
         raise RuntimeError("ensuring existing tables changed them")
     first = describe_tables(spark, {"raw_bars": raw_new, "published_bars": pub_new})
     second = describe_tables(spark, {"raw_bars": ws.raw, "published_bars": ws.published})
@@ -325,6 +331,6 @@ def run_ensure_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 __all__ = [
     "BarTable", "RunOutcome", "WriteRejected", "check_batch", "clear_raw_window",
-    "ensure_bar_tables", "import_tables", "load_deliveries", "publish_scope",
+    "ensure_bar_tables", "load_deliveries", "open_tables", "publish_scope",
     "replace_raw_window", "write_audit_publish",
 ]

@@ -184,19 +184,21 @@ def _rows_near(bars: DataFrame, scope: Scope, n: int, before: bool) -> DataFrame
 def refresh_snapshot(snapshot: BarTable, published_after: DataFrame, scope: Scope,
                      n: int = 20) -> None:
     """Refresh a stored snapshot after the published window ``scope`` (all symbols) was
-    replaced. Recomputed rows: the new published rows in the window and, per symbol, the
-    n - 1 rows after it whose frames reach into it; the n - 1 rows before the window are
-    read only as frame context. Stored rows of the window are removed first. Only the
+    replaced. Recomputed rows: the new published rows in the window and, per symbol that has or
+    had rows there, the n - 1 rows after it whose frames reach into it; the n - 1 rows before the
+    window are read only as frame context. Stored rows of the window are removed first. Only the
     months holding those rows are rewritten."""
     in_window = published_after.where(scope.date_predicate())
-    before = _rows_near(published_after, scope, n - 1, before=True)
-    after = _rows_near(published_after, scope, n - 1, before=False)
+    old_window = snapshot.read_scope(scope).select(*S.KEY)
+    touched = in_window.select("symbol").union(old_window.select("symbol")).distinct()
+    around = published_after.join(touched, "symbol", "left_semi")
+    before = _rows_near(around, scope, n - 1, before=True)
+    after = _rows_near(around, scope, n - 1, before=False)
     frame_input = before.unionByName(in_window).unionByName(after)
     recomputed = M.daily_snapshot(frame_input, n=n).join(
         before.select(*S.KEY), S.KEY, "left_anti")
     recomputed = recomputed.persist()
     try:
-        old_window = snapshot.read().where(scope.date_predicate()).select(*S.KEY)
         cells = old_window.unionByName(recomputed.select(*S.KEY))
         months = {m for m in scope.months()}
         months |= {r[0] for r in recomputed.select(F.date_format("trade_date", "yyyy-MM")).distinct().collect()}
@@ -208,9 +210,9 @@ def refresh_snapshot(snapshot: BarTable, published_after: DataFrame, scope: Scop
 def run_incremental_snapshot_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the snapshot, replace the second quarter of 2024 in published from raw for all
     symbols, refresh the stored snapshot incrementally and return it."""
-    from barline.plans.loading import PUBLISH_END, PUBLISH_START, import_tables, publish_scope
+    from barline.plans.loading import PUBLISH_END, PUBLISH_START, open_tables, publish_scope
     apply_job_settings(spark)
-    ws = import_tables(spark, tables_dir, "incremental_snapshot_refresh", copy=("published",))
+    ws = open_tables(spark, tables_dir, "incremental_snapshot_refresh", ("published",))
     snap = snapshot_table(spark, f"{ws.folder}/fct_daily_snapshot")
     snap.create(M.daily_snapshot(ws.published.read()), check=False)
     scope = Scope.of(PUBLISH_START, PUBLISH_END, None)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barline import schemas as S
 from barline.operators.scope import Scope
 from barline.operators.synthetic import MIN_DAYS, synthetic_bars
-from barline.plans.loading import Workspace, import_tables, publish_scope
+from barline.plans.loading import Workspace, open_tables, publish_scope
 from barline.sources.store import check_batch
 from barline.session import apply_job_settings, run_timestamp, timestamp_literal
 from barline.sources import tables
@@ -36,19 +36,17 @@ def seed_history(ws: Workspace, instruments: DataFrame, end_date: _dt.date = SEE
     check_batch(rows, S.KEY, S.RAW_REQUIRED, scope)
     # Every instrument's window is replaced: the stored rows of those symbols in the window
     # are found with a semi join on the instrument list, never collected to the driver.
-    replaced = ws.raw.read().where(scope.date_predicate()) \
+    replaced = ws.raw.read_scope(scope) \
         .join(instruments.select("symbol"), "symbol", "left_semi").select(*S.KEY)
     ws.raw.replace_cells(replaced, rows, scope.months())
     publish_scope(ws.raw, ws.published, scope, now)
-    seeded = ws.raw.read().where(F.col("source") == S.SEED_SOURCE) \
-        .where(scope.date_predicate())
-    return seeded
+    return ws.raw.read_scope(scope).where(F.col("source") == S.SEED_SOURCE)
 
 
 def run_seed_sample_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seed 45 weekdays to 2025-01-31 for every instrument, then publish them."""
     apply_job_settings(spark)
-    ws = import_tables(spark, tables_dir, "seed_sample_history")
+    ws = open_tables(spark, tables_dir, "seed_sample_history")
     seeded = seed_history(ws, tables.instruments(spark, tables_dir))
     return seeded.select("symbol", "trade_date", "open_price", "high_price", "low_price",
                          "close_price", "volume", "source")

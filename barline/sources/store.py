@@ -1,32 +1,31 @@
-"""Month-partitioned Parquet bar tables with scoped, idempotent window replacement.
+"""Versioned Parquet bar tables, one part for each month, with scoped window replacement.
 
-A bar table is a Parquet dataset partitioned by ``trade_month`` (``yyyy-MM``). Readers see
-only the bar columns; the month column exists so that a window replacement rewrites just
-the months the window touches and every scoped read prunes partitions.
+The rows of a month lie in a folder of their own. A small pointer file tells, for each month, which
+folder holds it now. A replacement writes the touched months anew (what survives, plus the new rows)
+beside the old ones and then adds the next pointer file, so readers see all of it or nothing, and a
+job that stops midway has changed nothing. Months without a touched row are never copied.
 
-Replacing a window rewrites each touched month from its survivors plus the new rows with
-dynamic partition overwrite. A touched month left with no rows is overwritten with an
-empty file so that its old rows disappear. Before anything is written the batch is checked
-for duplicate or NULL keys, NULL required columns and rows outside the window; any hit
-rejects the whole write and leaves the table unchanged.
+A table can adopt an existing Parquet dataset: its rows are read where they are until their month
+is first rewritten. The dataset and older folders are not deleted, so readers can finish.
 
-Replacement is idempotent (writing the same batch twice gives the same rows) but not atomic
-across months: a failed commit can leave some months replaced and others not, and
-re-running the same replacement repairs that. Allow one writer per table at a time.
+Before anything is written the batch is checked for duplicate or NULL keys, NULL required columns
+and rows outside the window; any hit rejects the whole write. A write can carry a tag; whoever
+repeats a stopped job asks ``committed`` whether that step is already done. Allow one writer per
+table at a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barline import schemas as S
-from barline.operators.scope import Scope
+from barline.operators.scope import Scope, apply_scope
 
 MONTH = "trade_month"
 
@@ -60,7 +59,7 @@ def check_batch(batch: DataFrame, key: list[str], required: list[str],
 
 
 class BarTable:
-    """A bar table at ``path``, ``kind`` being ``"raw"`` or ``"published"``."""
+    """A bar table at ``path``, ``kind`` being ``"raw"``, ``"published"`` or ``"snapshot"``."""
 
     def __init__(self, spark: SparkSession, path: str, kind: str):
         if kind not in S.TABLE_SCHEMAS:
@@ -69,110 +68,153 @@ class BarTable:
         self.schema: T.StructType = S.TABLE_SCHEMAS[kind]
         self.columns = self.schema.fieldNames()
         self.required = S.TABLE_REQUIRED[kind]
-        self._listed: DataFrame | None = None
 
-    # ---- reading -------------------------------------------------------------------------
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType(self.schema.fields + [T.StructField(MONTH, T.StringType())])
-
-    def exists(self) -> bool:
+    # ---- pointer files -----------------------------------------------------------------------
+    def _hadoop(self, name: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _pointers(self) -> list[str]:
+        """Names of all pointer files, ``<version>-<tag>.json``, oldest first."""
+        folder, files = self._hadoop("versions")
+        if not files.exists(folder):
+            return []
+        return sorted(n for n in (f.getPath().getName() for f in files.listStatus(folder))
+                      if n.endswith(".json"))
+
+    def _pointer(self, name: str) -> dict:
+        path, files = self._hadoop(f"versions/{name}")
+        stream = files.open(path)
         try:
-            self.spark.read.schema(self._stored_schema()).parquet(self.path).limit(0).collect()
-            return True
-        except AnalysisException:
-            return False
-
-    def read_stored(self) -> DataFrame:
-        """Rows with the month column, for partition-pruned reads. The file listing is
-        kept until this object next writes the table, so repeated reads between writes
-        do not list every month folder again."""
-        if self._listed is None:
-            self._listed = self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        return self._listed
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _current(self) -> dict:
+        names = self._pointers()
+        if not names:
+            raise FileNotFoundError(f"no bar table at {self.path}")
+        return self._pointer(names[-1])
+
+    def _point(self, adopted: str | None, months: dict[str, str | None], rows: int | None,
+               tag: str) -> None:
+        """Add the next pointer file: written under another name, then renamed."""
+        names = self._pointers()
+        number = int(names[-1].split("-")[0]) + 1 if names else 0
+        draft, files = self._hadoop(f"versions/{uuid.uuid4().hex}.draft")
+        stream = files.create(draft)
+        stream.write(bytearray(json.dumps(
+            {"adopted": adopted, "months": months, "rows": rows}).encode()))
+        stream.close()
+        if not files.rename(draft, self._hadoop(f"versions/{number:08d}-{tag}.json")[0]):
+            raise OSError(f"could not switch {self.path} to version {number}")
 
-    def _written(self) -> None:
-        self._listed = None
+    def exists(self) -> bool:
+        return bool(self._pointers())
+
+    def version(self) -> int:
+        """The number of the table's current version, from 0."""
+        return int(self._pointers()[-1].split("-")[0])
+
+    def committed(self, tag: str) -> dict | None:
+        """What the last write with this tag recorded (``rows``), or None if there was none."""
+        names = [n for n in self._pointers() if n.split("-", 1)[1] == f"{tag}.json"]
+        return self._pointer(names[-1]) if names else None
+
+    # ---- reading -------------------------------------------------------------------------------
+    def _written(self, months: dict[str, str | None]) -> DataFrame:
+        paths = [f"{self.path}/data/write={w}/{MONTH}={m}" for m, w in sorted(months.items()) if w]
+        schema = T.StructType([*self.schema.fields, T.StructField("write", T.StringType()),
+                               T.StructField(MONTH, T.StringType())])
+        if not paths:
+            return self.spark.createDataFrame([], schema).drop("write")
+        return (self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+                .parquet(*paths).drop("write"))
+
+    def read_stored(self, months: Iterable[str] | None = None) -> DataFrame:
+        """Rows with the month column, of the given months or all. Only folders of these months are
+        listed, and an adopted dataset gets a filter on the days that they span."""
+        now = self._current()
+        wanted = None if months is None else sorted(set(months))
+        written = {m: w for m, w in now["months"].items() if wanted is None or m in wanted}
+        rows = self._written(written)
+        if now["adopted"] is None or (wanted is not None and len(written) == len(wanted)):
+            return rows
+        first = self.spark.read.schema(self.schema).parquet(now["adopted"]).select(*self.columns)
+        if wanted is not None:
+            first = first.where(
+                F.col("trade_date").between(F.lit(f"{wanted[0]}-01").cast("date"),
+                                            F.last_day(F.lit(f"{wanted[-1]}-01").cast("date")))
+                & month_of().isin(wanted))
+        if written:
+            first = first.where(~F.coalesce(month_of().isin(list(written)), F.lit(False)))
+        first = first.withColumn(MONTH, month_of())
+        return first.unionByName(rows) if any(written.values()) else first
 
     def read(self) -> DataFrame:
         """The table's rows and columns, month column hidden."""
         return self.read_stored().select(*self.columns)
 
-    def read_months(self, months: Iterable[str]) -> DataFrame:
-        return self.read_stored().where(F.col(MONTH).isin(list(months)))
-
-    # ---- writing -------------------------------------------------------------------------
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Cast to the table schema, add the month, and cluster rows by (month, symbol) so
-        each write task covers a narrow key range: few files per month, and row groups
-        sorted by symbol and day for filter pushdown."""
-        out = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
-        out = out.withColumn(MONTH, month_of())
-        return out.repartitionByRange(MONTH, "symbol").sortWithinPartitions(MONTH, "symbol", "trade_date")
+    def read_scope(self, scope: Scope) -> DataFrame:
+        """The table's rows in a scope, from the scope's months alone."""
+        return apply_scope(self.read_stored(scope.months()), scope).select(*self.columns)
+
+    # ---- writing -------------------------------------------------------------------------------
+    def stage(self, rows: DataFrame) -> tuple[str, list[str]]:
+        """Write whole months without making them visible. Returns the name of the write and the
+        months that have rows. Large months are split over several tasks, small ones share one."""
+        write = uuid.uuid4().hex
+        (rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema],
+                     month_of().alias(MONTH))
+         .hint("rebalance", MONTH).sortWithinPartitions(MONTH, "symbol", "trade_date")
+         .write.partitionBy(MONTH).parquet(f"{self.path}/data/write={write}"))
+        folder, files = self._hadoop(f"data/write={write}")
+        names = (f.getPath().getName() for f in files.listStatus(folder))
+        return write, sorted(n.split("=")[1] for n in names if n.startswith(f"{MONTH}="))
+
+    def commit(self, write: str, filled: list[str], months: Iterable[str], tag: str = "write",
+               rows: int | None = None) -> None:
+        """Let ``months`` be what ``write`` holds of them; those without rows there become empty."""
+        now = self._current()
+        switched = {m: write if m in set(filled) else None for m in months}
+        self._point(now["adopted"], now["months"] | switched, rows, tag)
+
+    def adopt(self, dataset: str) -> BarTable:
+        """Start the table with the rows of a Parquet dataset, which stay where they are."""
+        self._point(dataset, {}, None, "adopt")
+        return self
 
     def create(self, rows: DataFrame | None = None, check: bool = True) -> None:
         """Write the table in full (a new table, or a full rebuild)."""
         if rows is None:
-            rows = self.spark.createDataFrame([], self.schema)
+            self._point(None, {}, 0, "create")
+            return
         if check:
             check_batch(rows, S.KEY, self.required)
-        try:
-            self._conform(rows).write.mode("overwrite").partitionBy(MONTH).parquet(self.path)
-        finally:
-            self._written()
+        write, filled = self.stage(rows)
+        self._point(None, dict.fromkeys(filled, write), None, "create")
 
     def ensure(self) -> bool:
         """Create the table empty when absent. Returns True when it was created."""
         if self.exists():
             return False
-        self.create(None, check=False)
+        self.create()
         return True
 
-    def _overwrite_months(self, rows: DataFrame, months: list[str]) -> None:
-        """Replace exactly ``months`` with ``rows`` (which lie in those months). The months
-        that received rows are observed during the write itself, so the rows are computed
-        once; touched months that received none are then emptied."""
-        if not months:
-            return
-        seen = Observation(f"written_months_{uuid.uuid4().hex[:8]}")
-        conformed = self._conform(rows).observe(seen, F.collect_set(MONTH).alias("months"))
-        try:
-            (conformed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(MONTH).parquet(self.path))
-        finally:
-            self._written()
-        written = set(seen.get.get("months") or [])
-        stale = [m for m in months if m not in written]
-        if stale:
-            self._clear_months(stale)
-
-    def _clear_months(self, months: list[str]) -> None:
-        """Overwrite month partitions that must end up empty with a schema-only file."""
-        empty = self.spark.createDataFrame([], self.schema)
-        try:
-            for m in months:
-                empty.write.mode("overwrite").parquet(f"{self.path}/{MONTH}={m}")
-        finally:
-            self._written()
-
-    def replace_scope(self, scope: Scope, batch: DataFrame, check: bool = True) -> int:
+    def replace_scope(self, scope: Scope, batch: DataFrame, tag: str = "write") -> int:
         """Remove every row in ``scope`` and insert ``batch``; returns rows inserted.
         The batch must lie inside the scope and have unique, non-NULL keys."""
         batch = batch.select(*self.columns)
-        seen = Observation(f"inserted_{uuid.uuid4().hex[:8]}")
-        checked = check_batch(batch, S.KEY, self.required, scope) if check else None
+        count = check_batch(batch, S.KEY, self.required, scope)
         months = scope.months()
-        current = self.read_months(months).select(*self.columns)
-        survivors = current.where(~F.coalesce(scope.predicate(), F.lit(False)))
-        counted = batch.observe(seen, F.count(F.lit(1)).alias("rows"))
-        self._write_months(survivors.unionByName(counted), months)
-        return checked if checked is not None else int(seen.get.get("rows") or 0)
+        survivors = self.read_stored(months).where(~F.coalesce(scope.predicate(), F.lit(False)))
+        self.commit(*self.stage(survivors.select(*self.columns).unionByName(batch)), months, tag, count)
+        return count
 
-    def replace_cells(self, cells: DataFrame, batch: DataFrame, months: list[str]) -> None:
+    def replace_cells(self, cells: DataFrame, batch: DataFrame, months: list[str],
+                      tag: str = "write") -> None:
         """Remove the rows whose ``(symbol, trade_date)`` is in ``cells`` and insert
         ``batch``, rewriting ``months`` (which must hold every cell and batch row)."""
-        current = self.read_months(months).select(*self.columns)
-        survivors = current.join(cells.select(*S.KEY).distinct(), S.KEY, "left_anti")
-        self._write_months(survivors.unionByName(batch.select(*self.columns)), months)
-
-    def _write_months(self, rows: DataFrame, months: list[str]) -> None:
-        self._overwrite_months(rows, months)
+        survivors = self.read_stored(months).select(*self.columns).join(
+            cells.select(*S.KEY).distinct(), S.KEY, "left_anti")
+        self.commit(*self.stage(survivors.unionByName(batch.select(*self.columns))), months, tag)

@@ -8,12 +8,9 @@ prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barline import schemas as S
 
-TABLE_NAMES = ("instruments", "deliveries", "vendor_bars", "raw_bars", "published_bars")
-
 _SCHEMAS = {
     "instruments": S.INSTRUMENT_SCHEMA,
     "deliveries": S.DELIVERY_SCHEMA,
@@ -61,18 +58,3 @@ def vendor_bars(spark: SparkSession, folder: str) -> DataFrame:
 def instruments(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "instruments")
 
-
-def register_views(spark: SparkSession, folder: str, names=TABLE_NAMES) -> None:
-    """Expose the folder's tables as temporary views named after them."""
-    for name in names:
-        read_table(spark, folder, name).createOrReplaceTempView(name)
-
-
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """An empty DataFrame with the same schema."""
-    return spark.createDataFrame([], df.schema)
-
-
-def literal_dates(*days) -> list:
-    """Date literals as columns, for building small parameter rows."""
-    return [F.lit(d).cast("date") for d in days]

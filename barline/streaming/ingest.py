@@ -14,15 +14,18 @@ the (symbol, month) cells that its new deliveries can change:
 - runs whose scope meets one of those cells are audited again, and so is every run with a new
   delivery; the published rows of their scopes may change.
 
+Bar lines are stored by month, with a small list of the months that each delivery's lines touch,
+so a step reads only the months that its deliveries need.
+
 A step stages the new months of both tables and its run reports, commits by writing its mark,
-and only then writes the months over the tables. If it stops before the mark, the next step does
-its work; if it stops after it, the next step first applies what was staged. Both are
+and only then switches the tables to the staged months. If it stops before the mark, the next step
+does its work; if it stops after it, the next step first switches what was staged. Both are
 idempotent. One ingestor at a time may work on a state folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +47,10 @@ NORMALIZED_SCHEMA = T.StructType([
 AUDIT_SCHEMA = ("run_id bigint, rule_no int, rule string, column_name string, "
                 "element_count bigint, unexpected_count bigint, success boolean")
 MARK_SCHEMA = ("step bigint, manifest_arrival bigint, bars_arrival bigint, "
-               "raw_months array<string>, published_months array<string>, published_rows bigint")
+               "raw struct<write: string, filled: array<string>, months: array<string>>, "
+               "published struct<write: string, filled: array<string>, months: array<string>>, "
+               "published_rows bigint")
+SEEN_SCHEMA = f"delivery_id bigint, {MONTH} string"
 CELL = ["symbol", MONTH]
 
 
@@ -70,6 +76,17 @@ def run_cells(manifest: DataFrame) -> DataFrame:
     return _months(runs.withColumn("symbol", F.explode("symbols"))).select("run_id", *CELL)
 
 
+def _with(schema: str | T.StructType, more: str) -> T.StructType:
+    """A schema with further columns, here those that folder names hold."""
+    first = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    return T.StructType(first.fields + T.DataType.fromDDL(more).fields)
+
+
+def _month_list(rows: DataFrame) -> list[str]:
+    """The distinct months of some rows, which the calendar bounds."""
+    return sorted(r[0] for r in rows.select(MONTH).distinct().collect())
+
+
 def _months(windows: DataFrame) -> DataFrame:
     first = F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"),
                        F.expr("interval 1 month"))
@@ -93,32 +110,50 @@ class RunIngestor:
         for name, schema in (("marks", MARK_SCHEMA), ("applied", "step bigint"),
                              ("runs", f"{RUN_REPORT_SCHEMA}, step bigint"),
                              ("run_audits", f"{AUDIT_SCHEMA}, step bigint"),
-                             ("manifest", S.DELIVERY_SCHEMA), ("bars", NORMALIZED_SCHEMA)):
+                             ("manifest", S.DELIVERY_SCHEMA), ("bars", NORMALIZED_SCHEMA),
+                             ("bar_months", SEEN_SCHEMA)):
             # An empty part, so that a table can be read before anything has arrived.
-            part = "arrival=-1" if name in ("manifest", "bars") else "part=-1"
+            part = {"manifest": "arrival=-1", "bar_months": "arrival=-1",
+                    "bars": f"arrival=-1/{MONTH}=none"}.get(name, "part=-1")
             spark.createDataFrame([], schema).write.mode("overwrite").parquet(
                 f"{self.state}/{name}/{part}")
 
     # ---- arrivals --------------------------------------------------------------------------
-    def _land(self, rows: DataFrame, name: str, trigger: dict | None):
-        def keep(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{self.state}/{name}/arrival={batch_id}")
-
+    def _land(self, rows: DataFrame, name: str, keep: Callable[[DataFrame, int], None],
+              trigger: dict | None):
         return (rows.writeStream.foreachBatch(keep)
                 .option("checkpointLocation", f"{self.state}/checkpoints/{name}")
                 .trigger(**(trigger or {"availableNow": True})).start())
 
     def land_manifest(self, manifest: DataFrame, trigger: dict | None = None):
         """Start the stream that stores arriving manifest rows."""
-        return self._land(manifest.select(*S.DELIVERY_SCHEMA.fieldNames()), "manifest", trigger)
+        def keep(batch: DataFrame, number: int) -> None:
+            batch.write.mode("overwrite").parquet(f"{self.state}/manifest/arrival={number}")
+
+        return self._land(manifest.select(*S.DELIVERY_SCHEMA.fieldNames()), "manifest", keep, trigger)
 
     def land_bars(self, lines: DataFrame, trigger: dict | None = None):
-        """Start the stream that normalises and stores arriving bar lines."""
-        return self._land(normalize_bars(lines).select(*NORMALIZED_COLUMNS), "bars", trigger)
+        """Start the stream that normalises and stores arriving bar lines by month."""
+        def keep(batch: DataFrame, number: int) -> None:
+            (batch.withColumn(MONTH, month_of()).hint("rebalance", MONTH).write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").partitionBy(MONTH)
+             .parquet(f"{self.state}/bars/arrival={number}"))
+            stored = self._bars().where(F.col("arrival") == number)
+            (stored.select("delivery_id", MONTH).distinct().write.mode("overwrite")
+             .parquet(f"{self.state}/bar_months/arrival={number}"))
+
+        return self._land(normalize_bars(lines).select(*NORMALIZED_COLUMNS), "bars", keep, trigger)
+
+    def _arrived(self, name: str, schema: str | T.StructType) -> DataFrame:
+        return self.spark.read.schema(_with(schema, "arrival bigint")).parquet(f"{self.state}/{name}")
+
+    def _bars(self) -> DataFrame:
+        return self._arrived("bars", _with(NORMALIZED_SCHEMA, f"{MONTH} string"))
 
-    def _arrived(self, name: str, schema: T.StructType) -> DataFrame:
-        stored = T.StructType(schema.fields + [T.StructField("arrival", T.LongType())])
-        return self.spark.read.schema(stored).parquet(f"{self.state}/{name}")
+    def landed_bars(self, months: Iterable[str], upto: int) -> DataFrame:
+        """The stored bar lines of some months, as of an arrival. Other months are not read."""
+        return (self._bars().where(F.col(MONTH).isin(list(months)) & (F.col("arrival") <= upto))
+                .select(*NORMALIZED_COLUMNS))
 
     # ---- committed state -------------------------------------------------------------------
     def _read(self, name: str, schema: str) -> DataFrame:
@@ -152,22 +187,22 @@ class RunIngestor:
         if mark is not None:
             self._apply(mark)
         arrived = self._arrived("manifest", S.DELIVERY_SCHEMA)
-        lines = self._arrived("bars", NORMALIZED_SCHEMA)
-        upto = [t.agg(F.max("arrival")).first()[0] for t in (arrived, lines)]
+        seen = self._arrived("bar_months", SEEN_SCHEMA)
+        upto = [t.agg(F.max("arrival")).first()[0] for t in (arrived, seen)]
         upto = [-1 if a is None else a for a in upto]
         done = [mark.manifest_arrival, mark.bars_arrival] if mark else [-1, -1]
         if upto == done:
             return False
-        arrived, lines = (t.where(F.col("arrival") <= n) for t, n in zip((arrived, lines), upto))
+        arrived, seen = (t.where(F.col("arrival") <= n) for t, n in zip((arrived, seen), upto))
         fresh = (arrived.where(F.col("arrival") > done[0]).select("delivery_id")
-                 .union(lines.where(F.col("arrival") > done[1]).select("delivery_id")).distinct())
+                 .union(seen.where(F.col("arrival") > done[1]).select("delivery_id")).distinct())
         number = mark.step + 1 if mark else 0
         self._stage(number, upto, D.distinct_deliveries(arrived.drop("arrival")),
-                    lines.drop("arrival"), fresh)
+                    seen.drop("arrival"), fresh)
         self._apply(self._last_mark())
         return True
 
-    def _stage(self, number: int, upto: list[int], manifest: DataFrame, lines: DataFrame,
+    def _stage(self, number: int, upto: list[int], manifest: DataFrame, seen: DataFrame,
                fresh: DataFrame) -> None:
         def keep(df: DataFrame, name: str) -> DataFrame:
             path = f"{self.state}/steps/{number}/{name}"
@@ -190,12 +225,14 @@ class RunIngestor:
                    .join(needed, CELL, "left_semi").select("run_id")
                    .union(changed).distinct())
         todo = manifest.join(meeting, "run_id", "left_semi")
-        bars = keep(lines.join(todo.select("delivery_id"), "delivery_id", "left_semi"), "bars")
+        months = _month_list(seen.join(todo.select("delivery_id"), "delivery_id", "left_semi"))
+        bars = keep(self.landed_bars(months, upto[1])
+                    .join(todo.select("delivery_id"), "delivery_id", "left_semi"), "bars")
         validated = keep(D.validate_deliveries(todo, bars), "validated")
         result = apply_runs(self._within(self.base_raw, needed),
                             self._within(self.base_published, needed), validated, bars, keep)
-        raw_months = self._stage_months(self.raw, result.raw, raw_cells, keep)
-        published_months = self._stage_months(self.published, result.published, published_cells, keep)
+        raw = self._stage_months(self.raw, result.raw, raw_cells)
+        published = self._stage_months(self.published, result.published, published_cells)
         reports = keep(result.runs.join(changed, "run_id", "left_semi"), "reports")
         for name, rows in (("runs", reports),
                            ("run_audits", result.audits.join(changed, "run_id", "left_semi"))):
@@ -203,30 +240,34 @@ class RunIngestor:
              .write.mode("overwrite").parquet(f"{self.state}/{name}/part={number}"))
         rows = reports.agg(F.coalesce(F.sum("published_rows"), F.lit(0))).first()[0]
         self.spark.createDataFrame(
-            [(number, *upto, raw_months, published_months, rows)], MARK_SCHEMA) \
+            [(number, *upto, raw, published, rows)], MARK_SCHEMA) \
             .write.mode("overwrite").parquet(f"{self.state}/marks/part={number}")
 
     @staticmethod
     def _within(rows: DataFrame, cells: DataFrame) -> DataFrame:
-        return (rows.withColumn(MONTH, month_of()).join(cells, CELL, "left_semi").drop(MONTH))
+        span = cells.agg(F.min(MONTH).alias("first"), F.max(MONTH).alias("last")).first()
+        first, last = (F.to_date(F.lit(m), "yyyy-MM") for m in span)
+        return (rows.where(F.col("trade_date").between(first, F.last_day(last)))
+                .withColumn(MONTH, month_of()).join(cells, CELL, "left_semi").drop(MONTH))
 
-    def _stage_months(self, table: BarTable, after: DataFrame, cells: DataFrame, keep) -> list[str]:
+    def _stage_months(self, table: BarTable, after: DataFrame,
+                      cells: DataFrame) -> tuple[str, list[str], list[str]]:
         """Stage the months of ``cells`` in full: those cells from ``after``, the others as they
-        are. Returns the months, which the calendar bounds."""
-        months = sorted(r[0] for r in cells.select(MONTH).distinct().collect())
-        others = table.read_months(months).join(cells, CELL, "left_anti").select(*table.columns)
-        keep(others.unionByName(self._within(after, cells).select(*table.columns)), table.kind)
-        return months
+        are. Returns the name of the write, the months with rows, and all months."""
+        months = _month_list(cells)
+        others = table.read_stored(months).join(cells, CELL, "left_anti").select(*table.columns)
+        rows = others.unionByName(self._within(after, cells).select(*table.columns))
+        return *table.stage(rows), months
 
     def _apply(self, mark) -> None:
-        """Write a committed step's staged months over the tables, unless that is done."""
+        """Switch the tables to a committed step's staged months, unless that is done."""
         if not self._read("applied", "step bigint").where(F.col("step") == mark.step).isEmpty():
             return
-        for table, months in ((self.raw, mark.raw_months), (self.published, mark.published_months)):
-            staged = self.spark.read.schema(table.schema).parquet(
-                f"{self.state}/steps/{mark.step}/{table.kind}")
-            table._overwrite_months(staged, list(months))
-        if mark.published_months and self.on_publish is not None:
+        for table, staged in ((self.raw, mark.raw), (self.published, mark.published)):
+            tag = f"step-{staged.write}"
+            if staged.months and table.committed(tag) is None:
+                table.commit(staged.write, staged.filled, staged.months, tag)
+        if mark.published.months and self.on_publish is not None:
             self.on_publish(mark.published_rows)
         self.spark.createDataFrame([(mark.step,)], "step bigint").write.mode("overwrite") \
             .parquet(f"{self.state}/applied/part={mark.step}")

@@ -59,7 +59,7 @@ def test_raw_load_deliveries_equals_sequential(spark, scale):
 
 def test_load_is_idempotent_and_resumable(spark, sf001):
     validated_df, bars = L.valid_with_bars(spark, sf001)
-    ws = L.import_tables(spark, sf001, "test_idempotent")
+    ws = L.open_tables(spark, sf001, "test_idempotent")
     valid = D.valid_deliveries(validated_df)
     L.load_deliveries(ws.raw, valid, bars)
     once = ws.raw.read().toPandas()

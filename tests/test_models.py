@@ -142,7 +142,7 @@ def test_incremental_refresh_equals_full_rebuild(spark, scale):
     from barline.operators.scope import Scope
     folder = tables_dir(scale)
     got = P.run_incremental_snapshot_refresh(spark, folder)
-    ws = L.import_tables(spark, folder, "test_incremental_reference")
+    ws = L.open_tables(spark, folder, "test_incremental_reference")
     scope = Scope.of(L.PUBLISH_START, L.PUBLISH_END, None)
     L.publish_scope(ws.raw, ws.published, scope)
     full = M.daily_snapshot(ws.published.read())

@@ -99,7 +99,7 @@ def test_streamed_ingest_equals_sequential(spark, scale):
 
 
 def _ingestor(spark, folder, name):
-    ws = L.import_tables(spark, folder, name)
+    ws = L.open_tables(spark, folder, name)
     return ws, IG.folder_ingestor(ws)
 
 
@@ -145,7 +145,7 @@ def test_bars_after_their_manifest_and_stop_after_commit(spark, sf0001, tmp_path
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
-        patch.setattr(ws.published, "_overwrite_months", stop)
+        patch.setattr(ws.published, "commit", stop)
         with pytest.raises(RuntimeError, match="stopped"):
             drain(ingestor, str(tmp_path))
     drain(IG.folder_ingestor(ws), str(tmp_path))

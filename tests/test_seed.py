@@ -43,7 +43,7 @@ def test_seed_job(spark, sf001):
 
 
 def test_seed_replaces_and_publishes(spark, sf0001):
-    ws = L.import_tables(spark, sf0001, "test_seed")
+    ws = L.open_tables(spark, sf0001, "test_seed")
     inst = tables.instruments(spark, sf0001)
     seeded = SD.seed_history(ws, inst, dt.date(2025, 1, 31), 20, 42)
     window = (F.col("trade_date") >= "2025-01-06") & (F.col("trade_date") <= "2025-01-31")
