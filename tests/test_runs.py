@@ -1,3 +1,4 @@
+import re
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -124,6 +125,8 @@ def test_arrivals_in_any_order_equal_sequential(spark, sf0001, tmp_path):
     assert_frames_match(ingestor.processed_runs().select(*whole.columns).toPandas(),
                         whole.toPandas(), ["run_id"])
     assert ingestor.step() is False
+    plan = ingestor.landed_bars(["2024-05"], 1)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*trade_month[^]]*2024-05", plan)
 
 
 def test_bars_after_their_manifest_and_stop_after_commit(spark, sf0001, tmp_path, monkeypatch):
