@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barline.llm.licences import plain_words
-from barline.llm.storage import documents, stored
+from barline.llm.storage import computed, documents, stored
 
 MASKS = ("11111", "111011", "11010011")
 SHORTEST = 8
@@ -27,7 +27,8 @@ SENT_SEEDS = 1_000_000
 
 
 def _seed_rows(texts: DataFrame, key: str, shortest: int = 1) -> DataFrame:
-    """Rows (key, place, seed) of all spans of all texts of at least ``shortest`` words."""
+    """Rows (key, size, place, seed) of all spans of all texts of at least ``shortest`` words;
+    ``size`` is the number of words of the text."""
     def seed(number: int, mask: str) -> Column:
         used = (F.get("w", F.col("place") + at) for at, u in enumerate(mask) if u == "1")
         return F.when(F.col("place") + len(mask) <= F.size("w"), F.xxhash64(F.lit(number), *used))
@@ -36,7 +37,7 @@ def _seed_rows(texts: DataFrame, key: str, shortest: int = 1) -> DataFrame:
     places = F.when(F.size("w") >= shortest, F.sequence(F.lit(0), F.size("w") - 1))
     return (texts.select(key, F.transform(plain_words(), lambda w: F.xxhash64(w)).alias("w"))
             .select(key, "w", F.explode(places).alias("place"))
-            .select(key, "place", F.explode(F.array(*(seed(*m) for m in enumerate(MASKS))))
+            .select(key, F.size("w").alias("size"), "place", F.explode(F.array(*(seed(*m) for m in enumerate(MASKS))))
                     .alias("seed"))
             .where("seed is not null"))
 
@@ -50,18 +51,22 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
                    .withColumnRenamed("place", "item_place"), "benchmark-seeds")
     if seeds.count() <= SENT_SEEDS:
         seeds = F.broadcast(seeds)
-    hits = (_seed_rows(docs, "doc_id").join(seeds, "seed").groupBy("doc_id")
+    hits = (_seed_rows(docs, "doc_id").drop("size").join(seeds, "seed").groupBy("doc_id")
             .agg(F.collect_set(F.struct("item_id", (F.col("place") - F.col("item_place"))
-                                        .alias("shift"))).alias("hits")))
+                                        .alias("shift"), "size")).alias("hits")))
     hits = stored(spark, hits, "benchmark-hits")
-    words = (docs.join(hits, "doc_id").select("doc_id", plain_words().alias("words"), "hits")
-             .select("doc_id", "words", F.explode("hits").alias("hit")))
+    # Each hit takes along only the words that the item would cover, not the whole text.
+    under = F.transform("hits", lambda h: F.struct(
+        h["item_id"].alias("item_id"), h["shift"].alias("shift"), F.slice(
+            "words", F.greatest(h["shift"], F.lit(0)) + 1, h["size"]).alias("words")))
+    words = (docs.join(hits, "doc_id").select("doc_id", "hits", computed(plain_words()).alias("words"))
+             .select("doc_id", F.explode(under).alias("hit")))
     item_words = items.select("item_id", plain_words().alias("item"))
-    size = F.size("item")
-    laid = (words.select("doc_id", "hit.*", "words").join(item_words, "item_id")
+    place = F.least("shift", F.lit(0))
+    laid = (words.select("doc_id", "hit.*").join(item_words, "item_id")
             .select("doc_id", "item_id", "shift", F.transform("item", lambda w, i: F.coalesce(
-                (F.when(i + F.col("shift") >= 0, F.get("words", i + F.col("shift"))) == w)
-                .cast("int"), F.lit(0))).alias("same"), size.alias("size")))
+                (F.when(i + place >= 0, F.get("words", i + place)) == w).cast("int"), F.lit(0)))
+                .alias("same"), F.size("item").alias("size")))
     width = F.least(F.lit(PASSAGE), F.col("size"))
     best = F.array_max(F.transform(
         F.sequence(F.lit(1), F.col("size") - width + 1),

@@ -6,26 +6,30 @@ documents. In each round, each labels the unlabelled documents that it is sure o
 other. At the end both are calibrated on labelled documents kept out of training and combined
 there, and the result scores every document.
 
-Training uses at most LABELLED and UNLABELLED documents, chosen by a hash of their id; this
-bounds what the session's driver holds. Scoring covers all rows and whole texts. NULL texts
+Training uses at most LABELLED labelled documents, chosen by a hash of their id; this bounds what
+the session's driver holds. All unlabelled documents take part: their features are stored once in
+short form, and in each round every task sums what its confident documents add to the next step of
+either classifier. Together they weigh as much as the labelled ones, however many they are.
+Scoring covers all rows and whole texts. NULL texts
 count as empty, NULL metadata as a value of its own, and rows with a NULL label as unlabelled.
 Without labels of both kinds nothing is learnt and every document scores 1.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barline.llm.storage import documents
+from barline.llm.storage import documents, stored
 from barline.llm.words import hash_words, slices, text_buffers
 
 LABELLED = 8000
-UNLABELLED = 4000
 ROUNDS = 3
 SURE = 0.97
 TELLING = 600
@@ -67,16 +71,24 @@ def _metadata(source: pa.Array, lang: pa.Array, texts: pa.Array) -> np.ndarray:
     return out
 
 
-def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 8) -> np.ndarray:
-    """Logistic regression by Newton steps; the last weight is the constant."""
+def _step_sums(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The curvature and slope of the logistic loss at weights ``w``, summed over the rows."""
     x = np.column_stack((x, np.ones(len(x))))
-    w = np.zeros(x.shape[1])
-    pull = np.full(x.shape[1], ridge)
-    pull[-1] = 1e-6
+    p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+    return (x * (p * (1 - p) + 1e-6)[:, None]).T @ x, x.T @ (p - y)
+
+
+def _step(w: np.ndarray, curve: np.ndarray, slope: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+    """The weights after a Newton step; the last one is the constant, which is hardly held back."""
+    pull = np.append(np.full(len(w) - 1, ridge), 1e-6)
+    return w - np.linalg.solve(curve + np.diag(pull), slope + pull * w)
+
+
+def _fit(x: np.ndarray, y: np.ndarray, steps: int = 8) -> np.ndarray:
+    """Logistic regression by Newton steps."""
+    w = np.zeros(x.shape[1] + 1)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        h = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(pull)
-        w -= np.linalg.solve(h, x.T @ (p - y) + pull * w)
+        w = _step(w, *_step_sums(x, y, w))
     return w
 
 
@@ -84,6 +96,13 @@ def _logit(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return np.clip(x @ w[:-1] + w[-1], -30, 30)
 
 
+def text_view(texts: pa.Array, telling: np.ndarray) -> np.ndarray:
+    """The features of the text classifier: style, and which telling words occur."""
+    present = _present(texts)
+    words = np.array([np.isin(telling, p, assume_unique=True) for p in present])
+    return np.column_stack((_style(texts, present), words.reshape(len(present), len(telling))))
+
+
 @dataclass
 class QualityModel:
     """The words that count, the weights of both views, and how they combine."""
@@ -92,51 +111,92 @@ class QualityModel:
     page: np.ndarray
     both: np.ndarray
 
-    def text_view(self, texts: pa.Array) -> np.ndarray:
-        present = _present(texts)
-        words = np.array([np.isin(self.telling, p, assume_unique=True) for p in present])
-        return np.column_stack((_style(texts, present),
-                                words.reshape(len(present), len(self.telling))))
-
     def score(self, rows: pa.RecordBatch) -> np.ndarray:
         texts = rows.column("text").fill_null("")
-        views = (_logit(self.text_view(texts), self.text),
+        views = (_logit(text_view(texts, self.telling), self.text),
                  _logit(_metadata(rows.column("source"), rows.column("lang"), texts), self.page))
         return 1 / (1 + np.exp(-_logit(np.column_stack(views), self.both)))
 
 
-def train(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
+def _short_features(docs: DataFrame, telling: np.ndarray) -> DataFrame:
+    """Both views of every document, as bytes of 32-bit numbers."""
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, "text"):
+                texts = rows.column("text").fill_null("")
+                views = (text_view(texts, telling),
+                         _metadata(rows.column("source"), rows.column("lang"), texts))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([v.tobytes() for v in view.astype("<f4")], pa.binary())
+                     for view in views], ["text", "page"])
+    return docs.mapInArrow(features, "text binary, page binary")
+
+
+def _lessons(features: DataFrame, weights: list[np.ndarray],
+             scales: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """What all documents of which one view is sure teach the other: curvature and slope of its
+    loss, and their number. Each task sends one row for each view."""
+    def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = [[np.zeros((len(w), len(w))), np.zeros(len(w)), 0] for w in weights]
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            views = [np.frombuffer(b"".join(batch.column(c).to_pylist()), "<f4")
+                     .reshape(batch.num_rows, -1).astype(float) for c in ("text", "page")]
+            for mine in (0, 1):
+                good = _logit(_logit(views[mine], weights[mine])[:, None], scales[mine])
+                sure = np.abs(good) >= np.log(SURE / (1 - SURE))
+                other = 1 - mine
+                curve, slope = _step_sums(views[other][sure], good[sure] > 0, weights[other])
+                sums[other][0] += curve
+                sums[other][1] += slope
+                sums[other][2] += int(sure.sum())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([0, 1]), pa.array([np.append(np.append(c, s), n) for c, s, n in sums],
+                                        pa.list_(pa.float64()))], ["view", "sums"])
+
+    @F.pandas_udf("array<double>")
+    def add_up(sums: pd.Series) -> np.ndarray:
+        return np.sum(np.stack(sums.to_list()), axis=0)
+
+    rows = (features.mapInArrow(teach, "view bigint, sums array<double>")
+            .groupBy("view").agg(add_up("sums").alias("sums")).orderBy("view").collect())
+    found = []
+    for row, w in zip(rows, weights):
+        sums, k = np.array(row["sums"]), len(w)
+        found.append((sums[:k * k].reshape(k, k), sums[k * k:-1], int(sums[-1])))
+    return found
+
+
+def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, labelled: int = LABELLED,
+          rounds: int = ROUNDS) -> QualityModel | None:
     """Co-train on labelled documents: ``labels`` has doc_id and ``good`` (boolean)."""
     docs = docs.select("doc_id", *_COLUMNS)
     known = labels.where("good is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
-    draw = F.xxhash64("doc_id")
-    chosen = known.orderBy(draw, "doc_id").limit(LABELLED)
-    rest = (docs.select("doc_id").join(known, "doc_id", "left_anti").orderBy(draw, "doc_id")
-            .limit(UNLABELLED).withColumn("good", F.lit(None).cast("boolean")))
-    table = (docs.join(F.broadcast(chosen.union(rest)), "doc_id")
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled)
+    table = (docs.join(F.broadcast(chosen), "doc_id")
              .select("good", *_COLUMNS).mapInArrow(_features, _FEATURES)).toArrow()
-    good = np.array([-1 if g is None else int(g) for g in table["good"].to_pylist()])
+    good = np.array([int(g) for g in table["good"].to_pylist()])
     if not {0, 1} <= set(good.tolist()):
         return None
     present = [np.frombuffer(p, np.uint64) for p in table["present"].to_pylist()]
     page = np.array(table["page"].to_pylist())
     style = np.array(table["style"].to_pylist())
-    held = np.zeros(len(good), bool)
-    held[np.flatnonzero(good >= 0)[::5]] = True
-    learn = (good >= 0) & ~held
-    telling = _telling(present, good, learn)
+    held = np.arange(len(good)) % 5 == 0
+    telling = _telling(present, good, ~held)
     text = np.column_stack((style, np.array([np.isin(telling, p) for p in present])))
     views = [text, page]
-    taught = [np.where(learn, good, -1) for _ in views]
-    for _ in range(ROUNDS + 1):
-        weights = [_fit(v[t >= 0], t[t >= 0]) for v, t in zip(views, taught)]
-        for mine in (0, 1):
-            logit = _logit(views[mine], weights[mine])
-            scale = _fit(logit[held, None], good[held])
-            sure = 1 / (1 + np.exp(-_logit(logit[:, None], scale)))
-            other = taught[1 - mine]
-            other[(good < 0) & (sure >= SURE)] = 1
-            other[(good < 0) & (sure <= 1 - SURE)] = 0
+    weights = [_fit(v[~held], good[~held]) for v in views]
+    if rounds:
+        unlabelled = docs.join(known, "doc_id", "left_anti")
+        features = stored(spark, _short_features(unlabelled, telling), "features")
+    for _ in range(rounds):
+        scales = [_fit(_logit(v, w)[held, None], good[held]) for v, w in zip(views, weights)]
+        lessons = _lessons(features, weights, scales)
+        for i, (curve, slope, n) in enumerate(lessons):
+            own = _step_sums(views[i][~held], good[~held], weights[i])
+            weight = min(1.0, (~held).sum() / max(n, 1))
+            weights[i] = _step(weights[i], own[0] + weight * curve, own[1] + weight * slope)
     both = np.column_stack([_logit(v, w) for v, w in zip(views, weights)])
     return QualityModel(telling, *weights, _fit(both[held], good[held]))
 
@@ -192,6 +252,6 @@ def run_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents and tell which are kept."""
     docs = documents(spark, folder)
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
-    model = train(docs, good_labels(labels))
+    model = train(spark, docs, good_labels(labels))
     return (docs.select("doc_id", score_documents(docs, model).alias("score"))
             .withColumn("kept", F.col("score") >= 0.5))

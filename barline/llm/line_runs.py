@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barline.llm.storage import documents, stored
+from barline.llm.storage import computed, documents, stored
 
 RUN = 3
 WORDS = 50
@@ -77,14 +77,15 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, run: int = RUN,
     """The documents with what is left of their ``text``, and ``n_lines`` and ``n_removed``."""
     removed = repeated_lines(spark, docs, run, words).withColumnsRenamed(
         {"doc_id": "_id", "repeated": "_repeated"})
-    left = F.array_except(F.sequence(F.lit(0), F.size(_lines()) - 1), "_repeated")
-    kept = F.array_join(F.transform(left, lambda i: _lines()[i]), "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_repeated")
+    kept = F.array_join(F.transform(left, lambda i: F.col("_lines")[i]), "\n")
     found = F.col("_repeated").isNotNull()
     return (docs.join(removed, docs["doc_id"].cast("long") == removed["_id"], "left")
-            .withColumns({"n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(_lines())),
+            .select("*", computed(_lines()).alias("_lines"))
+            .withColumns({"n_lines": F.coalesce(F.size("_lines"), F.lit(0)),
                           "n_removed": F.when(found, F.size("_repeated")).otherwise(0),
                           "text": F.when(found, kept).otherwise(F.col("text"))})
-            .drop("_id", "_repeated"))
+            .drop("_id", "_repeated", "_lines"))
 
 
 def run_line_runs(spark: SparkSession, folder: str) -> DataFrame:

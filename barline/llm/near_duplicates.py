@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barline.llm.storage import documents, stored
+from barline.llm.storage import Scratch, documents, stored
 from barline.llm.words import hash_words, mix, slices, window_hashes
 
 SHINGLE = 5
@@ -202,17 +202,20 @@ def components(spark: SparkSession, nodes: DataFrame, links: DataFrame) -> DataF
 
 
 def several_components(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows (bucket, doc_id, component_id) of buckets with more than one component."""
+    """The rows (bucket, doc_id, component_id) of buckets with more than one component. Buckets of
+    two documents are settled: their only pair was compared with the first centre."""
     member = buckets.join(groups, "doc_id")
     mixed = (member.groupBy("bucket").agg(F.min("component_id").alias("x"),
-                                          F.max("component_id").alias("y"))
-             .where("x < y").select("bucket"))
+                                          F.max("component_id").alias("y"),
+                                          F.count(F.lit(1)).alias("n"))
+             .where("x < y and n > 2").select("bucket"))
     return member.join(mixed, "bucket").select("bucket", "doc_id", "component_id")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Every document with ``n_shingles``, its ``component_id`` and whether it is ``kept``."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    scratch = Scratch(spark)
     profiles = stored(spark, docs.mapInArrow(
         _profile, "doc_id bigint, n_shingles bigint, key bigint, check bigint, "
                   "signature binary"), "profiles")
@@ -223,7 +226,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
                     .select("doc_id", "n_shingles", "signature").dropDuplicates(["doc_id"]), "chosen")
     buckets = chosen.select("doc_id", "signature").mapInArrow(_bands, "doc_id bigint, bucket bigint")
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    buckets = stored(spark, buckets.join(shared.select("bucket"), "bucket"), "buckets")
+    buckets = scratch.store(buckets.join(shared.select("bucket"), "bucket"), "buckets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are links, by signatures first and then by full sets."""
@@ -231,16 +234,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
             return table.select(F.col("doc_id").alias(name),
                                 F.col(column).alias(f"{'sign' if column == 'signature' else 'set'}"
                                                     f"_{name}"))
-        likely = stored(spark, pairs.distinct().join(side(chosen, "a", "signature"), "a")
+        likely = scratch.store(pairs.distinct().join(side(chosen, "a", "signature"), "a")
                         .join(side(chosen, "b", "signature"), "b")
                         .mapInArrow(_likely(percent), "a bigint, b bigint"), "likely")
         needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = stored(spark, docs.join(needed, "doc_id", "left_semi")
+        sets = scratch.store(docs.join(needed, "doc_id", "left_semi")
                       .mapInArrow(_sets, "doc_id bigint, shingles binary")
                       .dropDuplicates(["doc_id"]), "sets")
-        return stored(spark, likely.join(side(sets, "a", "shingles"), "a")
-                      .join(side(sets, "b", "shingles"), "b")
-                      .mapInArrow(_confirmed(percent), "a bigint, b bigint"), "confirmed")
+        links = stored(spark, likely.join(side(sets, "a", "shingles"), "a")
+                       .join(side(sets, "b", "shingles"), "b")
+                       .mapInArrow(_confirmed(percent), "a bigint, b bigint"), "confirmed")
+        scratch.drop(likely, sets)
+        return links
 
     def ordered(a: str, b: str) -> list:
         return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
@@ -254,8 +259,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
         pairs = star if pairs is None else pairs.union(star)
     links = confirmed(pairs)
     groups = stored(spark, components(spark, chosen.select("doc_id"), links), "groups")
-    unsettled = stored(spark, several_components(buckets, groups), "unsettled")
-    singles = stored(spark, docs.join(unsettled.select("doc_id").distinct(), "doc_id", "left_semi")
+    unsettled = scratch.store(several_components(buckets, groups), "unsettled")
+    scratch.drop(buckets)
+    singles = scratch.store(docs.join(unsettled.select("doc_id").distinct(), "doc_id", "left_semi")
                      .dropDuplicates(["doc_id"])
                      .mapInArrow(_single_shingles, "doc_id bigint, shingle bigint"), "single-shingles")
     star = (unsettled.join(typical_centres(unsettled, singles), "bucket")
@@ -267,7 +273,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
             .join(chosen.select("doc_id", "n_shingles"), "doc_id"))
     across = (rare_meetings(spark, singles, stored(spark, rest, "open"), percent)
               .select(*ordered("a", "b")))
-    groups = components(spark, chosen.select("doc_id"), links.union(confirmed(across)))
+    links = links.union(confirmed(across))
+    scratch.drop(unsettled, singles)
+    groups = components(spark, chosen.select("doc_id"), links)
     ends = classes.join(groups.withColumnRenamed("doc_id", "first"), "first")
     return (profiles.drop("signature").join(ends, same, "left")
             .select("doc_id", "n_shingles",

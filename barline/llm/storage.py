@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barline.session import new_work_dir
 
@@ -40,5 +41,11 @@ class Scratch:
         self._made = [m for m in self._made if all(m[0] is not t for t in tables)]
 
 
+def computed(column: Column) -> Column:
+    """A column that is computed once for each row. Spark would repeat its expression inside a
+    lambda for every element there; it does not move one through this generator."""
+    return F.explode(F.array(column))
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")

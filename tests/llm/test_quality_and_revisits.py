@@ -20,14 +20,14 @@ def test_cotraining_on_held_out_documents(spark):
     rows += [(900, None, None, None, None), (901, "", None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, source string, lang string, score string")
     known = spark.createDataFrame([x for x in labels if x[0] < 600], "doc_id int, good boolean")
-    model = cotraining.train(docs, known)
+    model = cotraining.train(spark, docs, known)
     got = {r.doc_id: r.p for r in docs.select(
         "doc_id", cotraining.score_documents(docs, model).alias("p")).collect()}
     truth = dict(labels)
     held = [i for i in range(600, 900) if truth[i] is not None]
     assert sum((got[i] >= 0.5) == truth[i] for i in held) >= 0.95 * len(held)
     assert 0 <= got[900] <= 1 and got[900] == got[901]
-    assert cotraining.train(docs, known.where("good")) is None
+    assert cotraining.train(spark, docs, known.where("good")) is None
 
 
 def test_revisits(spark):

@@ -289,6 +289,27 @@ def test_spread_replacements_do_not_hide_a_passage(spark):
     assert {(r.doc_id, r.item_id, r.first_word) for r in found} == {(1, 1, 0), (2, 2, 0), (3, 3, 0)}
 
 
+def test_long_text_of_common_phrases(spark):
+    """A made-up text with thousands of phrases that a benchmark item begins with, and the item."""
+    item = "one two three four five " + " ".join(f"w{i}" for i in range(15))
+    text = " ".join(f"one two three four five {i % 97}" for i in range(16_000))
+    docs = spark.createDataFrame([(1, f"{text} {item} end"), (2, text)], "doc_id bigint, text string")
+    found = contamination.find_leaks(spark, docs, spark.createDataFrame(
+        [(7, item)], "item_id bigint, text string")).collect()
+    assert [tuple(r) for r in found] == [(1, 7, 96_000, 1.0)]
+
+
+def test_long_texts_keep_their_other_lines(spark):
+    lines = [f"line {i} of a made-up text" for i in range(30_000)]
+    other = [f"another {i}" for i in range(30_000)]
+    other[500:600] = lines[500:600]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(other))],
+                                 "doc_id bigint, text string")
+    got = {r["doc_id"]: r for r in line_runs.remove_repeated_lines(spark, docs).collect()}
+    assert got[1]["text"] == "\n".join(lines) and got[2]["n_removed"] == 100
+    assert got[2]["text"] == "\n".join(other[:500] + other[600:])
+
+
 def test_fingerprints(spark, docs, texts):
     text = texts[5]
     grams = {}
