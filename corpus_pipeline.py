@@ -20,7 +20,7 @@ LIKENESS_PERCENT = 80
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the co-trained classifier takes for junk or toxic."""
     labels = cotraining.good_labels(spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet"))
-    model = cotraining.train(docs, labels)
+    model = cotraining.train(spark, docs, labels)
     return docs.where(cotraining.score_documents(docs, model) >= 0.5)
 
 
