@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barline.llm.storage import documents, stored
-from barline.llm.tokens import PieceTokenizer
+from barline.llm.tokens import piece_tokenizer
 from barline.llm.words import slices
 
 CAPACITY = 1024
@@ -82,7 +82,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        coder, part = PieceTokenizer(tokenizer), TaskContext.get().partitionId()
+        coder, part = piece_tokenizer(tokenizer), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             for rows in slices(batch, "text"):

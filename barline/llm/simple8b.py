@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barline.llm.storage import documents
-from barline.llm.tokens import PieceTokenizer
+from barline.llm.tokens import piece_tokenizer
 from barline.llm.words import slices
 from barline.session import new_work_dir
 
@@ -107,7 +107,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer: str, end_
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        coder, part, segment = PieceTokenizer(tokenizer), TaskContext.get().partitionId(), 0
+        coder, part, segment = piece_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in slices(batch, "text"):
                 texts = rows.column("text").fill_null("").to_pylist()

@@ -4,11 +4,16 @@ Natural text repeats its words, and byte-pair tokenizers never merge across the
 run of white space. So a text whose words are parted by single blanks is cut there, each
 distinct piece is encoded once by the library, and the ids of a batch are gathered from the
 pieces by array indexing. Any other text goes to the library whole. Both give the same ids.
+
+A Python worker keeps its pieces from one task to the next. When they become too many, it
+forgets those that it used least.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
+from functools import cache
 
 import numpy as np
 
@@ -18,8 +23,8 @@ MAX_PIECES = 400_000
 class _Pieces(dict):
     """Piece to number; unknown pieces get the next number and wait to be encoded."""
 
-    def __init__(self):
-        super().__init__()
+    def __init__(self, pieces: Iterable[str] = ()):
+        super().__init__((p, i) for i, p in enumerate(pieces))
         self.waiting: list[str] = []
 
     def __missing__(self, piece: str) -> int:
@@ -36,12 +41,26 @@ class PieceTokenizer:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
         self.pieces = _Pieces()
         self.ids = np.zeros(1 << 20, np.int32)
         self.ends = np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int64)
+
+    def _forget(self) -> None:
+        """Keep the half of the pieces that were used most."""
+        keep = np.sort(np.argsort(-self.uses, kind="stable")[:MAX_PIECES // 2])
+        names = list(self.pieces)
+        self.pieces = _Pieces(names[i] for i in keep)
+        self.ids = self._gather(keep)
+        self.ends = np.concatenate(([0], np.cumsum(self.ends[keep + 1] - self.ends[keep])))
+        self.uses = self.uses[keep] // 2
+
+    def _gather(self, numbers: np.ndarray) -> np.ndarray:
+        """The ids of some pieces, one piece after the other."""
+        begin, end = self.ends[numbers], self.ends[numbers + 1]
+        sizes = end - begin
+        shift = begin - (np.cumsum(sizes) - sizes)
+        return self.ids[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))]
 
     def _learn(self) -> None:
         """Encode the pieces that wait. A piece begins with its blank: a mark for the start
@@ -75,17 +94,24 @@ class PieceTokenizer:
             numbers.append(np.fromiter(map(self.pieces.__getitem__, parts), np.int64, len(parts)))
         if self.pieces.waiting:
             self._learn()
+        used = [part for part in numbers if part is not None]
+        counts = np.bincount(np.concatenate(used), minlength=len(self.pieces)) if used else self.uses
+        counts[:len(self.uses)] += self.uses if used else 0
+        self.uses = counts
         rest, out = iter(whole), []
         closing = np.array([] if end_id is None else [end_id], np.int32)
         for part in numbers:
             if part is None:
                 out.append(np.array(next(rest), np.int32))
             else:
-                begin, end = self.ends[part], self.ends[part + 1]
-                sizes = end - begin
-                shift = begin - (np.cumsum(sizes) - sizes)
-                out.append(self.ids[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))])
+                out.append(self._gather(part))
             out.append(closing)
         lengths = np.fromiter(map(len, out), np.int64, len(out)).reshape(-1, 2).sum(axis=1)
         starts = np.concatenate((np.zeros(1, np.int64), np.cumsum(lengths)))
         return (np.concatenate(out) if out else np.zeros(0, np.int32)), starts
+
+
+@cache
+def piece_tokenizer(path: str) -> PieceTokenizer:
+    """The tokenizer of this Python worker for a file."""
+    return PieceTokenizer(path)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from barline.llm import (contamination, fingerprints, licences, line_runs, near_duplicates, packing,
-                         repeated_passages, simple8b)
+                         repeated_passages, simple8b, tokens)
 from barline.llm.tokens import PieceTokenizer
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -64,6 +64,15 @@ def test_pieces_give_the_library_ids(texts, name):
         assert ids[starts[i]:starts[i + 1]].tolist() == exact
 
 
+def test_forgotten_pieces_do_not_change_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_PIECES", 40)
+    coder = tokens.PieceTokenizer(f"{TOKENIZERS}/byte_bpe_50k.json")
+    for turn in range(6):
+        text = " ".join(f"word{i % 60}x{turn // 2}" for i in range(turn * 7, 90))
+        assert coder.encode([text])[0].tolist() == coder.library.encode(text).ids
+        assert len(coder.uses) == len(coder.pieces) == len(coder.ends) - 1 <= 20 + 60 * 2
+
+
 def test_simple8b_round_trip():
     draw = np.random.default_rng(3)
     for n in (0, 1, 1023, 1024, 5000):
