@@ -8,43 +8,46 @@ values. ``delivery_id`` and ``symbol`` pass through unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barline import schemas as S
-from barline.functions.dates import coerce_trade_date
+from barline.functions.dates import coerce_trade_date, strict_iso_date
 from barline.functions.payload import payload_json
 from barline.functions.values import coerce_price, coerce_volume
 
 NORMALIZED_COLUMNS = ["delivery_id", "symbol", "trade_date", "open_price", "high_price",
                       "low_price", "close_price", "volume", "source", "raw_payload"]
 
-# Vendor frame headers and the landed column each maps to. `Date` wins over `Datetime`.
+# Vendor headers of the measures, and the landed column of each.
 VENDOR_HEADERS = {"Open": "open", "High": "high", "Low": "low", "Close": "close",
                   "Adj Close": "adj_close", "Volume": "volume"}
 
 
+def landed_columns(cell: Callable[[str], Column]) -> list[Column]:
+    """Day and measures of a vendor line in the landed layout; ``cell`` gives the cell under a
+    header. A cell that cannot be read becomes NULL and spoils nothing else. The time of day and
+    the zone behind a ``Date`` do not count."""
+    def day(header: str) -> Column:
+        return strict_iso_date(F.regexp_replace(F.trim(cell(header).cast("string")), "[ T].*$", ""))
+
+    return [day("Date").alias("bar_date"),
+            F.when(day("Datetime").isNotNull(), cell("Datetime").try_cast("timestamp_ntz"))
+            .alias("bar_ts"),
+            *(cell(header).try_cast("double").alias(name) for header, name in VENDOR_HEADERS.items())]
+
+
 def from_vendor_frame(df: DataFrame, symbol: str | None = None) -> DataFrame:
-    """Rename a vendor-style frame (``Date`` or ``Datetime``, ``Open`` ... ``Volume``) to the
+    """Bring a vendor-style frame (``Date`` or ``Datetime``, ``Open`` ... ``Volume``) into the
     landed line layout, discarding other columns. Missing measures become NULL."""
-    cols = set(df.columns)
-    out = []
-    if "delivery_id" in cols:
-        out.append(F.col("delivery_id").cast("bigint"))
-    else:
-        out.append(F.lit(None).cast("bigint").alias("delivery_id"))
-    if "symbol" in cols:
-        out.append(F.col("symbol"))
-    else:
-        out.append(F.lit(symbol).cast("string").alias("symbol"))
-    out.append((F.col("Date").cast("date") if "Date" in cols else F.lit(None).cast("date"))
-               .alias("bar_date"))
-    out.append((F.col("Datetime").cast("timestamp_ntz") if "Datetime" in cols and "Date" not in cols
-                else F.lit(None).cast("timestamp_ntz")).alias("bar_ts"))
-    for header, name in VENDOR_HEADERS.items():
-        src = header if header in cols else (name if name in cols else None)
-        out.append((F.col(f"`{src}`").cast("double") if src else F.lit(None).cast("double")).alias(name))
-    return df.select(*out)
+    def cell(header: str, otherwise: str | None = None) -> Column:
+        name = next((n for n in (header, VENDOR_HEADERS.get(header)) if n in df.columns), None)
+        return F.col(f"`{name}`") if name else F.lit(otherwise).cast("string")
+
+    return df.select(cell("delivery_id").cast("bigint").alias("delivery_id"),
+                     cell("symbol", symbol).alias("symbol"), *landed_columns(cell))
 
 
 def normalize_bars(lines: DataFrame) -> DataFrame:
