@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from barline.operators import deliveries as D
 from barline.operators import inspect as I
 from barline.operators.normalize import normalize_bars
-from barline.session import apply_job_settings
+from barline.session import apply_job_settings, new_work_dir
 from barline.sources import tables
+from barline.sources.sinks import materialize_table
 
 
 def normalized_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,9 +37,19 @@ def run_delivery_window_parse(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_delivery_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deliveries rejected whole before loading, with the first reason."""
+    """Deliveries rejected whole before loading, with the first reason. They are put in quarantine:
+    the list and all landed lines of these deliveries are stored side by side."""
     apply_job_settings(spark)
-    return D.rejections(validated(spark, tables_dir))
+    return quarantine(validated(spark, tables_dir), tables.vendor_bars(spark, tables_dir),
+                      new_work_dir(spark, "delivery_rejections"))
+
+
+def quarantine(checked: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+    """Store the rejected deliveries and their lines below ``folder``; returns the list."""
+    rejected = materialize_table(D.rejections(checked), f"{folder}/rejected")
+    materialize_table(lines.join(rejected.select("delivery_id"), "delivery_id", "left_semi"),
+                      f"{folder}/rejected_lines")
+    return rejected
 
 
 def run_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Jobs that look back over the runs: versions of raw bars, where published bars came from, and
-retries of runs that failed their audit."""
+"""Jobs that look back over the runs: versions of raw bars, where published bars came from,
+retries of runs that failed their audit, and the withdrawal of a run's publish."""
 
 from __future__ import annotations
 
 import dataclasses
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,13 @@ from barline.operators import quality as Q
 from barline.operators.history import bar_versions
 from barline.operators.replay import scope_cells
 from barline.plans.loading import publish_rows, valid_with_bars
-from barline.plans.runs import RunsResult, apply_runs
+from barline.plans.runs import RunsResult, apply_runs, publish_runs
 from barline.session import (apply_job_settings, new_work_dir, run_timestamp, timestamp_literal)
 from barline.sources import tables
 from barline.sources.sinks import materialize_table
+from barline.sources.store import BarTable, month_of
+
+log = logging.getLogger(__name__)
 
 
 def run_raw_bar_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,5 +97,41 @@ def run_retry_failed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     result = apply_runs(tables.raw_bars(spark, tables_dir), tables.published_bars(spark, tables_dir),
                         validated, bars, keep)
-    return retry_failed_runs(spark, keep(result.raw, "raw_bars"), result.published,
-                             keep(result.runs, "runs"), folder).published
+    retried = retry_failed_runs(spark, keep(result.raw, "raw_bars"), result.published,
+                                keep(result.runs, "runs"), folder)
+    again = keep(retried.failed_again, "failed_again")
+    log.warning("%d runs failed their audit again; their rules are in %s",
+                again.select("run_id").distinct().count(), f"{folder}/failed_again")
+    return retried.published
+
+
+def withdraw_run(table: BarTable, published_before: DataFrame, result: RunsResult,
+                 run_id: int) -> None:
+    """Give the published ``table``, which holds the outcome of all runs of ``result``, what it would
+    hold if one run had not published. ``published_before`` is the table before all runs. Cells that
+    a later run published stay. The withdrawal is one switch of the table, and is not repeated."""
+    tag = f"withdraw-{run_id}"
+    if table.committed(tag) is not None:
+        return
+    cells = result.published_cells.where(F.col("run_id") == run_id).select(*S.KEY)
+    others = result.passing.where(F.col("run_id") != run_id)
+    earlier = publish_runs(published_before, result.states, others)[0].join(cells, S.KEY, "left_semi")
+    months = [r[0] for r in cells.select(month_of().alias("m")).distinct().collect()]
+    table.replace_cells(cells, earlier, sorted(months), tag)
+
+
+def run_withdraw_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all runs, then withdraw the one that most published rows come from."""
+    apply_job_settings(spark)
+    folder = new_work_dir(spark, "withdraw_run")
+    validated, bars = valid_with_bars(spark, tables_dir)
+    published = tables.published_bars(spark, tables_dir)
+    result = apply_runs(tables.raw_bars(spark, tables_dir), published, validated, bars,
+                        lambda df, name: materialize_table(df, f"{folder}/{name}"))
+    table = BarTable(spark, f"{folder}/published_bars", "published")
+    table.create(result.published, check=False)
+    most = (result.published_from.groupBy("run_id").count()
+            .orderBy(F.desc("count"), "run_id").first())
+    if most is not None:
+        withdraw_run(table, published, result, most["run_id"])
+    return table.read()

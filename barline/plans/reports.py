@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barline.operators import analysis as A
 from barline.operators import deliveries as D
 from barline.operators import inspect as I
+from barline.operators.backfill import backfill_windows
 from barline.operators.correlation import commodity_correlation
 from barline.operators.models import violating_model_rows
 from barline.operators.normalize import normalize_bars
 from barline.operators.quality import RAW_SUITE, violating_rows
 from barline.operators.scope import Scope, apply_scope
+from barline.plans.loading import run_raw_load_deliveries
 from barline.session import apply_job_settings
 from barline.sources import tables
 
@@ -174,3 +177,79 @@ SELECT a.commodity AS commodity_a, b.commodity AS commodity_b, count(*) AS days,
 FROM daily a JOIN daily b ON a.trade_date = b.trade_date AND a.commodity < b.commodity
 GROUP BY ALL HAVING count(*) >= 2
 """
+
+
+def run_backfill_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The windows to request again, judged on the raw table after all deliveries are loaded."""
+    return backfill_windows(tables.instruments(spark, tables_dir),
+                            run_raw_load_deliveries(spark, tables_dir))
+
+
+def run_period_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly and monthly bars of the published table."""
+    apply_job_settings(spark)
+    return A.period_bars(tables.published_bars(spark, tables_dir))
+
+
+PERIOD_BARS_SQL = """
+WITH periods AS (SELECT *, unnest(['week', 'month']) AS period FROM published_bars)
+SELECT symbol, period, CAST(date_trunc(period, trade_date) AS DATE) AS start_date,
+       arg_min(open_price, trade_date) FILTER (NOT isnan(open_price)) AS open_price,
+       max(high_price) FILTER (NOT isnan(high_price)) AS high_price,
+       min(low_price) FILTER (NOT isnan(low_price)) AS low_price,
+       arg_max(close_price, trade_date) FILTER (NOT isnan(close_price)) AS close_price,
+       CAST(sum(volume) AS BIGINT) AS volume, count(*) AS days
+FROM periods GROUP BY ALL
+"""
+
+
+def run_commodity_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily index of every commodity over the published history."""
+    apply_job_settings(spark)
+    return A.commodity_index(tables.published_bars(spark, tables_dir),
+                             tables.instruments(spark, tables_dir))
+
+
+COMMODITY_INDEX_SQL = """
+WITH r AS (
+  SELECT symbol, trade_date,
+         close_price / lag(close_price) OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS r
+  FROM published_bars WHERE close_price > 0 AND isfinite(close_price)
+), daily AS (
+  SELECT commodity, trade_date, count(*) AS members, avg(r) AS daily_return
+  FROM r JOIN instruments USING (symbol) WHERE r IS NOT NULL GROUP BY ALL
+)
+SELECT *, 100 * product(1 + daily_return) OVER (PARTITION BY commodity ORDER BY trade_date)
+          AS index_level
+FROM daily
+"""
+
+
+def run_suspect_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw bars that pass every audit rule and still look wrong."""
+    apply_job_settings(spark)
+    return A.suspect_bars(tables.raw_bars(spark, tables_dir))
+
+
+SUSPECT_BARS_SQL = """
+WITH sound AS (
+  SELECT * FROM raw_bars
+  WHERE symbol IS NOT NULL AND trade_date IS NOT NULL AND raw_payload IS NOT NULL
+    AND close_price >= 0.01 AND NOT isnan(close_price) AND coalesce(volume, 0) >= 0
+  QUALIFY count(*) OVER (PARTITION BY symbol, trade_date) = 1
+), near AS (
+  SELECT *, median(close_price) OVER w AS median_close, list(close_price) OVER w AS closes FROM sound
+  WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING)
+), known AS (
+  SELECT *, CASE WHEN NOT isnan(open_price) THEN open_price END AS o,
+         CASE WHEN NOT isnan(high_price) THEN high_price END AS h,
+         CASE WHEN NOT isnan(low_price) THEN low_price END AS l
+  FROM near
+)
+SELECT symbol, trade_date, 'range' AS reason, close_price, median_close FROM known
+WHERE h < l OR o > h OR close_price > h OR o < l OR close_price < l
+UNION ALL
+SELECT symbol, trade_date, 'spike', close_price, median_close FROM known
+WHERE abs(close_price - median_close) > 8 * list_aggregate(
+  [abs(c - median_close) FOR c IN closes], 'median')
+"""

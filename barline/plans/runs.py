@@ -42,8 +42,10 @@ class RunsResult:
     audits: DataFrame         # run_id plus the ten rule results, per complete run
     runs: DataFrame           # how every run ended, columns as in RUN_REPORT_SCHEMA
     raw_cells: DataFrame      # (symbol, trade_date) cells whose raw row was replaced
-    published_cells: DataFrame  # cells whose published row was replaced
+    published_cells: DataFrame  # cells whose published row was replaced, and the run_id that did
     published_from: DataFrame   # run_id and delivery_id of each row that a run published
+    states: DataFrame         # each complete run's scope as raw held it when the run ended
+    passing: DataFrame        # the runs that passed their audit, in the order of ``t``
 
 
 def run_positions(validated: DataFrame) -> DataFrame:
@@ -53,6 +55,20 @@ def run_positions(validated: DataFrame) -> DataFrame:
                                         F.col("run_id").alias("run_order")))
 
 
+def publish_runs(published: DataFrame, states: DataFrame,
+                 passing: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Publish the scopes of ``passing`` runs one after another. Returns the published table, the
+    cells that they replaced with the run that did so last, and the rows that those runs put there."""
+    last_run = (scope_cells(passing, F.col("t")).groupBy(*S.KEY)
+                .agg(F.max(F.struct("t", "query_id")).alias("_last"))
+                .select(*S.KEY, F.col("_last.query_id").alias("query_id"),
+                        F.col("_last.t.run_landed").alias("published_at")))
+    replaced = states.join(last_run, ["query_id", *S.KEY], "inner")
+    after = published.join(last_run.select(*S.KEY), S.KEY, "left_anti").unionByName(
+        replaced.select(*S.PUBLISHED_COLUMNS[:-1], "published_at"))
+    return after, last_run.select(*S.KEY, F.col("query_id").alias("run_id")), replaced
+
+
 def apply_runs(raw: DataFrame, published: DataFrame, validated: DataFrame, bars: DataFrame,
                materialize=None) -> RunsResult:
     """Apply every run of ``validated`` in order to ``raw`` and ``published``.
@@ -82,15 +98,7 @@ def apply_runs(raw: DataFrame, published: DataFrame, validated: DataFrame, bars:
     verdict = audits.groupBy("run_id").agg(F.min(F.col("success").cast("int")).alias("_ok"),
                                            F.max("element_count").alias("_rows"))
     passing = complete.join(verdict.where(F.col("_ok") == 1).select("run_id"), "run_id", "left_semi")
-    pub_cells = scope_cells(passing, F.col("t"))
-    last_run = pub_cells.groupBy(*S.KEY).agg(
-        F.max(F.struct("t", "query_id")).alias("_last")) \
-        .select(*S.KEY, F.col("_last.query_id").alias("query_id"),
-                F.col("_last.t.run_landed").alias("published_at"))
-    replaced = states.join(last_run, ["query_id", *S.KEY], "inner")
-    new_rows = replaced.select(*S.PUBLISHED_COLUMNS[:-1], "published_at")
-    published_after = published.join(last_run.select(*S.KEY), S.KEY, "left_anti") \
-        .unionByName(new_rows)
+    published_after, published_cells, replaced = publish_runs(published, states, passing)
 
     ended = validated.groupBy("run_id").agg(
         F.max("landed_at").alias("landed_at"),
@@ -102,5 +110,6 @@ def apply_runs(raw: DataFrame, published: DataFrame, validated: DataFrame, bars:
         F.when(F.col("_ok") == 1, F.col("_rows")).otherwise(0).cast("bigint").alias("published_rows"),
         F.when(F.col("_ok") == 1, F.col("landed_at")).alias("published_at"))
     return RunsResult(raw_after, published_after, audits, report, deciding.select(*S.KEY),
-                      last_run.select(*S.KEY),
-                      replaced.select(*S.KEY, F.col("query_id").alias("run_id"), "delivery_id"))
+                      published_cells,
+                      replaced.select(*S.KEY, F.col("query_id").alias("run_id"), "delivery_id"),
+                      states, passing)
