@@ -36,7 +36,7 @@ def run_stream_daily_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame
     step that published rows; returns the final snapshot."""
     apply_job_settings(spark)
     ws = open_tables(spark, tables_dir, "stream_daily_snapshot")
-    path = f"{ws.folder}/fct_daily_snapshot"
+    path = f"{ws.folder}/snapshot_bars"
     materialize_table(M.daily_snapshot(ws.published.read()), path)
 
     def rebuild(_published_rows: int) -> None:

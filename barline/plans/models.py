@@ -19,8 +19,8 @@ from barline.sources import tables
 from barline.sources.sinks import materialize_table, materialize_view
 from barline.sources.store import BarTable
 
-STAGING_VIEW = "stg_commodities"
-METRICS_VIEW = "int_volatility_metrics"
+STAGING_VIEW = "staged_bars"
+METRICS_VIEW = "band_metrics"
 
 # The snapshot mart stated in SQL over the published table: the fused 20-row frame with
 # metrics blanked while it is short.
@@ -109,7 +109,7 @@ def run_daily_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily snapshot mart, rebuilt in full as a stored table."""
     apply_job_settings(spark)
     snapshot = M.daily_snapshot(tables.published_bars(spark, tables_dir))
-    return materialize_table(snapshot, f"{new_work_dir(spark, 'daily_snapshot')}/fct_daily_snapshot")
+    return materialize_table(snapshot, f"{new_work_dir(spark, 'daily_snapshot')}/snapshot_bars")
 
 
 def run_model_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +147,7 @@ def run_refresh_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_job_settings(spark)
     published = tables.published_bars(spark, tables_dir)
     folder = new_work_dir(spark, "refresh_models")
-    return refresh_models(spark, published, published.count(), f"{folder}/fct_daily_snapshot")
+    return refresh_models(spark, published, published.count(), f"{folder}/snapshot_bars")
 
 
 # ---- incremental snapshot refresh --------------------------------------------------------
@@ -213,7 +213,7 @@ def run_incremental_snapshot_refresh(spark: SparkSession, tables_dir: str) -> Da
     from barline.plans.loading import PUBLISH_END, PUBLISH_START, open_tables, publish_scope
     apply_job_settings(spark)
     ws = open_tables(spark, tables_dir, "incremental_snapshot_refresh", ("published",))
-    snap = snapshot_table(spark, f"{ws.folder}/fct_daily_snapshot")
+    snap = snapshot_table(spark, f"{ws.folder}/snapshot_bars")
     snap.create(M.daily_snapshot(ws.published.read()), check=False)
     scope = Scope.of(PUBLISH_START, PUBLISH_END, None)
     publish_scope(ws.raw_rows(), ws.published, scope)
