@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,10 @@ from barline.operators import analysis as A
 from barline.operators import deliveries as D
 from barline.operators import inspect as I
 from barline.operators.backfill import backfill_windows
+from barline.operators.backtest import band_trades
 from barline.operators.correlation import commodity_correlation
-from barline.operators.models import violating_model_rows
+from barline.operators.forecast import volatility_forecast
+from barline.operators.models import daily_snapshot, violating_model_rows
 from barline.operators.normalize import normalize_bars
 from barline.operators.quality import RAW_SUITE, violating_rows
 from barline.operators.scope import Scope, apply_scope
@@ -20,6 +24,7 @@ from barline.sources import tables
 
 # The scope used by the scoped reports: the second quarter of 2024 for the hot symbol.
 REPORT_START, REPORT_END, REPORT_SYMBOLS = "2024-04-01", "2024-06-28", ("HQX=F",)
+FORECAST_FROM = dt.date(2024, 1, 1)
 
 
 def run_rows_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,3 +258,16 @@ SELECT symbol, trade_date, 'spike', close_price, median_close FROM known
 WHERE abs(close_price - median_close) > 8 * list_aggregate(
   [abs(c - median_close) FOR c IN closes], 'median')
 """
+
+
+def run_band_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trade that the Bollinger bands would have made over the published history."""
+    apply_job_settings(spark)
+    return band_trades(daily_snapshot(tables.published_bars(spark, tables_dir)))
+
+
+def run_volatility_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The volatility that each symbol will have 20 rows later, forecast from 2024 on with a model
+    that learns from the years before."""
+    apply_job_settings(spark)
+    return volatility_forecast(daily_snapshot(tables.published_bars(spark, tables_dir)), FORECAST_FROM)
