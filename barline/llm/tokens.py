@@ -4,6 +4,8 @@ Natural text repeats its words, and byte-pair tokenizers never merge across the
 run of white space. So a text whose words are parted by single blanks is cut there, each
 distinct piece is encoded once by the library, and the ids of a batch are gathered from the
 pieces by array indexing. Any other text goes to the library whole. Both give the same ids.
+Plain words are encoded many at a time, and "word." takes the ids of "word" and of "." where the
+tokenizer parts them.
 
 A Python worker keeps its pieces from one task to the next. When they become too many, it
 forgets those that it used least.
@@ -12,12 +14,17 @@ forgets those that it used least.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable
 from functools import cache
+from itertools import chain
 
 import numpy as np
 
 MAX_PIECES = 400_000
+WORDS_AT_ONCE = 50
+# Latin-1 letters only: none of them becomes more than a letter when a tokenizer normalises it.
+WORD = re.compile(r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+")
 
 
 class _Pieces(dict):
@@ -41,41 +48,89 @@ class PieceTokenizer:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
+        self.marks = {m: self.library.encode(m, add_special_tokens=False).ids[0]
+                      for m in ".,;:!?" if self._parts(f"ab{m}", 2)}
+        self.parts_stops = self._parts("ab. cd", 3)
         self.pieces = _Pieces()
-        self.ids = np.zeros(1 << 20, np.int32)
-        self.ends = np.zeros(1, np.int64)
-        self.uses = np.zeros(0, np.int64)
+        self.ids, self.used = np.zeros(1 << 20, np.int32), 0
+        # Where in ``ids`` those of each piece begin, how many they are, and how often it occurred.
+        self.begins, self.sizes, self.uses = (np.zeros(0, np.int64) for _ in range(3))
+
+    def _parts(self, text: str, count: int) -> bool:
+        """Whether the tokenizer cuts a text into so many parts before it looks for tokens."""
+        cutter = self.library.pre_tokenizer
+        return cutter is not None and len(cutter.pre_tokenize_str(text)) == count
 
     def _forget(self) -> None:
         """Keep the half of the pieces that were used most."""
         keep = np.sort(np.argsort(-self.uses, kind="stable")[:MAX_PIECES // 2])
         names = list(self.pieces)
         self.pieces = _Pieces(names[i] for i in keep)
-        self.ids = self._gather(keep)
-        self.ends = np.concatenate(([0], np.cumsum(self.ends[keep + 1] - self.ends[keep])))
+        ids, sizes = self._gather(keep), self.sizes[keep]
         self.uses = self.uses[keep] // 2
+        self.begins, self.sizes, self.used = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
+        self._store(np.arange(len(keep)), ids, sizes)
 
     def _gather(self, numbers: np.ndarray) -> np.ndarray:
         """The ids of some pieces, one piece after the other."""
-        begin, end = self.ends[numbers], self.ends[numbers + 1]
-        sizes = end - begin
-        shift = begin - (np.cumsum(sizes) - sizes)
+        sizes = self.sizes[numbers]
+        shift = self.begins[numbers] - (np.cumsum(sizes) - sizes)
         return self.ids[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))]
 
+    def _store(self, numbers: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Keep the ids of some pieces, given one piece after the other."""
+        more = np.zeros(len(self.pieces) - len(self.sizes), np.int64)
+        self.begins, self.sizes = (np.concatenate((a, more)) for a in (self.begins, self.sizes))
+        while self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
+        self.ids[self.used:self.used + len(ids)] = ids
+        self.begins[numbers] = self.used + np.cumsum(sizes) - sizes
+        self.sizes[numbers] = sizes
+        self.used += len(ids)
+
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts one after the other, and how many each has."""
+        found = [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        return (np.fromiter(chain.from_iterable(found), np.int32),
+                np.fromiter(map(len, found), np.int64, len(found)))
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for plain words with a space before each. They are encoded in lines, with a full
+        stop behind each word; no word holds the id of a full stop."""
+        lines = ["".join(f" {w}." for w in words[i:i + WORDS_AT_ONCE])
+                 for i in range(0, len(words), WORDS_AT_ONCE)]
+        ids, _ = self._encode_each(lines)
+        stops = ids == self.marks["."]
+        return ids[~stops], np.diff(np.flatnonzero(stops), prepend=-1) - 1
+
     def _learn(self) -> None:
         """Encode the pieces that wait. A piece begins with its blank: a mark for the start
         of a text (none), a line feed, or else a space that is not stored."""
-        asked = [p[1:] if p[0] == "\0" else p if p[0] == "\n" else " " + p
-                 for p in self.pieces.waiting]
-        self.pieces.waiting.clear()
-        found = [e.ids for e in self.library.encode_batch_fast(asked, add_special_tokens=False)]
-        new = np.fromiter((i for ids in found for i in ids), np.int32)
-        used = int(self.ends[-1])
-        while used + len(new) > len(self.ids):
-            self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-        self.ids[used:used + len(new)] = new
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.ends = np.concatenate((self.ends, used + np.cumsum(lengths)))
+        waiting, first = self.pieces.waiting, len(self.sizes)
+        marked = [(n, self.pieces[p[:-1]], self.marks[p[-1]])  # an unknown word joins those that wait
+                  for n, p in enumerate(tuple(waiting), first)
+                  if p and p[-1] in self.marks and WORD.fullmatch(p, 0, len(p) - 1)]
+        done = {n for n, _, _ in marked}
+        words, others = [], []
+        for n, p in enumerate(waiting, first):
+            if n not in done:
+                (words if self.parts_stops and WORD.fullmatch(p) else others).append((n, p))
+        if words:
+            numbers, texts = zip(*words)
+            self._store(np.array(numbers), *self._encode_words(texts))
+        if others:
+            numbers, texts = zip(*others)
+            self._store(np.array(numbers), *self._encode_each(
+                [p[1:] if p[0] == "\0" else p if p[0] == "\n" else " " + p for p in texts]))
+        if marked:
+            numbers, stems, marks = zip(*marked)
+            sizes = self.sizes[list(stems)] + 1
+            last = np.zeros(int(sizes.sum()), bool)
+            last[np.cumsum(sizes) - 1] = True
+            ids = np.empty(len(last), np.int32)
+            ids[last], ids[~last] = marks, self._gather(np.array(stems))
+            self._store(np.array(numbers), ids, sizes)
+        waiting.clear()
 
     def encode(self, texts: list[str], end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other (int32), and the ``len + 1`` places where

@@ -70,7 +70,7 @@ def test_forgotten_pieces_do_not_change_ids(monkeypatch):
     for turn in range(6):
         text = " ".join(f"word{i % 60}x{turn // 2}" for i in range(turn * 7, 90))
         assert coder.encode([text])[0].tolist() == coder.library.encode(text).ids
-        assert len(coder.uses) == len(coder.pieces) == len(coder.ends) - 1 <= 20 + 60 * 2
+        assert len(coder.uses) == len(coder.pieces) == len(coder.sizes) <= 20 + 60 * 2
 
 
 def test_simple8b_round_trip():
