@@ -21,7 +21,7 @@ from itertools import chain
 
 import numpy as np
 
-MAX_PIECES = 400_000
+MAX_PIECES = 800_000
 WORDS_AT_ONCE = 50
 # Latin-1 letters only: none of them becomes more than a letter when a tokenizer normalises it.
 WORD = re.compile(r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+")
@@ -107,29 +107,31 @@ class PieceTokenizer:
         """Encode the pieces that wait. A piece begins with its blank: a mark for the start
         of a text (none), a line feed, or else a space that is not stored."""
         waiting, first = self.pieces.waiting, len(self.sizes)
-        marked = [(n, self.pieces[p[:-1]], self.marks[p[-1]])  # an unknown word joins those that wait
-                  for n, p in enumerate(tuple(waiting), first)
-                  if p and p[-1] in self.marks and WORD.fullmatch(p, 0, len(p) - 1)]
-        done = {n for n, _, _ in marked}
-        words, others = [], []
-        for n, p in enumerate(waiting, first):
-            if n not in done:
-                (words if self.parts_stops and WORD.fullmatch(p) else others).append((n, p))
+        # Flat lists, since a tuple for each piece would keep the garbage collector busy.
+        marked, stems, marks, words, word_texts, others, other_texts = ([] for _ in range(7))
+        for number, piece in enumerate(waiting, first):  # grows: unknown words of marked ones join
+            if piece and piece[-1] in self.marks and WORD.fullmatch(piece, 0, len(piece) - 1):
+                marked.append(number)
+                stems.append(self.pieces[piece[:-1]])
+                marks.append(self.marks[piece[-1]])
+            elif self.parts_stops and WORD.fullmatch(piece):
+                words.append(number)
+                word_texts.append(piece)
+            else:
+                others.append(number)
+                other_texts.append(piece[1:] if piece[0] == "\0" else
+                                   piece if piece[0] == "\n" else " " + piece)
         if words:
-            numbers, texts = zip(*words)
-            self._store(np.array(numbers), *self._encode_words(texts))
+            self._store(np.array(words), *self._encode_words(word_texts))
         if others:
-            numbers, texts = zip(*others)
-            self._store(np.array(numbers), *self._encode_each(
-                [p[1:] if p[0] == "\0" else p if p[0] == "\n" else " " + p for p in texts]))
+            self._store(np.array(others), *self._encode_each(other_texts))
         if marked:
-            numbers, stems, marks = zip(*marked)
-            sizes = self.sizes[list(stems)] + 1
+            sizes = self.sizes[stems] + 1
             last = np.zeros(int(sizes.sum()), bool)
             last[np.cumsum(sizes) - 1] = True
             ids = np.empty(len(last), np.int32)
             ids[last], ids[~last] = marks, self._gather(np.array(stems))
-            self._store(np.array(numbers), ids, sizes)
+            self._store(np.array(marked), ids, sizes)
         waiting.clear()
 
     def encode(self, texts: list[str], end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
