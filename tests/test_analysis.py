@@ -1,6 +1,7 @@
 """Longer bars, indexes, suspect bars, backfill windows, withdrawals and vendor text files."""
 
 import datetime as dt
+import itertools
 
 import pandas as pd
 import pytest
@@ -47,6 +48,24 @@ def test_backfill_windows(spark):
     assert got == [("A", day[1], day[2], 1, 1), ("A", day[4], day[4], 0, 1), ("C", day[1], day[3], 3, 0)]
 
 
+def test_backfill_windows_broadcast_only_the_calendar(spark, tmp_path):
+    """The days of all instruments grow with their number and may not pass through the driver."""
+    day = dt.date(2024, 5, 2)
+    listed = materialize_table(spark.createDataFrame(
+        [("A", day, None)], "symbol string, listed_on date, delisted_on date"), str(tmp_path / "listed"))
+    raw = materialize_table(spark.range(2000).selectExpr(
+        "uuid() symbol", "date_add(date'2020-01-01', cast(id as int)) trade_date", "5D close_price",
+        "1L volume"), str(tmp_path / "raw"))
+    plan = backfill_windows(listed, raw)
+    lines = plan._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    sent = [i for i, line in enumerate(lines) if "BroadcastExchange" in line]
+    assert sent
+    for i in sent:
+        below = itertools.takewhile(lambda k: depth[k] > depth[i], range(i + 1, len(lines)))
+        assert not any("Generate" in lines[k] for k in below)
+
+
 def test_withdrawn_run_leaves_what_the_others_published(spark, sf0001):
     """Equal to never having published, run by run; a second withdrawal changes nothing."""
     folder = new_work_dir(spark, "test-withdraw")
