@@ -168,6 +168,16 @@ def test_vendor_revisions_brute_force(spark, scale):
     assert_frames_match(DP.run_vendor_revisions(spark, folder).toPandas(), e, ["symbol", "trade_date"])
 
 
+def test_vendor_revisions_deal_each_bar_once(spark):
+    """Bars are not multiplied for the counts, and are grouped only after they are dealt by day."""
+    bars = spark.createDataFrame(
+        [(1, "A", dt.date(2024, 5, 2), 5.0, dt.datetime(2024, 5, 3))],
+        "delivery_id bigint, symbol string, trade_date date, close_price double, landed_at timestamp")
+    plan = I.vendor_revisions(bars)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_empty_delivery_impact_and_freshness(spark, scale):
     folder = tables_dir(scale)
