@@ -14,6 +14,9 @@ So a whole batch of deliveries is applied with one aggregation instead of a loop
 3. equi-join the deciding deliveries to their bars on (delivery_id, trade_date), and
    anti-join the raw table on (symbol, trade_date).
 
+Days spread out from windows are many more than Spark expects from the size of the manifest, so
+they carry a hint that keeps them from being broadcast.
+
 For the state of the raw table as of many points in time at once (every run of a day's
 schedule), the as-of pick uses a window over each (symbol, day): coverage rows and
 query rows are sorted together by time, and each query row takes the last delivery seen.
@@ -27,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barline import schemas as S
+from barline.functions.payload import payload_json
 
 BAR_VALUES = ["open_price", "high_price", "low_price", "close_price", "volume", "source",
               "raw_payload"]
@@ -42,16 +46,18 @@ def deciding_deliveries(cells: DataFrame, order: Sequence[Column | str]) -> Data
     """Per (symbol, trade_date): the delivery last in ``order`` (ties by delivery_id)."""
     last = F.max(F.struct(*order, F.col("delivery_id").alias("_id")))
     return cells.groupBy(*S.KEY).agg(last.alias("_last")) \
-        .select(*S.KEY, F.col("_last._id").alias("delivery_id"))
+        .select(*S.KEY, F.col("_last._id").alias("delivery_id")).hint("merge")
 
 
 def delivered_rows(bars: DataFrame, deciding: DataFrame, stamps: DataFrame) -> DataFrame:
     """Bars of the deciding delivery of each cell, as raw rows. ``stamps`` gives each
-    delivery's ``ingested_at``."""
-    picked = bars.select("delivery_id", "trade_date", *BAR_VALUES) \
+    delivery's ``ingested_at``. The payload, which repeats a normalised bar's values, is written
+    after the joins, so that they do not move it."""
+    values = [c for c in BAR_VALUES if c != "raw_payload"]
+    picked = bars.select("delivery_id", "trade_date", F.col("symbol").alias("line_symbol"), *values) \
         .join(deciding, ["delivery_id", "trade_date"], "inner") \
         .join(stamps.select("delivery_id", "ingested_at"), "delivery_id", "inner")
-    return picked.select(*S.RAW_COLUMNS)
+    return picked.withColumn("raw_payload", payload_json("line_symbol")).select(*S.RAW_COLUMNS)
 
 
 def apply_deliveries(raw: DataFrame, valid: DataFrame, bars: DataFrame,
@@ -94,17 +100,45 @@ def as_of_deciders(coverage: DataFrame, queries: DataFrame) -> DataFrame:
         "query_id", *S.KEY, F.col("_decider").alias("delivery_id"))
 
 
+def run_deciders(runs: DataFrame, valid: DataFrame) -> DataFrame:
+    """For each (symbol, day) in the scope of a complete run, the last delivery that covered it when
+    the run ended (NULL without one): query_id, symbol, trade_date, delivery_id.
+
+    ``runs`` are applied in the order of landed_at, then run_id, and ``valid`` deliveries within
+    their run by landed_at, then delivery_id. A run's scope holds the windows of its deliveries, so
+    one row stands both for what the run loads on a day and for what it asks about it."""
+    file = F.struct("landed_at", "delivery_id", "start_date", "end_date")
+    files = valid.groupBy("run_id", "symbol").agg(F.sort_array(F.collect_list(file)).alias("files"))
+    covering = F.filter("files", lambda f: F.col("trade_date").between(f["start_date"], f["end_date"]))
+    days = (runs.select("run_id", "landed_at", "complete", "start_date", "end_date")
+            .join(files, "run_id")
+            .withColumn("trade_date", F.explode(F.sequence("start_date", "end_date")))
+            .withColumn("covering", covering)
+            .select(F.col("run_id").alias("query_id"), "landed_at", "complete", *S.KEY,
+                    F.get("covering", F.size("covering") - 1)["delivery_id"].alias("delivery_id")))
+    applied = Window.partitionBy(*S.KEY).orderBy("landed_at", "query_id") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (days.withColumn("delivery_id", F.last("delivery_id", ignorenulls=True).over(applied))
+            .where("complete").select("query_id", *S.KEY, "delivery_id").hint("merge"))
+
+
 def states_as_of(raw: DataFrame, bars: DataFrame, deciders: DataFrame) -> DataFrame:
     """Raw rows of each query cell as of its time: the deciding delivery's bar when one
     covers the cell, else the original raw row with a NULL ``delivery_id`` (either may be
-    absent)."""
-    from_bars = deciders.where(F.col("delivery_id").isNotNull()) \
-        .join(bars.select("delivery_id", "trade_date", *BAR_VALUES), ["delivery_id", "trade_date"], "inner") \
-        .select("query_id", *S.KEY, "delivery_id", *BAR_VALUES)
-    from_raw = deciders.where(F.col("delivery_id").isNull()) \
-        .join(raw.select(*S.KEY, *BAR_VALUES), S.KEY, "inner") \
-        .select("query_id", *S.KEY, "delivery_id", *BAR_VALUES)
-    return from_bars.unionByName(from_raw)
+    absent). The payload, most of a row's size, is only marked: empty text where there is one."""
+    marked = [F.when(F.col(c).isNotNull(), F.lit("")).alias(c) if c == "raw_payload" else c
+              for c in BAR_VALUES]
+    # Both kinds of rows are looked up in one join, so that the deciders are made once.
+    rows = bars.select("delivery_id", F.lit(None).cast("string").alias("raw_symbol"), "trade_date", *marked) \
+        .where("delivery_id is not null") \
+        .unionByName(raw.where("symbol is not null").select(
+            F.lit(None).cast("bigint").alias("delivery_id"), F.col("symbol").alias("raw_symbol"),
+            "trade_date", *marked)).alias("rows")
+    asked = deciders.withColumn("raw_symbol", F.when(F.col("delivery_id").isNull(), F.col("symbol"))) \
+        .hint("merge").alias("asked")
+    same = [F.col(f"asked.{c}").eqNullSafe(F.col(f"rows.{c}")) for c in ("delivery_id", "raw_symbol")]
+    return asked.join(rows, [*same, F.col("asked.trade_date") == F.col("rows.trade_date")]) \
+        .select("query_id", "symbol", "asked.trade_date", "asked.delivery_id", *BAR_VALUES)
 
 
 def scope_cells(runs: DataFrame, time: Column) -> DataFrame:

@@ -48,7 +48,9 @@ def run_published_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_job_settings(spark)
     validated, bars = valid_with_bars(spark, tables_dir)
     published = tables.published_bars(spark, tables_dir)
-    result = apply_runs(tables.raw_bars(spark, tables_dir), published, validated, bars)
+    folder = new_work_dir(spark, "published_lineage")
+    result = apply_runs(tables.raw_bars(spark, tables_dir), published, validated, bars,
+                        lambda df, name: materialize_table(df, f"{folder}/{name}"))
     return published_lineage(published, result, tables.deliveries(spark, tables_dir))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barline.operators import models as M
 from barline.plans.loading import Workspace, open_tables, valid_with_bars
 from barline.plans.runs import RunsResult, apply_runs
-from barline.session import apply_job_settings
+from barline.session import apply_job_settings, new_work_dir
 from barline.sources import tables
 from barline.sources.sinks import materialize_table
 from barline.streaming.ingest import RunIngestor, drain
@@ -49,9 +49,10 @@ def run_stream_daily_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _all_runs(spark: SparkSession, tables_dir: str) -> RunsResult:
     apply_job_settings(spark)
+    folder = new_work_dir(spark, "all_runs")
     validated, bars = valid_with_bars(spark, tables_dir)
     return apply_runs(tables.raw_bars(spark, tables_dir), tables.published_bars(spark, tables_dir),
-                      validated, bars)
+                      validated, bars, lambda df, name: materialize_table(df, f"{folder}/{name}"))
 
 
 def run_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from barline import schemas as S
 from barline.operators import deliveries as D
 from barline.operators import quality as Q
-from barline.operators.replay import (as_of_deciders, deciding_deliveries, delivered_rows,
-                                      scope_cells, states_as_of, window_cells)
+from barline.operators.replay import (deciding_deliveries, delivered_rows, run_deciders, scope_cells,
+                                      states_as_of, window_cells)
 
 
 RUN_REPORT_SCHEMA = ("run_id bigint, landed_at timestamp, start_date date, end_date date, "
@@ -59,10 +59,10 @@ def publish_runs(published: DataFrame, states: DataFrame,
                  passing: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Publish the scopes of ``passing`` runs one after another. Returns the published table, the
     cells that they replaced with the run that did so last, and the rows that those runs put there."""
-    last_run = (scope_cells(passing, F.col("t")).groupBy(*S.KEY)
+    last_run = (scope_cells(passing, F.col("landed_at")).groupBy(*S.KEY)
                 .agg(F.max(F.struct("t", "query_id")).alias("_last"))
                 .select(*S.KEY, F.col("_last.query_id").alias("query_id"),
-                        F.col("_last.t.run_landed").alias("published_at")))
+                        F.col("_last.t").alias("published_at")).hint("merge"))
     replaced = states.join(last_run, ["query_id", *S.KEY], "inner")
     after = published.join(last_run.select(*S.KEY), S.KEY, "left_anti").unionByName(
         replaced.select(*S.PUBLISHED_COLUMNS[:-1], "published_at"))
@@ -74,8 +74,11 @@ def apply_runs(raw: DataFrame, published: DataFrame, validated: DataFrame, bars:
     """Apply every run of ``validated`` in order to ``raw`` and ``published``.
 
     ``materialize`` (DataFrame, name) -> DataFrame may store an intermediate result to cut
-    lineage; the per-run states feed both the audits and the publish."""
+    lineage; the per-run states feed both the audits and the publish. Without it, large tables are
+    shuffled again for each use."""
     keep = materialize or (lambda df, name: df)
+    validated = keep(validated.select("delivery_id", "run_id", "symbol", "start_date", "end_date",
+                                      "landed_at", "bar_rows", "reason"), "run_deliveries")
     runs = run_positions(validated)
     valid = D.valid_deliveries(validated).join(runs.select("run_id", "t"), "run_id", "inner")
     cells = window_cells(valid, carry=["t", "landed_at"])
@@ -86,10 +89,7 @@ def apply_runs(raw: DataFrame, published: DataFrame, validated: DataFrame, bars:
         .unionByName(delivered_rows(bars, deciding, stamps))
 
     complete = runs.where(F.col("complete"))
-    coverage = cells.select(*S.KEY, "delivery_id", "t",
-                            F.struct("landed_at", "delivery_id").alias("tie"))
-    queries = scope_cells(complete, F.col("t"))
-    states = keep(states_as_of(raw, bars, as_of_deciders(coverage, queries)), "run_states")
+    states = keep(states_as_of(raw, bars, run_deciders(runs, valid)), "run_states")
     # Scope cells are built from each run's own symbols, so the in-set rule counts 0 rows.
     suite = list(Q.RAW_SUITE) + [Q.in_set_rule(())]
     audits = keep(Q.evaluate(states.withColumnRenamed("query_id", "run_id"), suite,

@@ -1,4 +1,6 @@
+import datetime as dt
 import re
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from barline.plans.runs import apply_runs
 from barline.operators import deliveries as D
 from barline.operators import models as M
 from barline.operators.normalize import normalize_bars
+from barline.operators.replay import BAR_VALUES, run_deciders, states_as_of
 from barline.sources import tables
 from barline.streaming.ingest import drain
 from tests.conftest import tables_dir
@@ -174,3 +177,20 @@ def test_failures_are_those_of_runs_that_did_not_pass(spark, sf0001):
     failed = outcomes[outcomes["complete"] & outcomes["passed"].eq(False)]
     assert set(failures["run_id"]) == set(failed["run_id"])
     assert ((outcomes["published_rows"] > 0) == outcomes["passed"].eq(True)).all()
+
+
+def test_states_carry_no_payload(spark):
+    """Made-up run: one delivery sends the first of two days; raw keeps its bar of neither day."""
+    day = [dt.date(2024, 5, d) for d in (2, 3)]
+    landed = dt.datetime(2024, 5, 4)
+    runs = spark.createDataFrame([(7, landed, True, day[0], day[1])], "run_id bigint, landed_at timestamp,"
+                                 "complete boolean, start_date date, end_date date")
+    valid = spark.createDataFrame([(7, "A", landed, 1, day[0], day[1])], "run_id bigint, symbol string,"
+                                  "landed_at timestamp, delivery_id bigint, start_date date, end_date date")
+    values = (1.0, 1.0, 1.0, 1.0, 5, "s", "{}")
+    columns = ", ".join(f"{c} {t}" for c, t in zip(BAR_VALUES, ["double"] * 4 + ["bigint"] + ["string"] * 2))
+    bars = spark.createDataFrame([(1, day[0], *values)], f"delivery_id bigint, trade_date date, {columns}")
+    raw = spark.createDataFrame([("A", d, *values) for d in day], f"symbol string, trade_date date, {columns}")
+    states = states_as_of(raw, bars, run_deciders(runs, valid))
+    assert [(r.query_id, r.trade_date, r.delivery_id, r.raw_payload) for r in states.collect()] == [
+        (7, day[0], 1, "")]
