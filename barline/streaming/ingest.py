@@ -32,17 +32,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barline import schemas as S
+from barline.functions.payload import payload_json
 from barline.operators import deliveries as D
-from barline.operators.normalize import NORMALIZED_COLUMNS, normalize_bars
+from barline.operators.normalize import normalize_bars
 from barline.plans.runs import RUN_REPORT_SCHEMA, apply_runs
 from barline.sources.store import MONTH, BarTable, month_of
 
+# Without the payload, which repeats the values and is written when they are loaded.
 NORMALIZED_SCHEMA = T.StructType([
     T.StructField("delivery_id", T.LongType()), T.StructField("symbol", T.StringType()),
     T.StructField("trade_date", T.DateType()), T.StructField("open_price", T.DoubleType()),
     T.StructField("high_price", T.DoubleType()), T.StructField("low_price", T.DoubleType()),
     T.StructField("close_price", T.DoubleType()), T.StructField("volume", T.LongType()),
-    T.StructField("source", T.StringType()), T.StructField("raw_payload", T.StringType()),
+    T.StructField("source", T.StringType()),
 ])
 AUDIT_SCHEMA = ("run_id bigint, rule_no int, rule string, column_name string, "
                 "element_count bigint, unexpected_count bigint, success boolean")
@@ -142,7 +144,8 @@ class RunIngestor:
             (stored.select("delivery_id", MONTH).distinct().write.mode("overwrite")
              .parquet(f"{self.state}/bar_months/arrival={number}"))
 
-        return self._land(normalize_bars(lines).select(*NORMALIZED_COLUMNS), "bars", keep, trigger)
+        return self._land(normalize_bars(lines).select(*NORMALIZED_SCHEMA.fieldNames()), "bars", keep,
+                          trigger)
 
     def _arrived(self, name: str, schema: str | T.StructType) -> DataFrame:
         return self.spark.read.schema(_with(schema, "arrival bigint")).parquet(f"{self.state}/{name}")
@@ -153,7 +156,7 @@ class RunIngestor:
     def landed_bars(self, months: Iterable[str], upto: int) -> DataFrame:
         """The stored bar lines of some months, as of an arrival. Other months are not read."""
         return (self._bars().where(F.col(MONTH).isin(list(months)) & (F.col("arrival") <= upto))
-                .select(*NORMALIZED_COLUMNS))
+                .select(*NORMALIZED_SCHEMA.fieldNames()))
 
     # ---- committed state -------------------------------------------------------------------
     def _read(self, name: str, schema: str) -> DataFrame:
@@ -227,7 +230,8 @@ class RunIngestor:
         todo = manifest.join(meeting, "run_id", "left_semi")
         months = _month_list(seen.join(todo.select("delivery_id"), "delivery_id", "left_semi"))
         bars = keep(self.landed_bars(months, upto[1])
-                    .join(todo.select("delivery_id"), "delivery_id", "left_semi"), "bars")
+                    .join(todo.select("delivery_id"), "delivery_id", "left_semi"), "bars") \
+            .withColumn("raw_payload", payload_json())
         validated = keep(D.validate_deliveries(todo, bars), "validated")
         result = apply_runs(self._within(self.base_raw, needed),
                             self._within(self.base_published, needed), validated, bars, keep)

@@ -128,6 +128,7 @@ def test_arrivals_in_any_order_equal_sequential(spark, sf0001, tmp_path):
     assert_frames_match(ingestor.processed_runs().select(*whole.columns).toPandas(),
                         whole.toPandas(), ["run_id"])
     assert ingestor.step() is False
+    assert "raw_payload" not in ingestor.landed_bars(["2024-05"], 1).columns
     plan = ingestor.landed_bars(["2024-05"], 1)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^]]*trade_month[^]]*2024-05", plan)
 
