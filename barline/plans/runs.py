@@ -55,14 +55,16 @@ def run_positions(validated: DataFrame) -> DataFrame:
                                         F.col("run_id").alias("run_order")))
 
 
-def publish_runs(published: DataFrame, states: DataFrame,
-                 passing: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def publish_runs(published: DataFrame, states: DataFrame, passing: DataFrame,
+                 keep=lambda df, name: df) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Publish the scopes of ``passing`` runs one after another. Returns the published table, the
-    cells that they replaced with the run that did so last, and the rows that those runs put there."""
+    cells that they replaced with the run that did so last, and the rows that those runs put there.
+    ``keep`` may store the cells, which all three need."""
     last_run = (scope_cells(passing, F.col("landed_at")).groupBy(*S.KEY)
                 .agg(F.max(F.struct("t", "query_id")).alias("_last"))
                 .select(*S.KEY, F.col("_last.query_id").alias("query_id"),
-                        F.col("_last.t").alias("published_at")).hint("merge"))
+                        F.col("_last.t").alias("published_at")))
+    last_run = keep(last_run, "published_cells_of_runs").hint("merge")
     replaced = states.join(last_run, ["query_id", *S.KEY], "inner")
     after = published.join(last_run.select(*S.KEY), S.KEY, "left_anti").unionByName(
         replaced.select(*S.PUBLISHED_COLUMNS[:-1], "published_at"))
@@ -98,7 +100,7 @@ def apply_runs(raw: DataFrame, published: DataFrame, validated: DataFrame, bars:
     verdict = audits.groupBy("run_id").agg(F.min(F.col("success").cast("int")).alias("_ok"),
                                            F.max("element_count").alias("_rows"))
     passing = complete.join(verdict.where(F.col("_ok") == 1).select("run_id"), "run_id", "left_semi")
-    published_after, published_cells, replaced = publish_runs(published, states, passing)
+    published_after, published_cells, replaced = publish_runs(published, states, passing, keep)
 
     ended = validated.groupBy("run_id").agg(
         F.max("landed_at").alias("landed_at"),
