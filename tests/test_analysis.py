@@ -110,3 +110,12 @@ def test_vendor_texts(spark, tmp_path):
     assert {r["line"] for r in got.quarantine.collect()} == {"A,2024-02-30,1,1,1,1,1,1", "3,later,B", "2024"}
     assert {(r.symbol, r.trade_date.day, r.close_price, r.volume) for r in got.bars.collect()} == {
         ("A", 2, 1.75, 10), ("A", 3, None, None), ("B,1", 6, 2.5, None)}
+
+
+def test_vendor_texts_in_shared_folders(spark, tmp_path):
+    """Many files may lie in one folder. These are made up for the test."""
+    for name, close in (("0/delivery_id=1", 1), ("0/delivery_id=-2", 2), ("1/delivery_id=3", 3)):
+        (tmp_path / f"files/{name}.csv").parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / f"files/{name}.csv").write_text(f"symbol,Date,Close\nA,2024-05-02,{close}\n")
+    got = take_in(spark, str(tmp_path / "files"), str(tmp_path / "out"))
+    assert {(r.delivery_id, r.close_price) for r in got.bars.collect()} == {(1, 1), (-2, 2), (3, 3)}
