@@ -35,6 +35,7 @@ SURE = 0.97
 TELLING = 600
 STEM = 4
 _COLUMNS = ["text", "source", "lang"]
+_SHORT = ["style", "words", "page"]
 
 
 def _present(texts: pa.Array) -> list[np.ndarray]:
@@ -119,20 +120,34 @@ class QualityModel:
 
 
 def _short_features(docs: DataFrame, telling: np.ndarray) -> DataFrame:
-    """Both views of every document, as bytes of 32-bit numbers."""
+    """Both views of every document, small enough to be shuffled in place of its text: style as
+    bytes of 32-bit numbers, what occurs or not as bits."""
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, "text"):
                 texts = rows.column("text").fill_null("")
-                views = (text_view(texts, telling),
-                         _metadata(rows.column("source"), rows.column("lang"), texts))
+                text = text_view(texts, telling)
+                style = text[:, :text.shape[1] - len(telling)]
+                page = _metadata(rows.column("source"), rows.column("lang"), texts)
+                views = (style.astype("<f4"), np.packbits(text[:, style.shape[1]:] > 0, axis=1),
+                         np.packbits(page > 0, axis=1))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([v.tobytes() for v in view.astype("<f4")], pa.binary())
-                     for view in views], ["text", "page"])
-    return docs.mapInArrow(features, "text binary, page binary")
+                    [rows.column("doc_id"), *(pa.array([v.tobytes() for v in view], pa.binary())
+                                              for view in views)], ["doc_id", *_SHORT])
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(features, f"doc_id {doc_id}, " + ", ".join(f"{c} binary" for c in _SHORT))
 
 
-def _lessons(features: DataFrame, weights: list[np.ndarray],
+def _views(batch: pa.RecordBatch, telling: int) -> list[np.ndarray]:
+    """The text and page views of rows made by ``_short_features``."""
+    style, words, page = (np.frombuffer(b"".join(batch.column(c).to_pylist()), kind)
+                          .reshape(batch.num_rows, -1)
+                          for c, kind in zip(_SHORT, ("<f4", np.uint8, np.uint8)))
+    return [np.column_stack((style, np.unpackbits(words, axis=1, count=telling))).astype(float),
+            np.unpackbits(page, axis=1).astype(float)]
+
+
+def _lessons(features: DataFrame, telling: int, weights: list[np.ndarray],
              scales: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, int]]:
     """What all documents of which one view is sure teach the other: curvature and slope of its
     loss, and their number. Each task sends one row for each view."""
@@ -141,8 +156,7 @@ def _lessons(features: DataFrame, weights: list[np.ndarray],
         for batch in batches:
             if not batch.num_rows:
                 continue
-            views = [np.frombuffer(b"".join(batch.column(c).to_pylist()), "<f4")
-                     .reshape(batch.num_rows, -1).astype(float) for c in ("text", "page")]
+            views = _views(batch, telling)
             for mine in (0, 1):
                 good = _logit(_logit(views[mine], weights[mine])[:, None], scales[mine])
                 sure = np.abs(good) >= np.log(SURE / (1 - SURE))
@@ -188,11 +202,13 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, labelled: int
     views = [text, page]
     weights = [_fit(v[~held], good[~held]) for v in views]
     if rounds:
-        unlabelled = docs.join(known, "doc_id", "left_anti")
-        features = stored(spark, _short_features(unlabelled, telling), "features")
+        # Texts stay where they are: labelled documents are left out once their features are made.
+        # Labels can be as many as documents, too many to broadcast.
+        features = stored(spark, _short_features(docs, telling)
+                          .join(known.hint("merge"), "doc_id", "left_anti").select(*_SHORT), "features")
     for _ in range(rounds):
         scales = [_fit(_logit(v, w)[held, None], good[held]) for v, w in zip(views, weights)]
-        lessons = _lessons(features, weights, scales)
+        lessons = _lessons(features, len(telling), weights, scales)
         for i, (curve, slope, n) in enumerate(lessons):
             own = _step_sums(views[i][~held], good[~held], weights[i])
             weight = min(1.0, (~held).sum() / max(n, 1))

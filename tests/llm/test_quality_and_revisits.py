@@ -3,6 +3,9 @@
 import datetime as dt
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from barline.llm import cotraining, revisits
 
 
@@ -30,6 +33,19 @@ def test_cotraining_on_held_out_documents(spark):
     assert cotraining.train(spark, docs, known.where("good")) is None
 
 
+def test_short_features_hold_both_views(spark):
+    """They are shuffled in place of the texts, so they must be small and lose nothing."""
+    rows = [(1, "Some Text, with 3 words", "x", "en"), (2, None, None, None), (3, "words " * 900, "y", "de")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string, lang string")
+    texts = pa.array([r[1] or "" for r in rows])
+    telling = np.unique(np.concatenate(cotraining._present(texts)))
+    short = cotraining._short_features(docs, telling).orderBy("doc_id").select(*cotraining._SHORT).toArrow()
+    assert short.nbytes < 500
+    text, page = cotraining._views(short.combine_chunks().to_batches()[0], len(telling))
+    np.testing.assert_allclose(text, cotraining.text_view(texts, telling), rtol=1e-6)
+    assert (page == cotraining._metadata(*(pa.array([r[i] for r in rows]) for i in (2, 3)), texts)).all()
+
+
 def test_revisits(spark):
     """Made-up captures of two pages, one of them captured on several days."""
     t = dt.datetime(2024, 5, 1, 12)
