@@ -36,6 +36,11 @@ BAR_VALUES = ["open_price", "high_price", "low_price", "close_price", "volume",
               "raw_payload"]
 
 
+def payload_mark() -> Column:
+    """Empty text where a row has a payload, which is most of its size; enough to audit it."""
+    return F.when(F.col("raw_payload").isNotNull(), F.lit("")).alias("raw_payload")
+
+
 def window_cells(valid: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per calendar day of each valid delivery's window."""
     return valid.select("delivery_id", "symbol", *carry,
@@ -125,9 +130,8 @@ def run_deciders(runs: DataFrame, valid: DataFrame) -> DataFrame:
 def states_as_of(raw: DataFrame, bars: DataFrame, deciders: DataFrame) -> DataFrame:
     """Raw rows of each query cell as of its time: the deciding delivery's bar when one
     covers the cell, else the original raw row with a NULL ``delivery_id`` (either may be
-    absent). The payload, most of a row's size, is only marked: empty text where there is one."""
-    marked = [F.when(F.col(c).isNotNull(), F.lit("")).alias(c) if c == "raw_payload" else c
-              for c in BAR_VALUES]
+    absent). The payload is only marked."""
+    marked = [payload_mark() if c == "raw_payload" else c for c in BAR_VALUES]
     # Both kinds of rows are looked up in one join, so that the deciders are made once.
     rows = bars.select("delivery_id", F.lit(None).cast("string").alias("raw_symbol"), "trade_date", *marked) \
         .where("delivery_id is not null") \

@@ -13,7 +13,7 @@ from barline import schemas as S
 from barline.operators import deliveries as D
 from barline.operators import quality as Q
 from barline.operators.history import bar_versions
-from barline.operators.replay import scope_cells
+from barline.operators.replay import payload_mark, scope_cells
 from barline.plans.loading import publish_rows, valid_with_bars
 from barline.plans.runs import RunsResult, apply_runs, publish_runs
 from barline.session import (apply_job_settings, new_work_dir, run_timestamp, timestamp_literal)
@@ -89,7 +89,8 @@ def retry_failed_runs(spark: SparkSession, raw: DataFrame, published: DataFrame,
 
 
 def run_retry_failed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all runs, then retry those whose audit failed; returns the published table."""
+    """Apply all runs, then retry those whose audit failed; returns the published table. Neither
+    audits nor publishing need the text of a payload, so raw rows go through without it."""
     apply_job_settings(spark)
     folder = new_work_dir(spark, "retry_failed_runs")
     validated, bars = valid_with_bars(spark, tables_dir)
@@ -97,9 +98,12 @@ def run_retry_failed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     def keep(df: DataFrame, name: str) -> DataFrame:
         return materialize_table(df, f"{folder}/{name}")
 
-    result = apply_runs(tables.raw_bars(spark, tables_dir), tables.published_bars(spark, tables_dir),
-                        validated, bars, keep)
-    retried = retry_failed_runs(spark, keep(result.raw, "raw_bars"), result.published,
+    def light(raw: DataFrame) -> DataFrame:
+        return raw.withColumn("raw_payload", payload_mark())
+
+    result = apply_runs(light(tables.raw_bars(spark, tables_dir)),
+                        tables.published_bars(spark, tables_dir), validated, bars, keep)
+    retried = retry_failed_runs(spark, keep(light(result.raw), "audited_bars"), result.published,
                                 keep(result.runs, "runs"), folder)
     again = keep(retried.failed_again, "failed_again")
     log.warning("%d runs failed their audit again; their rules are in %s",

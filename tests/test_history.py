@@ -11,6 +11,7 @@ from barline.operators import quality as Q
 from barline.operators.correlation import commodity_correlation
 from barline.operators.history import bar_versions
 from barline.operators.models import model_tests, violating_model_rows
+from barline.operators.replay import payload_mark
 from barline.plans import history, reports
 from barline.plans.deliveries import run_normalize_vendor_bars
 from barline.plans.loading import run_raw_load_deliveries
@@ -111,3 +112,8 @@ def test_correlation_of_an_unchanging_return_is_null(spark):
     got = commodity_correlation(bars, listed).withColumn("r", F.round("correlation", 9)).collect()
     assert {(r.commodity_a, r.commodity_b): (r.days, r.r) for r in got} == {
         ("a", "b"): (3, None), ("a", "c"): (3, -1.0), ("b", "c"): (3, None)}
+
+
+def test_payload_mark_keeps_only_whether_there_is_one(spark):
+    rows = spark.createDataFrame([(1, "long text"), (2, ""), (3, None)], "id int, raw_payload string")
+    assert {tuple(r) for r in rows.select("id", payload_mark()).collect()} == {(1, ""), (2, ""), (3, None)}
