@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barline.llm.storage import Scratch, documents, stored
@@ -66,31 +66,43 @@ def least_matches(percent: int) -> np.ndarray:
     return np.array(needed)
 
 
+def band_keys(signs: np.ndarray) -> np.ndarray:
+    """For each signature, a row of ``signs``, one key for each of its bands."""
+    rows = signs.reshape(-1, BANDS, ROWS).astype(np.uint64)
+    key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
+    for i in range(ROWS):
+        key = mix(key * np.uint64(31) + rows[:, :, i])
+    return key
+
+
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    """One list of 64-bit values for each part."""
+    ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate(parts).view(np.int64))
+
+
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch, "text", 1 << 20):
-            sizes, keys, checks, signs = [], [], [], []
+            sizes, keys, checks, bands = [], [], [], []
             for s in shingle_sets(rows.column("text")):
                 sizes.append(len(s))
                 keys.append(np.uint64(s.sum(dtype=np.uint64)).astype(np.int64))
                 checks.append(np.uint64(mix(s).sum(dtype=np.uint64)).astype(np.int64))
-                signs.append(signature(s).tobytes() if len(s) else None)
+                bands.append(band_keys(signature(s))[0] if len(s) else s)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.array(checks, pa.int64()), pa.array(signs, pa.binary())],
-                ["doc_id", "n_shingles", "key", "check", "signature"])
+                 pa.array(checks, pa.int64()), _lists(bands)],
+                ["doc_id", "n_shingles", "key", "check", "bands"])
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        signs = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32)
-        rows = signs.reshape(-1, BANDS, ROWS).astype(np.uint64)
-        key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
-        for i in range(ROWS):
-            key = mix(key * np.uint64(31) + rows[:, :, i])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(batch.column("doc_id").to_numpy(), BANDS)),
-             pa.array(key.ravel().view(np.int64))], ["doc_id", "bucket"])
+        for rows in slices(batch, "text", 1 << 20):
+            found = list(shingle_sets(rows.column("text")))
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id"), pa.array([signature(s).tobytes() for s in found], pa.binary()),
+                 _lists(found)], ["doc_id", "signature", "shingles"])
 
 
 def _likely(percent: int):
@@ -99,7 +111,7 @@ def _likely(percent: int):
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32)
-                    .reshape(-1, BANDS * ROWS) for c in ("sign_a", "sign_b"))
+                    .reshape(-1, BANDS * ROWS) for c in ("signature_a", "signature_b"))
             alive, equal = np.arange(len(a)), np.zeros(len(a), np.int64)
             for i, least in enumerate(needed):
                 part = slice(i * BATCH, (i + 1) * BATCH)
@@ -109,35 +121,10 @@ def _likely(percent: int):
     return prune
 
 
-def _confirmed(percent: int):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for i in range(batch.num_rows):
-                a, b = (np.frombuffer(batch.column(c)[i].as_buffer(), np.uint64)
-                        for c in ("set_a", "set_b"))
-                both = np.sort(np.concatenate((a, b)))
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return confirm
-
-
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in slices(batch, "text"):
-            found = [s.tobytes() for s in shingle_sets(rows.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "shingles"])
-
-
-def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in slices(batch, "text"):
-            for doc_id, found in zip(rows.column("doc_id"), shingle_sets(rows.column("text"))):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(doc_id, len(found)), pa.array(found.view(np.int64))],
-                    ["doc_id", "shingle"])
+def alike(percent: int) -> Column:
+    """Whether ``shingles_a`` and ``shingles_b`` share ``percent`` of their union."""
+    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return shared * (100 + percent) >= (F.size("shingles_a") + F.size("shingles_b")) * percent
 
 
 def typical_centres(buckets: DataFrame, singles: DataFrame) -> DataFrame:
@@ -218,33 +205,37 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
     scratch = Scratch(spark)
     profiles = stored(spark, docs.mapInArrow(
         _profile, "doc_id bigint, n_shingles bigint, key bigint, check bigint, "
-                  "signature binary"), "profiles")
+                  "bands array<bigint>"), "profiles")
     same = ["n_shingles", "key", "check"]
-    classes = (profiles.where("n_shingles > 0").groupBy(*same)
-               .agg(F.min("doc_id").alias("first")))
-    chosen = stored(spark, profiles.join(classes, same).where("doc_id = first")
-                    .select("doc_id", "n_shingles", "signature").dropDuplicates(["doc_id"]), "chosen")
-    buckets = chosen.select("doc_id", "signature").mapInArrow(_bands, "doc_id bigint, bucket bigint")
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    buckets = scratch.store(buckets.join(shared.select("bucket"), "bucket"), "buckets")
+    classes = stored(spark, profiles.where("n_shingles > 0").groupBy(*same)
+                     .agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands")),
+                     "classes")
+    chosen = classes.select(F.col("first").alias("doc_id")).distinct()
+    buckets = scratch.store(
+        classes.select(F.col("first").alias("doc_id"), F.explode("bands").alias("bucket"))
+        .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("bucket")))
+        .where("n > 1").drop("n"), "buckets")
+    # Texts are long: they are looked up once, for the documents that share a bucket.
+    met = scratch.store(buckets.select("doc_id").distinct(), "met")
+    sets = scratch.store(docs.join(met, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                         .mapInArrow(_sets, "doc_id bigint, signature binary, "
+                                            "shingles array<bigint>"), "sets")
+    scratch.drop(met)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are links, by signatures first and then by full sets."""
-        def side(table: DataFrame, name: str, column: str) -> DataFrame:
-            return table.select(F.col("doc_id").alias(name),
-                                F.col(column).alias(f"{'sign' if column == 'signature' else 'set'}"
-                                                    f"_{name}"))
-        likely = scratch.store(pairs.distinct().join(side(chosen, "a", "signature"), "a")
-                        .join(side(chosen, "b", "signature"), "b")
-                        .mapInArrow(_likely(percent), "a bigint, b bigint"), "likely")
+        def with_both(pairs: DataFrame, known: DataFrame, column: str) -> DataFrame:
+            for name in "ab":
+                pairs = pairs.join(known.select(F.col("doc_id").alias(name),
+                                                F.col(column).alias(f"{column}_{name}")), name)
+            return pairs
+
+        likely = scratch.store(with_both(pairs.distinct(), sets, "signature")
+                               .mapInArrow(_likely(percent), "a bigint, b bigint"), "likely")
         needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = scratch.store(docs.join(needed, "doc_id", "left_semi")
-                      .mapInArrow(_sets, "doc_id bigint, shingles binary")
-                      .dropDuplicates(["doc_id"]), "sets")
-        links = stored(spark, likely.join(side(sets, "a", "shingles"), "a")
-                       .join(side(sets, "b", "shingles"), "b")
-                       .mapInArrow(_confirmed(percent), "a bigint, b bigint"), "confirmed")
-        scratch.drop(likely, sets)
+        links = stored(spark, with_both(likely, sets.join(needed, "doc_id", "left_semi"), "shingles")
+                       .where(alike(percent)).select("a", "b"), "confirmed")
+        scratch.drop(likely)
         return links
 
     def ordered(a: str, b: str) -> list:
@@ -258,26 +249,27 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
                 .select(*ordered("doc_id", "centre")))
         pairs = star if pairs is None else pairs.union(star)
     links = confirmed(pairs)
-    groups = stored(spark, components(spark, chosen.select("doc_id"), links), "groups")
+    groups = stored(spark, components(spark, chosen, links), "groups")
     unsettled = scratch.store(several_components(buckets, groups), "unsettled")
     scratch.drop(buckets)
-    singles = scratch.store(docs.join(unsettled.select("doc_id").distinct(), "doc_id", "left_semi")
-                     .dropDuplicates(["doc_id"])
-                     .mapInArrow(_single_shingles, "doc_id bigint, shingle bigint"), "single-shingles")
+    singles = scratch.store(
+        sets.join(unsettled.select("doc_id").distinct(), "doc_id", "left_semi")
+        .select("doc_id", F.explode("shingles").alias("shingle")), "single-shingles")
     star = (unsettled.join(typical_centres(unsettled, singles), "bucket")
             .where("doc_id <> centre").select(*ordered("doc_id", "centre")))
     links = stored(spark, links.union(confirmed(star)), "star-links")
-    groups = stored(spark, components(spark, chosen.select("doc_id"), links), "groups")
+    groups = stored(spark, components(spark, chosen, links), "groups")
     rest = (several_components(unsettled.select("bucket", "doc_id"), groups)
             .select("doc_id", "component_id").distinct()
-            .join(chosen.select("doc_id", "n_shingles"), "doc_id"))
+            .join(classes.select(F.col("first").alias("doc_id"), "n_shingles")
+                  .dropDuplicates(["doc_id"]), "doc_id"))
     across = (rare_meetings(spark, singles, stored(spark, rest, "open"), percent)
               .select(*ordered("a", "b")))
     links = links.union(confirmed(across))
-    scratch.drop(unsettled, singles)
-    groups = components(spark, chosen.select("doc_id"), links)
-    ends = classes.join(groups.withColumnRenamed("doc_id", "first"), "first")
-    return (profiles.drop("signature").join(ends, same, "left")
+    scratch.drop(unsettled, singles, sets)
+    groups = components(spark, chosen, links)
+    ends = classes.drop("bands").join(groups.withColumnRenamed("doc_id", "first"), "first")
+    return (profiles.drop("bands").join(ends, same, "left")
             .select("doc_id", "n_shingles",
                     F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("component_id") == F.col("doc_id")))

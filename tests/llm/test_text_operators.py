@@ -227,6 +227,20 @@ def test_edits_of_one_original_form_one_group(spark):
     assert [got[i] for i in range(len(texts))] == group
 
 
+def test_near_duplicates_read_texts_twice(spark, texts):
+    """Once to describe them, once to look up those that may have a near copy."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    near_duplicates.near_duplicates(spark, table.mapInArrow(counted, table.schema)).collect()
+    assert read.value == 2 * len(texts)
+
+
 def test_licences(spark):
     """The notices are usual licence lines in invented surroundings."""
     rows = [(1, "Foo. Released under the MIT License. MIT-license"), (2, None), (3, ""),
