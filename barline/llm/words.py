@@ -3,7 +3,7 @@
 A word is a run of bytes other than the space and the control characters tab to carriage
 return; other white space (a no-break space, say) belongs to words. Nothing here works word
 by word in Python: byte positions, word boundaries and hashes are numpy arrays over many
-documents at once, in spans of about a megabyte so that memory does not grow with a text.
+documents at once, in spans of a quarter of a megabyte so that memory does not grow with a text.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SPAN_BYTES = 1 << 20
+SPAN_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BASE = 0xC2B2AE3D27D4EB4F
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
