@@ -12,7 +12,7 @@ per delivery, so a day sent many times is pre-aggregated map-side before any shu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barline.functions.dates import strict_iso_date, weekdays_between
@@ -49,11 +49,33 @@ def bar_stats(bars: DataFrame) -> DataFrame:
     )
 
 
-def validate_deliveries(manifest: DataFrame, bars: DataFrame) -> DataFrame:
+def marked_bar_stats(bars: DataFrame, mask: Column) -> DataFrame:
+    """As ``bar_stats``, with the days of each delivery's bars and the ``mask`` of each bar in one
+    array, ``marks``. Days sent many times are combined before the shuffle here as well."""
+    per_delivery = bars.groupBy("delivery_id").agg(
+        F.count(F.lit(1)).alias("bar_rows"), F.collect_set(day_mark(mask)).alias("marks"),
+        F.min("trade_date").alias("first_bar_date"), F.max("trade_date").alias("last_bar_date"))
+    days = F.array_distinct(F.transform("marks", marked_day))
+    return per_delivery.withColumn("has_duplicate_day", F.col("bar_rows") > F.size(days))
+
+
+def day_mark(mask: Column) -> Column:
+    """A row's ``trade_date`` and a mask of up to 16 bits in one bigint."""
+    return F.shiftleft(F.unix_date("trade_date").cast("bigint"), 16).bitwiseOR(mask)
+
+
+def marked_day(mark: Column) -> Column:
+    """The day of a ``day_mark``, in days since 1970."""
+    return F.shiftright(mark, 16)
+
+
+def validate_deliveries(manifest: DataFrame, bars: DataFrame,
+                        stats: DataFrame | None = None) -> DataFrame:
     """Every delivery with its parsed window, bar count and the first rejection reason
-    (NULL when valid). ``bars`` are normalised bars carrying ``delivery_id``."""
+    (NULL when valid). ``bars`` are normalised bars carrying ``delivery_id``; ``stats`` are their
+    ``bar_stats`` if these are at hand, whose further columns are kept."""
     parsed = parse_windows(distinct_deliveries(manifest))
-    stats = bar_stats(bars)
+    stats = bar_stats(bars) if stats is None else stats
     joined = parsed.join(stats, "delivery_id", "left")
     out_of_window = (F.col("first_bar_date") < F.col("start_date")) | \
         (F.col("last_bar_date") > F.col("end_date"))

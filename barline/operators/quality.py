@@ -11,6 +11,7 @@ No rule has a tolerance: one unexpected row fails it.
 from __future__ import annotations
 
 import dataclasses
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,6 +41,9 @@ class Rule:
     value: object = None  # min bound, row-count floor, column set or value set
 
 
+# The rules that each row keeps or breaks by itself.
+ROW_RULES = ("not_null", "min_value", "in_set")
+
 # The stored suite for the raw table, in its order: exact column set, more than 0 rows,
 # four required columns, two lower bounds, and the compound key.
 RAW_SUITE: tuple[Rule, ...] = (
@@ -96,7 +100,33 @@ def evaluate(df: DataFrame, suite: Sequence[Rule], table_columns: Sequence[str]
     all_null_key = F.lit(True)
     for k in key:
         all_null_key = all_null_key & F.col(k).isNull()
-    dup_rows = F.when((F.col("_n") > 1) & ~all_null_key, F.col("_n")).otherwise(F.lit(0))
+    return _results(level1, suite, cols, ~all_null_key, group, groups)
+
+
+def rule_mask(df: DataFrame, suite: Sequence[Rule]) -> Column:
+    """The row-level rules that a row breaks, as a bigint with the bit at each one's number set."""
+    flags = {r.rule_no: _row_rule_flag(df, r) for r in suite}
+    return functools.reduce(Column.bitwiseOR, (
+        F.shiftleft(flag.cast("bigint"), no) for no, flag in flags.items() if flag is not None))
+
+
+def evaluate_masks(keys: DataFrame, masks: str, suite: Sequence[Rule], table_columns: Sequence[str],
+                   group: Sequence[str], groups: DataFrame) -> DataFrame:
+    """As ``evaluate``, from one row for each group and key, whose column ``masks`` is an array with
+    the ``rule_mask`` of every row of that key."""
+    def broken(no: int) -> Column:
+        return F.size(F.filter(masks, lambda m: m.bitwiseAND(F.lit(1 << no)) != 0))
+
+    counts = keys.select(*group, F.size(masks).alias("_n"), *[
+        broken(r.rule_no).alias(f"_r{r.rule_no}") for r in suite if r.rule in ROW_RULES])
+    return _results(counts, suite, table_columns, F.lit(True), list(group), groups)
+
+
+def _results(level1: DataFrame, suite: Sequence[Rule], cols: Sequence[str], has_key: Column,
+             group: list[str], groups: DataFrame | None) -> DataFrame:
+    """One row per rule and group, from the counts of each key."""
+    row_rules = [r for r in suite if r.rule in ROW_RULES]
+    dup_rows = F.when((F.col("_n") > 1) & has_key, F.col("_n")).otherwise(F.lit(0))
     level2 = level1.groupBy(*group).agg(
         F.sum("_n").alias("_rows"), F.sum(dup_rows).alias("_dup"),
         *[F.sum(f"_r{r.rule_no}").alias(f"_r{r.rule_no}") for r in row_rules])

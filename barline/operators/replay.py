@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from barline import schemas as S
 from barline.functions.payload import payload_json
+from barline.operators.deliveries import marked_day
 
 BAR_VALUES = ["open_price", "high_price", "low_price", "close_price", "volume", "source",
               "raw_payload"]
@@ -145,6 +146,54 @@ def states_as_of(raw: DataFrame, bars: DataFrame, deciders: DataFrame) -> DataFr
         .select("query_id", "symbol", "asked.trade_date", "asked.delivery_id", *BAR_VALUES)
 
 
+def run_days(runs: DataFrame, valid: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+    """Every (symbol, day) in the scope of every run, with what decides it when the run ends.
+
+    ``runs`` have run_id, landed_at, start_date, end_date and ``asked``, which is passed on;
+    ``valid`` deliveries have ``marks``, the ``day_mark`` of each bar; ``raw`` has the marks of the rows
+    that were there first, by symbol and ``month`` (its first day). The order is that of
+    ``run_deciders``. ``state`` has the last delivery that covered the day (NULL without one), its
+    landed_at, and the marks of the rows that raw then holds; it is NULL if there is nothing.
+
+    Scopes are dealt by symbol and month and only then spread out into days, which are many more."""
+    file = F.struct("landed_at", "delivery_id", "start_date", "end_date", "marks")
+    files = (valid.repartition("run_id").groupBy("run_id", "symbol")
+             .agg(F.sort_array(F.collect_list(file)).alias("files")))
+    months = F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"),
+                        F.expr("interval 1 month"))
+    within = F.filter("files", lambda f: (f["start_date"] <= F.col("end_date")) &
+                      (f["end_date"] >= F.col("start_date")))
+    scopes = (runs.select("run_id", "landed_at", "asked", "start_date", "end_date").join(files, "run_id")
+              .withColumn("month", F.explode(months))
+              .withColumns({"start_date": F.greatest("start_date", "month"),
+                            "end_date": F.least("end_date", F.last_day("month"))})
+              .withColumn("files", F.transform(within, lambda f: f.withField("marks", F.filter(
+                  f["marks"], lambda m: marked_day(m).between(F.unix_date("start_date"),
+                                                              F.unix_date("end_date")))))))
+    if raw is not None:
+        first = F.struct(F.lit(None).cast("timestamp").alias("landed_at"),
+                         F.lit(None).cast("bigint").alias("delivery_id"),
+                         F.col("month").alias("start_date"), F.last_day("month").alias("end_date"), "marks")
+        scopes = scopes.unionByName(
+            raw.select("symbol", "month", F.col("month").alias("start_date"),
+                       F.last_day("month").alias("end_date"), F.array(first).alias("files")),
+            allowMissingColumns=True)
+    covering = F.filter("files", lambda f: F.col("trade_date").between(f["start_date"], f["end_date"]))
+    so_far = Window.partitionBy("symbol", "month", "trade_date").orderBy("landed_at", "run_id") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.col("last")
+    state = F.when(last.isNotNull(), F.struct(
+        last["delivery_id"].alias("delivery_id"), last["landed_at"].alias("landed_at"),
+        F.filter(last["marks"], lambda m: marked_day(m) == F.unix_date("trade_date")).alias("marks")))
+    return (scopes.repartition("symbol", "month")
+            .withColumn("trade_date", F.explode(F.sequence("start_date", "end_date")))
+            .withColumn("covering", covering)
+            .withColumn("last", F.get("covering", F.size("covering") - 1))
+            .select("run_id", "landed_at", "asked", "symbol", "month", "trade_date", state.alias("state"))
+            .withColumn("state", F.last("state", ignorenulls=True).over(so_far))
+            .where("run_id is not null"))
+
+
 def scope_cells(runs: DataFrame, time: Column) -> DataFrame:
     """Every (symbol, day) of each run's scope: its symbols by its inclusive window."""
     return runs.select(F.col("run_id").alias("query_id"), time.alias("t"),

@@ -19,15 +19,17 @@ whose audit fails publishes nothing; neither blocks later runs.
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barline import schemas as S
+from barline.functions.payload import payload_json
 from barline.operators import deliveries as D
 from barline.operators import quality as Q
-from barline.operators.replay import (deciding_deliveries, delivered_rows, run_deciders, scope_cells,
-                                      states_as_of, window_cells)
+from barline.operators.replay import (BAR_VALUES, deciding_deliveries, delivered_rows, run_days,
+                                      run_deciders, scope_cells, states_as_of, window_cells)
 
 
 RUN_REPORT_SCHEMA = ("run_id bigint, landed_at timestamp, start_date date, end_date date, "
@@ -71,6 +73,110 @@ def publish_runs(published: DataFrame, states: DataFrame, passing: DataFrame,
     return after, last_run.select(*S.KEY, F.col("query_id").alias("run_id")), replaced
 
 
+def _verdict(audits: DataFrame) -> DataFrame:
+    """Whether each audited run passed, and how many rows its scope had."""
+    return audits.groupBy("run_id").agg(F.min(F.col("success").cast("int")).alias("_ok"),
+                                        F.max("element_count").alias("_rows"))
+
+
+def _report(validated: DataFrame, runs: DataFrame, verdict: DataFrame) -> DataFrame:
+    """How every run ended, columns as in RUN_REPORT_SCHEMA."""
+    ended = validated.groupBy("run_id").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.every(F.col("reason").isNull()).alias("complete"))
+    return ended.join(runs.select("run_id", "start_date", "end_date", "symbols"), "run_id", "left") \
+        .join(verdict, "run_id", "left").select(
+        "run_id", "landed_at", "start_date", "end_date", "symbols", "complete",
+        (F.col("_ok") == 1).alias("passed"),
+        F.when(F.col("_ok") == 1, F.col("_rows")).otherwise(0).cast("bigint").alias("published_rows"),
+        F.when(F.col("_ok") == 1, F.col("landed_at")).alias("published_at"))
+
+
+@dataclasses.dataclass
+class TablesAfter:
+    raw: DataFrame        # the raw table after every run, see ``late_payload``
+    published: DataFrame  # the published table after every run
+    audits: DataFrame     # as in RunsResult
+    runs: DataFrame       # as in RunsResult
+
+
+def late_payload() -> Column:
+    """The payload of ``TablesAfter.raw``: delivered rows get theirs, which repeats their values,
+    only when they are written, so that it is not moved."""
+    return F.when(F.col("delivered"), payload_json("line_symbol")).otherwise(F.col("raw_payload"))
+
+
+def tables_after_runs(raw: DataFrame, published: DataFrame, manifest: DataFrame, bars: DataFrame,
+                      keep: Callable[[DataFrame, str], DataFrame]) -> TablesAfter:
+    """The tables that ``apply_runs`` gives, for large tables: runs are audited on marks of their
+    bars, and the bars themselves are moved once, when it is known which of them the tables get.
+    ``keep`` stores an intermediate result."""
+    # Scope cells are built from each run's own symbols, so the in-set rule counts 0 rows.
+    suite = list(Q.RAW_SUITE) + [Q.in_set_rule(())]
+    # A delivered row has its delivery's symbol, and always a payload.
+    audited = bars.withColumns({"symbol": F.lit(""), "raw_payload": F.lit("")})
+    stats = D.marked_bar_stats(audited, Q.rule_mask(audited, suite))
+    validated = keep(D.validate_deliveries(manifest, bars, stats).select(
+        "delivery_id", "run_id", "symbol", "start_date", "end_date", "landed_at", "bar_rows", "reason",
+        F.coalesce("marks", F.array().cast("array<bigint>")).alias("marks")), "run_deliveries")
+    runs, valid = run_positions(validated), D.valid_deliveries(validated)
+
+    month = F.trunc("trade_date", "month").alias("month")
+    first = raw.where("symbol is not null and trade_date is not null").groupBy("symbol", month).agg(
+        F.collect_list(D.day_mark(Q.rule_mask(raw, suite))).alias("marks"))
+    states = run_days(runs.withColumn("asked", F.col("complete")), valid, first).where("asked")
+    audits = keep(Q.evaluate_masks(
+        states.select("run_id", F.coalesce("state.marks", F.array().cast("array<bigint>")).alias("marks")),
+        "marks", suite, S.RAW_COLUMNS, ["run_id"], runs.where("complete").select("run_id")), "run_audits")
+    verdict = _verdict(audits)
+
+    passed = runs.join(verdict.select("run_id", (F.col("_ok") == 1).alias("asked")), "run_id", "left")
+    end = F.struct("landed_at", "run_id", F.col("state.delivery_id").alias("delivery_id"),
+                   F.col("state.landed_at").alias("ingested_at"))
+    days = run_days(passed, valid.withColumn("marks", F.array().cast("array<bigint>"))) \
+        .groupBy("symbol", "month", "trade_date") \
+        .agg(F.max(end).alias("loaded"), F.max(F.when(F.col("asked"), end)).alias("published"))
+    days = keep(days.select(
+        *S.KEY, F.col("loaded.delivery_id").alias("loaded_from"), "loaded.ingested_at",
+        F.col("published").isNotNull().alias("is_published"),
+        F.col("published.delivery_id").alias("published_from"),
+        F.col("published.landed_at").alias("published_at")), "run_days")
+
+    wanted = days.withColumn("delivery_id", F.explode(F.array_distinct(F.array_compact(
+        F.array("loaded_from", "published_from"))))).select(
+        *S.KEY, "delivery_id", "ingested_at", "published_at",
+        F.col("delivery_id").eqNullSafe(F.col("loaded_from")).alias("to_raw"),
+        F.col("delivery_id").eqNullSafe(F.col("published_from")).alias("to_published"))
+    values = [c for c in BAR_VALUES if c != "raw_payload"]
+    delivered = keep(bars.select("delivery_id", "trade_date", F.col("symbol").alias("line_symbol"), *values)
+                     .join(wanted, ["delivery_id", "trade_date"]).drop("delivery_id"), "delivered")
+
+    # The days of a month fit the bits of one number, so little is moved to find the replaced rows.
+    bit = F.expr("shiftleft(1L, day(trade_date))")
+    months = days.groupBy("symbol", month).agg(
+        F.bit_or(F.when(F.col("loaded_from").isNotNull(), bit)).alias("loaded"),
+        F.bit_or(F.when(F.col("is_published"), bit)).alias("published"))
+
+    def untouched(rows: DataFrame, by: str) -> DataFrame:
+        hit = F.col("_days").bitwiseAND(bit) != 0
+        return (rows.withColumn("month", month)
+                .join(months.select("symbol", "month", F.col(by).alias("_days")), ["symbol", "month"], "left")
+                .where(~F.coalesce(hit, F.lit(False))).select(*rows.columns))
+
+    raw_after = untouched(raw, "loaded") \
+        .withColumns({"delivered": F.lit(False), "line_symbol": F.lit(None).cast("string")}) \
+        .unionByName(delivered.where("to_raw").select(
+            *S.KEY, *values, "ingested_at", "line_symbol", F.lit(None).cast("string").alias("raw_payload"),
+            F.lit(True).alias("delivered")))
+    replaced = days.where("is_published")
+    from_first = raw.select(*S.KEY, *values).join(
+        replaced.where("published_from is null").select(*S.KEY, "published_at"), S.KEY)
+    published_after = untouched(published, "published") \
+        .unionByName(delivered.where("to_published").select(*S.PUBLISHED_COLUMNS)) \
+        .unionByName(from_first.select(*S.PUBLISHED_COLUMNS))
+    return TablesAfter(raw_after, published_after, audits, _report(validated, runs, verdict))
+
+
 def apply_runs(raw: DataFrame, published: DataFrame, validated: DataFrame, bars: DataFrame,
                materialize=None) -> RunsResult:
     """Apply every run of ``validated`` in order to ``raw`` and ``published``.
@@ -97,21 +203,11 @@ def apply_runs(raw: DataFrame, published: DataFrame, validated: DataFrame, bars:
     audits = keep(Q.evaluate(states.withColumnRenamed("query_id", "run_id"), suite,
                              table_columns=S.RAW_COLUMNS, group=["run_id"],
                              groups=complete.select("run_id")), "run_audits")
-    verdict = audits.groupBy("run_id").agg(F.min(F.col("success").cast("int")).alias("_ok"),
-                                           F.max("element_count").alias("_rows"))
+    verdict = _verdict(audits)
     passing = complete.join(verdict.where(F.col("_ok") == 1).select("run_id"), "run_id", "left_semi")
     published_after, published_cells, replaced = publish_runs(published, states, passing, keep)
 
-    ended = validated.groupBy("run_id").agg(
-        F.max("landed_at").alias("landed_at"),
-        F.every(F.col("reason").isNull()).alias("complete"))
-    report = ended.join(runs.select("run_id", "start_date", "end_date", "symbols"), "run_id", "left") \
-        .join(verdict, "run_id", "left").select(
-        "run_id", "landed_at", "start_date", "end_date", "symbols", "complete",
-        (F.col("_ok") == 1).alias("passed"),
-        F.when(F.col("_ok") == 1, F.col("_rows")).otherwise(0).cast("bigint").alias("published_rows"),
-        F.when(F.col("_ok") == 1, F.col("landed_at")).alias("published_at"))
-    return RunsResult(raw_after, published_after, audits, report, deciding.select(*S.KEY),
+    return RunsResult(raw_after, published_after, audits, _report(validated, runs, verdict), deciding.select(*S.KEY),
                       published_cells,
                       replaced.select(*S.KEY, F.col("query_id").alias("run_id"), "delivery_id"),
                       states, passing)

@@ -20,7 +20,7 @@ import json
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -160,14 +160,17 @@ class BarTable:
         return apply_scope(self.read_stored(scope.months()), scope).select(*self.columns)
 
     # ---- writing -------------------------------------------------------------------------------
-    def stage(self, rows: DataFrame) -> tuple[str, list[str]]:
+    def stage(self, rows: DataFrame, late: dict[str, Column] | None = None) -> tuple[str, list[str]]:
         """Write whole months without making them visible. Returns the name of the write and the
-        months that have rows. Large months are split over several tasks, small ones share one."""
+        months that have rows. Large months are split over several tasks, small ones share one.
+        ``late`` has columns to work out, from any columns of ``rows``, after the rows are dealt."""
         write = uuid.uuid4().hex
-        (rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema],
+        more = [c for c in rows.columns if c not in self.columns] if late else []
+        (rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema], *more,
                      month_of().alias(MONTH))
          .hint("rebalance", MONTH).sortWithinPartitions(MONTH, "symbol", "trade_date")
-         .write.partitionBy(MONTH).parquet(f"{self.path}/data/write={write}"))
+         .withColumns(late or {}).select(*self.columns, MONTH)
+         .write.partitionBy(MONTH).option("compression", "zstd").parquet(f"{self.path}/data/write={write}"))
         folder, files = self._hadoop(f"data/write={write}")
         names = (f.getPath().getName() for f in files.listStatus(folder))
         return write, sorted(n.split("=")[1] for n in names if n.startswith(f"{MONTH}="))

@@ -27,15 +27,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barline import schemas as S
-from barline.functions.payload import payload_json
 from barline.operators import deliveries as D
 from barline.operators.normalize import normalize_bars
-from barline.plans.runs import RUN_REPORT_SCHEMA, apply_runs
+from barline.plans.runs import RUN_REPORT_SCHEMA, late_payload, tables_after_runs
 from barline.sources.store import MONTH, BarTable, month_of
 
 # Without the payload, which repeats the values and is written when they are loaded.
@@ -54,6 +53,7 @@ MARK_SCHEMA = ("step bigint, manifest_arrival bigint, bars_arrival bigint, "
                "published_rows bigint")
 SEEN_SCHEMA = f"delivery_id bigint, {MONTH} string"
 CELL = ["symbol", MONTH]
+USED_OF_MANIFEST = ["delivery_id", "run_id", "symbol", "window_start", "window_end", "landed_at"]
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
@@ -130,7 +130,8 @@ class RunIngestor:
     def land_manifest(self, manifest: DataFrame, trigger: dict | None = None):
         """Start the stream that stores arriving manifest rows."""
         def keep(batch: DataFrame, number: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{self.state}/manifest/arrival={number}")
+            batch.write.mode("overwrite").option("compression", "zstd").parquet(
+                f"{self.state}/manifest/arrival={number}")
 
         return self._land(manifest.select(*S.DELIVERY_SCHEMA.fieldNames()), "manifest", keep, trigger)
 
@@ -138,7 +139,7 @@ class RunIngestor:
         """Start the stream that normalises and stores arriving bar lines by month."""
         def keep(batch: DataFrame, number: int) -> None:
             (batch.withColumn(MONTH, month_of()).hint("rebalance", MONTH).write.mode("overwrite")
-             .option("partitionOverwriteMode", "static").partitionBy(MONTH)
+             .option("partitionOverwriteMode", "static").option("compression", "zstd").partitionBy(MONTH)
              .parquet(f"{self.state}/bars/arrival={number}"))
             stored = self._bars().where(F.col("arrival") == number)
             (stored.select("delivery_id", MONTH).distinct().write.mode("overwrite")
@@ -200,8 +201,7 @@ class RunIngestor:
         fresh = (arrived.where(F.col("arrival") > done[0]).select("delivery_id")
                  .union(seen.where(F.col("arrival") > done[1]).select("delivery_id")).distinct())
         number = mark.step + 1 if mark else 0
-        self._stage(number, upto, D.distinct_deliveries(arrived.drop("arrival")),
-                    seen.drop("arrival"), fresh)
+        self._stage(number, upto, arrived.select(*USED_OF_MANIFEST), seen.drop("arrival"), fresh)
         self._apply(self._last_mark())
         return True
 
@@ -209,37 +209,44 @@ class RunIngestor:
                fresh: DataFrame) -> None:
         def keep(df: DataFrame, name: str) -> DataFrame:
             path = f"{self.state}/steps/{number}/{name}"
-            df.write.mode("overwrite").parquet(path)
+            df.write.mode("overwrite").option("compression", "zstd").parquet(path)
             return self.spark.read.schema(df.schema).parquet(path)
 
-        new = keep(manifest.join(fresh, "delivery_id", "left_semi"), "new")
-        cells = keep(run_cells(manifest), "cells")
-        raw_cells = keep(_months(D.parse_windows(new).where("window_ok")).select(*CELL).distinct(),
-                         "raw_cells")
-        changed = keep(cells.join(raw_cells, CELL, "left_semi").select("run_id")
-                       .union(new.select("run_id")).distinct(), "changed")
-        published_cells = keep(cells.join(changed, "run_id", "left_semi").select(*CELL).distinct(),
-                               "published_cells")
-        # Any run over these cells may have published them last. Its audit needs every
-        # delivery that meets its scope.
-        deciding = cells.join(published_cells, CELL, "left_semi").select("run_id").distinct()
-        needed = keep(cells.join(deciding, "run_id", "left_semi").select(*CELL).distinct(), "needed")
-        meeting = (_months(D.parse_windows(manifest).where("window_ok"))
-                   .join(needed, CELL, "left_semi").select("run_id")
-                   .union(changed).distinct())
-        todo = manifest.join(meeting, "run_id", "left_semi")
-        months = _month_list(seen.join(todo.select("delivery_id"), "delivery_id", "left_semi"))
-        bars = keep(self.landed_bars(months, upto[1])
-                    .join(todo.select("delivery_id"), "delivery_id", "left_semi"), "bars") \
-            .withColumn("raw_payload", payload_json())
-        validated = keep(D.validate_deliveries(todo, bars), "validated")
-        result = apply_runs(self._within(self.base_raw, needed),
-                            self._within(self.base_published, needed), validated, bars, keep)
-        raw = self._stage_months(self.raw, result.raw, raw_cells)
-        published = self._stage_months(self.published, result.published, published_cells)
-        reports = keep(result.runs.join(changed, "run_id", "left_semi"), "reports")
-        for name, rows in (("runs", reports),
-                           ("run_audits", result.audits.join(changed, "run_id", "left_semi"))):
+        if number == 0:
+            # Every delivery is new, and the tables still have their first rows.
+            after = tables_after_runs(self.base_raw, self.base_published, manifest,
+                                      self.landed_bars(_month_list(seen), upto[1]), keep)
+            reports, audits = keep(after.runs, "reports"), after.audits
+            raw_cells = _months(D.parse_windows(manifest).where("window_ok")).select(MONTH)
+            published_cells = _months(reports.where("passed")).select(MONTH)
+        else:
+            manifest = keep(D.distinct_deliveries(manifest), "manifest")
+            new = keep(manifest.join(fresh, "delivery_id", "left_semi"), "new")
+            cells = keep(run_cells(manifest), "cells")
+            raw_cells = keep(_months(D.parse_windows(new).where("window_ok")).select(*CELL).distinct(),
+                             "raw_cells")
+            changed = keep(cells.join(raw_cells, CELL, "left_semi").select("run_id")
+                           .union(new.select("run_id")).distinct(), "changed")
+            published_cells = keep(cells.join(changed, "run_id", "left_semi").select(*CELL).distinct(),
+                                   "published_cells")
+            # Any run over these cells may have published them last. Its audit needs every
+            # delivery that meets its scope.
+            deciding = cells.join(published_cells, CELL, "left_semi").select("run_id").distinct()
+            needed = keep(cells.join(deciding, "run_id", "left_semi").select(*CELL).distinct(), "needed")
+            meeting = (_months(D.parse_windows(manifest).where("window_ok"))
+                       .join(needed, CELL, "left_semi").select("run_id")
+                       .union(changed).distinct())
+            todo = keep(manifest.join(meeting, "run_id", "left_semi"), "todo")
+            months = _month_list(seen.join(todo.select("delivery_id"), "delivery_id", "left_semi"))
+            bars = keep(self.landed_bars(months, upto[1])
+                        .join(todo.select("delivery_id"), "delivery_id", "left_semi"), "bars")
+            after = tables_after_runs(self._within(self.base_raw, needed),
+                                      self._within(self.base_published, needed), todo, bars, keep)
+            reports = keep(after.runs.join(changed, "run_id", "left_semi"), "reports")
+            audits = after.audits.join(changed, "run_id", "left_semi")
+        raw = self._stage_months(self.raw, after.raw, raw_cells, {"raw_payload": late_payload()})
+        published = self._stage_months(self.published, after.published, published_cells)
+        for name, rows in (("runs", reports), ("run_audits", audits)):
             (rows.withColumn("step", F.lit(number).cast("bigint"))
              .write.mode("overwrite").parquet(f"{self.state}/{name}/part={number}"))
         rows = reports.agg(F.coalesce(F.sum("published_rows"), F.lit(0))).first()[0]
@@ -254,14 +261,18 @@ class RunIngestor:
         return (rows.where(F.col("trade_date").between(first, F.last_day(last)))
                 .withColumn(MONTH, month_of()).join(cells, CELL, "left_semi").drop(MONTH))
 
-    def _stage_months(self, table: BarTable, after: DataFrame,
-                      cells: DataFrame) -> tuple[str, list[str], list[str]]:
+    def _stage_months(self, table: BarTable, after: DataFrame, cells: DataFrame,
+                      late: dict[str, Column] | None = None) -> tuple[str, list[str], list[str]]:
         """Stage the months of ``cells`` in full: those cells from ``after``, the others as they
-        are. Returns the name of the write, the months with rows, and all months."""
+        are; all from ``after`` if ``cells`` are whole months. Returns the name of the write, the
+        months with rows, and all months."""
         months = _month_list(cells)
-        others = table.read_stored(months).join(cells, CELL, "left_anti").select(*table.columns)
-        rows = others.unionByName(self._within(after, cells).select(*table.columns))
-        return *table.stage(rows), months
+        if "symbol" not in cells.columns:
+            rows = after.where(month_of().isin(months))
+        else:
+            others = table.read_stored(months).join(cells, CELL, "left_anti").select(*table.columns)
+            rows = self._within(after, cells).unionByName(others, allowMissingColumns=True)
+        return *table.stage(rows, late), months
 
     def _apply(self, mark) -> None:
         """Switch the tables to a committed step's staged months, unless that is done."""

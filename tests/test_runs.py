@@ -1,4 +1,5 @@
 import datetime as dt
+import pathlib
 import re
 
 import pandas as pd
@@ -12,6 +13,7 @@ from barline.plans.deliveries import run_normalize_vendor_bars
 from barline.plans.runs import apply_runs, publish_runs
 from barline.operators import deliveries as D
 from barline.operators import models as M
+from barline.operators import quality as Q
 from barline.operators.normalize import normalize_bars
 from barline.operators.replay import BAR_VALUES, run_deciders, states_as_of
 from barline.sources import tables
@@ -170,6 +172,40 @@ def test_streamed_snapshot_is_current(spark, sf0001):
                         full.select(*S.SNAPSHOT_COLUMNS).toPandas(), KEY)
 
 
+def test_step_stores_prices_once(spark, sf0001):
+    """Audits work on marks of the bars; a step copies only the bars that a table gets, and its
+    results are those of applying the runs with every row at hand."""
+    ws, ingestor = _ingestor(spark, sf0001, "test_prices_once")
+    drain(ingestor, sf0001)
+    stored = {p.name: spark.read.parquet(str(p)) for p in pathlib.Path(
+        re.sub("^file:/*", "/", ingestor.state), "steps", "0").iterdir()}
+    assert [name for name, rows in stored.items() if "close_price" in rows.columns] == ["delivered"]
+    assert "raw_payload" not in stored["delivered"].columns
+    bars = run_normalize_vendor_bars(spark, sf0001)
+    expected = apply_runs(tables.raw_bars(spark, sf0001), tables.published_bars(spark, sf0001),
+                          D.validate_deliveries(tables.deliveries(spark, sf0001), bars), bars)
+    assert_frames_match(ws.raw.read().toPandas(), expected.raw.toPandas(), KEY)
+    assert_frames_match(ingestor.audit_results().toPandas(), expected.audits.toPandas(),
+                        ["run_id", "rule_no"])
+
+
+def test_repeated_raw_rows_fail_the_audit_from_marks(spark):
+    """Made-up rows: the second of three days is in raw twice, once without a close."""
+    rows = spark.createDataFrame([("A", 1, 5.0), ("A", 2, 5.0), ("A", 2, None), ("A", 3, 0.0)],
+                                 "symbol string, day int, close_price double").selectExpr(
+        "7L run_id", "symbol", "make_date(1969, 5, day) trade_date", "close_price", "1L volume",
+        "'{}' raw_payload")
+    groups = rows.select("run_id").distinct()
+    keys = rows.groupBy("run_id", *KEY).agg(
+        F.collect_list(D.day_mark(Q.rule_mask(rows, Q.RAW_SUITE))).alias("marks"))
+    assert {r[0] for r in keys.select(F.date_from_unix_date(
+        D.marked_day(F.col("marks")[0]).cast("int"))).collect()} == {dt.date(1969, 5, d) for d in (1, 2, 3)}
+    got = Q.evaluate_masks(keys, "marks", Q.RAW_SUITE, S.RAW_COLUMNS, ["run_id"], groups)
+    whole = Q.evaluate(rows, Q.RAW_SUITE, table_columns=S.RAW_COLUMNS, group=["run_id"], groups=groups)
+    assert_frames_match(got.toPandas(), whole.toPandas(), ["run_id", "rule_no"])
+    assert {r.rule_no: r.unexpected_count for r in got.collect() if not r.success} == {5: 1, 7: 1, 9: 2}
+
+
 def test_failures_are_those_of_runs_that_did_not_pass(spark, sf0001):
     outcomes = IG.run_run_outcomes(spark, sf0001).toPandas()
     failures = IG.run_audit_failures(spark, sf0001).toPandas()
